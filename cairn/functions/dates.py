@@ -36,11 +36,11 @@ def flexible_date(c: str | Column, round_trip=ROUND_TRIP_FORMATS,
     t = F.trim(col_of(c))
     candidates = []
     for fmt in round_trip:
-        d = F.try_to_date(t, F.lit(fmt))
+        d = F.try_to_date(t, fmt)
         candidates.append(F.when(F.date_format(d, fmt) == t, d))
     proper = F.initcap(F.lower(t))
     for fmt in named:
-        candidates.append(F.try_to_date(proper, F.lit(fmt)))
+        candidates.append(F.try_to_date(proper, fmt))
     if month_year:
         m = _month_number(F.regexp_extract(t, r"^([A-Za-z]{3})-([0-9]{2})$", 1))
         y = two_digit_year(F.regexp_extract(t, r"^([A-Za-z]{3})-([0-9]{2})$", 2))
