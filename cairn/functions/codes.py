@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairn.functions.text import col_of, is_marker
+from cairn.functions.text import ident, in_list_sql, is_marker_sql, lit_sql
 
 # State spellings (letters only, upper case) and the code each one maps to.
 STATE_ALIASES = {
@@ -44,67 +44,68 @@ FALSE_WORDS = ("no", "n", "false", "0")
 
 
 def literal_map(mapping: dict) -> Column:
+    """A literal map column, for lookups with ``try_element_at``."""
     return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
 
 
-def state_code(c: str | Column, aliases=STATE_ALIASES) -> Column:
+def _case_map_sql(x: str, mapping: dict) -> str:
+    return f"CASE {x} " + " ".join(f"WHEN {lit_sql(k)} THEN {lit_sql(v)}" for k, v in mapping.items()) + " END"
+
+
+def state_code(c: str, aliases=STATE_ALIASES) -> Column:
     """Letters only, upper-cased, mapped to a state code; anything else NULL."""
-    c = col_of(c)
-    letters = F.regexp_replace(F.upper(c), r"[^A-Z]", "")
-    return F.when(~is_marker(c), F.try_element_at(literal_map(aliases), letters))
+    x = ident(c)
+    letters = f"regexp_replace(upper({x}), '[^A-Z]', '')"
+    return F.expr(f"CASE WHEN NOT {is_marker_sql(x)} THEN {_case_map_sql(letters, aliases)} END")
 
 
-def state_name(code: Column) -> Column:
-    return F.try_element_at(literal_map(STATE_NAMES), code)
+def state_name(code: str) -> Column:
+    return F.expr(_case_map_sql(ident(code), STATE_NAMES))
 
 
-def postcode(c: str | Column) -> Column:
+def postcode(c: str) -> Column:
     """The postcode's digits when exactly four remain, else NULL."""
-    digits = F.regexp_replace(col_of(c), r"[^0-9]", "")
-    return F.when(F.length(digits) == 4, digits)
+    digits = f"regexp_replace({ident(c)}, '[^0-9]', '')"
+    return F.expr(f"CASE WHEN length({digits}) = 4 THEN {digits} END")
 
 
-def postcode_state_mismatch(code: Column, pc: Column) -> Column:
+def postcode_state_mismatch(code: str, pc: str) -> Column:
     """True unless both are known and the postcode's first digit fits the state."""
-    first = F.substring(pc, 1, 1)
-    fits = F.lit(False)
-    for st, digits in POSTCODE_FIRST_DIGITS.items():
-        fits = fits | ((code == st) & first.isin(*digits))
-    return ~(pc.isNotNull() & code.isNotNull() & F.coalesce(fits, F.lit(False)))
+    st, p = ident(code), ident(pc)
+    fits = " OR ".join(f"({st} = {lit_sql(s)} AND substring({p}, 1, 1) IN {in_list_sql(d)})"
+                       for s, d in POSTCODE_FIRST_DIGITS.items())
+    return F.expr(f"NOT ({p} IS NOT NULL AND {st} IS NOT NULL AND coalesce({fits}, false))")
 
 
-def categorise(c: str | Column, rules=PROPERTY_TYPE_RULES, default: str = "unknown") -> Column:
+def categorise(c: str, rules=PROPERTY_TYPE_RULES, default: str = "unknown") -> Column:
     """First rule whose substrings occur in the lower-cased text wins."""
-    low = F.lower(F.coalesce(col_of(c), F.lit("")))
-    expr = None
-    for code, needles in rules:
-        cond = F.lit(False)
-        for n in needles:
-            cond = cond | low.contains(n)
-        expr = F.when(cond, F.lit(code)) if expr is None else expr.when(cond, F.lit(code))
-    return expr.otherwise(F.lit(default))
+    low = f"lower(coalesce({ident(c)}, ''))"
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains({low}, {lit_sql(n)})" for n in needles) + f" THEN {lit_sql(code)}"
+        for code, needles in rules)
+    return F.expr(f"CASE {whens} ELSE {lit_sql(default)} END")
 
 
-def yes_no(c: str | Column, strip_punctuation: bool = True) -> Column:
-    """yes/y/true/1 give true and no/n/false/0 false; anything else NULL."""
-    c = col_of(c)
-    low = F.lower(F.trim(c))
-    if strip_punctuation:
-        low = F.regexp_replace(low, r"[^a-z0-9]", "")
-    parsed = F.when(low.isin(*TRUE_WORDS), F.lit(True)).when(low.isin(*FALSE_WORDS), F.lit(False))
-    return F.when(~is_marker(c), parsed) if strip_punctuation else parsed
+def yes_no(c: str) -> Column:
+    """After dropping everything but a-z and 0-9: yes/y/true/1 true, no/n/false/0 false, else NULL."""
+    x = ident(c)
+    v = f"regexp_replace(lower({x}), '[^a-z0-9]', '')"
+    return F.expr(f"CASE WHEN {is_marker_sql(x)} THEN NULL WHEN {v} IN {in_list_sql(TRUE_WORDS)} THEN true "
+                  f"WHEN {v} IN {in_list_sql(FALSE_WORDS)} THEN false END")
 
 
-def phone_digits(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.regexp_replace(F.when(is_marker(c), F.lit("")).otherwise(c), r"[^0-9+]", "")
+def phone_digits(c: str) -> Column:
+    """Digits and '+' of a phone number; markers and NULL give ''."""
+    x = ident(c)
+    return F.expr(f"regexp_replace(CASE WHEN {is_marker_sql(x)} THEN '' ELSE {x} END, '[^0-9+]', '')")
 
 
-def phone_plausible(digits: Column, lo: int = 8, hi: int = 13) -> Column:
-    return F.length(digits).between(lo, hi)
+def phone_plausible(digits: str, lo: int = 8, hi: int = 13) -> Column:
+    return F.expr(f"length({ident(digits)}) BETWEEN {lo} AND {hi}")
 
 
-def mask_phone(digits: Column, keep: int = 4) -> Column:
-    """Stars for all but the last ``keep`` characters of a plausible number."""
-    return F.when(phone_plausible(digits),
-                  F.concat(F.repeat(F.lit("*"), F.length(digits) - keep), F.right(digits, F.lit(keep))))
+def mask_phone(digits: str, keep: int = 4, lo: int = 8, hi: int = 13) -> Column:
+    """Stars for all but the last ``keep`` characters of a plausible number, else NULL."""
+    d = ident(digits)
+    return F.expr(f"CASE WHEN length({d}) BETWEEN {lo} AND {hi} "
+                  f"THEN concat(repeat('*', length({d}) - {keep}), right({d}, {keep})) END")

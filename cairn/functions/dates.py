@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cairn.functions.text import col_of, is_marker
+from cairn.functions.text import ident, is_marker_sql, lit_sql
 
 # Day-precision shapes accepted only when the parsed date formats back to the same text.
 ROUND_TRIP_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "MM/dd/yyyy")
@@ -15,50 +15,37 @@ ROUND_TRIP_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd-MM-yyyy", "MM/dd/yyyy")
 NAMED_MONTH_FORMATS = ("d MMM yyyy", "MMM d, yyyy")
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
                        "jul", "aug", "sep", "oct", "nov", "dec")
-MONTH_YEAR_SHAPE = r"^[A-Za-z]{3}-[0-9]{2}$"
-
-
-def _month_number(abbrev: Column) -> Column:
-    mapping = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                             for x in (F.lit(m), F.lit(i + 1))])
-    return F.try_element_at(mapping, F.lower(abbrev))
-
-
-def two_digit_year(yy: Column, pivot: int = 70) -> Column:
-    """Two-digit years from ``pivot`` to 99 are 19xx, the rest 20xx."""
-    y = yy.cast("int")
-    return F.when(y >= pivot, y + 1900).otherwise(y + 2000)
-
-
-def flexible_date(c: str | Column, round_trip=ROUND_TRIP_FORMATS,
-                  named=NAMED_MONTH_FORMATS, month_year: bool = True) -> Column:
-    """Parse the first shape that fits; impossible or unlisted shapes give NULL."""
-    t = F.trim(col_of(c))
-    candidates = []
-    for fmt in round_trip:
-        d = F.try_to_date(t, fmt)
-        candidates.append(F.when(F.date_format(d, fmt) == t, d))
-    proper = F.initcap(F.lower(t))
-    for fmt in named:
-        candidates.append(F.try_to_date(proper, fmt))
+MONTH_YEAR_SHAPE = r"^([A-Za-z]{3})-([0-9]{2})$"
+TWO_DIGIT_YEAR_PIVOT = 70  # two-digit years from 70 are 19xx, below it 20xx
+
+
+def flexible_date(c: str, round_trip=ROUND_TRIP_FORMATS, named=NAMED_MONTH_FORMATS,
+                  month_year: bool = True) -> Column:
+    """Parse the first shape that fits; impossible or unlisted shapes give NULL.
+
+    Round-trip shapes must format back to exactly the trimmed text; named
+    months ignore case; ``Mon-YY`` means day 1 of that month.
+    """
+    x = ident(c)
+    t = f"trim({x})"
+    candidates = [f"CASE WHEN date_format(try_to_date({t}, {lit_sql(f)}), {lit_sql(f)}) = {t} "
+                  f"THEN try_to_date({t}, {lit_sql(f)}) END" for f in round_trip]
+    candidates += [f"try_to_date(initcap(lower({t})), {lit_sql(f)})" for f in named]
     if month_year:
-        m = _month_number(F.regexp_extract(t, r"^([A-Za-z]{3})-([0-9]{2})$", 1))
-        y = two_digit_year(F.regexp_extract(t, r"^([A-Za-z]{3})-([0-9]{2})$", 2))
-        candidates.append(F.when(t.rlike(MONTH_YEAR_SHAPE) & m.isNotNull(), F.make_date(y, m, F.lit(1))))
-    return F.when(~is_marker(c), F.coalesce(*candidates))
+        months = "CASE lower(regexp_extract({t}, {p}, 1)) ".format(t=t, p=lit_sql(MONTH_YEAR_SHAPE)) + " ".join(
+            f"WHEN {lit_sql(m)} THEN {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS)) + " END"
+        yy = f"CAST(regexp_extract({t}, {lit_sql(MONTH_YEAR_SHAPE)}, 2) AS INT)"
+        year = f"CASE WHEN {yy} >= {TWO_DIGIT_YEAR_PIVOT} THEN {yy} + 1900 ELSE {yy} + 2000 END"
+        candidates.append(f"CASE WHEN {t} RLIKE {lit_sql(MONTH_YEAR_SHAPE)} AND ({months}) IS NOT NULL "
+                          f"THEN make_date({year}, {months}, 1) END")
+    return F.expr(f"CASE WHEN NOT {is_marker_sql(x)} THEN coalesce({', '.join(candidates)}) END")
 
 
-def date_precision(c: str | Column) -> Column:
+def date_precision(c: str) -> Column:
     """'month' for the Mon-YY shape, 'unknown' when missing, else 'day'."""
-    t = F.trim(col_of(c))
-    return (F.when(is_marker(c), F.lit("unknown"))
-            .when(t.rlike(MONTH_YEAR_SHAPE), F.lit("month"))
-            .otherwise(F.lit("day")))
-
-
-def weekday_monday0(ts: str | Column) -> Column:
-    """Day of week with Monday as 0 and Sunday as 6."""
-    return F.weekday(col_of(ts))
+    x = ident(c)
+    return F.expr(f"CASE WHEN {is_marker_sql(x)} THEN 'unknown' "
+                  f"WHEN trim({x}) RLIKE {lit_sql(MONTH_YEAR_SHAPE)} THEN 'month' ELSE 'day' END")
 
 
 def cyclical(value: Column, period: int) -> tuple[Column, Column]:
@@ -86,8 +73,3 @@ def calendar_columns(date_col: Column) -> dict[str, Column]:
         "fiscal_year": F.when(m >= 7, F.year(d) + 1).otherwise(F.year(d)),
         "fiscal_quarter": (F.floor(((m + 5) % 12) / 3) + 1).cast("int"),
     }
-
-
-def day_sequence(spark, bounds, column: str = "date"):
-    """One row per day between the ``lo`` and ``hi`` columns of a one-row frame."""
-    return bounds.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias(column))

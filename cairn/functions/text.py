@@ -1,7 +1,9 @@
 """Column expressions that standardise free text.
 
-All helpers return ``Column`` objects built from Spark's native functions, so
-they run inside whole-stage generated code with no Python per row.
+Each public helper returns a ``Column`` built from one Spark SQL expression
+string, so a wide cleaning projection costs one JVM call per column instead of
+one per expression node. The ``*_sql`` helpers return the SQL text itself so
+expressions can be composed before they are parsed.
 """
 
 from __future__ import annotations
@@ -14,50 +16,71 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "n/a", "na", "-", "unknown", "?", "<blank>", "null", "none")
 
 # Leading or trailing whitespace, separators and non-printable characters.
-_EDGE_JUNK = r"^[\s\p{Z}\p{C}]+|[\s\p{Z}\p{C}]+$"
+EDGE_JUNK = r"^[\s\p{Z}\p{C}]+|[\s\p{Z}\p{C}]+$"
+
+
+def lit_sql(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    """A quoted column reference."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def in_list_sql(values) -> str:
+    return "(" + ", ".join(lit_sql(v) for v in values) + ")"
 
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c: str | Column) -> Column:
+def is_marker_sql(c: str, markers=MISSING_MARKERS) -> str:
+    return f"({c} IS NULL OR lower(trim({c})) IN {in_list_sql(markers)})"
+
+
+def clean_text_sql(c: str, markers=MISSING_MARKERS) -> str:
+    return f"CASE WHEN {is_marker_sql(c, markers)} THEN NULL ELSE trim({c}) END"
+
+
+def trim_printable_sql(c: str) -> str:
+    return f"regexp_replace({c}, {lit_sql(EDGE_JUNK)}, '')"
+
+
+def trim_spaces(c: str) -> Column:
     """Remove leading and trailing space characters."""
-    return F.trim(col_of(c))
+    return F.expr(f"trim({ident(c)})")
 
 
-def trim_printable(c: str | Column) -> Column:
+def trim_printable(c: str) -> Column:
     """Remove leading and trailing whitespace and non-printable characters."""
-    return F.regexp_replace(col_of(c), _EDGE_JUNK, "")
+    return F.expr(trim_printable_sql(ident(c)))
 
 
-def is_marker(c: str | Column, markers=MISSING_MARKERS) -> Column:
+def is_marker(c: str, markers=MISSING_MARKERS) -> Column:
     """True when the value is NULL or a missing-value marker."""
-    c = col_of(c)
-    return c.isNull() | F.lower(F.trim(c)).isin(list(markers))
+    return F.expr(is_marker_sql(ident(c), markers))
 
 
-def clean_text(c: str | Column, markers=MISSING_MARKERS) -> Column:
+def clean_text(c: str, markers=MISSING_MARKERS) -> Column:
     """Trimmed text, NULL for NULL and marker values; case is kept."""
-    c = col_of(c)
-    return F.when(~is_marker(c, markers), F.trim(c))
-
-
-def collapse_whitespace(c: str | Column) -> Column:
-    """Every run of whitespace becomes one space."""
-    return F.regexp_replace(col_of(c), r"\s+", " ")
+    return F.expr(clean_text_sql(ident(c), markers))
 
 
-def clean_collapsed(c: str | Column) -> Column:
-    """``clean_text`` plus inner whitespace collapsed."""
-    return F.trim(collapse_whitespace(clean_text(c)))
+def clean_collapsed(c: str) -> Column:
+    """``clean_text`` with every inner run of whitespace collapsed to one space."""
+    return F.expr(f"trim(regexp_replace({clean_text_sql(ident(c))}, {lit_sql(r'\s+')}, ' '))")
 
 
-def blank_to_null(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.when(c != "", c)
+def lower_or_default(c: str, default: str) -> Column:
+    """Lower-cased trimmed text; markers and NULL become ``default``."""
+    x = ident(c)
+    return F.expr(f"CASE WHEN {is_marker_sql(x)} THEN {lit_sql(default)} ELSE lower(trim({x})) END")
 
 
-def md5_of_parts(*parts: Column) -> Column:
-    """Lower-case hex MD5 of the parts joined by ``|`` with NULL as ''."""
-    return F.md5(F.concat_ws("|", *[F.coalesce(p.cast("string"), F.lit("")) for p in parts]))
+def md5_of_parts(*columns: str) -> Column:
+    """Lower-case hex MD5 of the named columns joined by '|' with NULL as ''."""
+    parts = ", ".join(f"coalesce(CAST({ident(c)} AS STRING), '')" for c in columns)
+    return F.expr(f"md5(concat_ws('|', {parts}))")

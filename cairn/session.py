@@ -28,15 +28,18 @@ def build_session(master: str | None = None, app_name: str = "cairn",
     return builder.getOrCreate()
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage write there, so the folder must be visible to every
     executor; it is never replaced by a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = _configured_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     spark.sparkContext.setCheckpointDir(root)
@@ -48,8 +51,12 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage of a long multi-stage job, so a lost executor
     re-reads the stored table instead of recomputing every earlier stage.
+    When the session names no checkpoint folder the frame is returned as it
+    is, and Spark's lineage alone recovers lost work.
     """
     spark = df.sparkSession
+    if not _configured_root(spark):
+        return df
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
