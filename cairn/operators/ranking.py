@@ -20,17 +20,17 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     partition's starting offset, which is broadcast back. ``order`` must be a
     total order (end it with a unique key) for the numbering to be stable.
     """
-    ranked = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id())
-    ranked = ranked.withColumn("__part", F.shiftright("__id", _POSITION_BITS)) \
-                   .withColumn("__pos", F.col("__id").bitwiseAND((1 << _POSITION_BITS) - 1))
-    counts = ranked.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    ranked = df.orderBy(*order).withColumn("__grn_id", F.monotonically_increasing_id())
+    ranked = ranked.withColumn("__grn_part", F.shiftright("__grn_id", _POSITION_BITS)) \
+                   .withColumn("__grn_pos", F.col("__grn_id").bitwiseAND((1 << _POSITION_BITS) - 1))
+    counts = ranked.groupBy("__grn_part").agg(F.count(F.lit(1)).alias("__grn_n"))
     offsets = counts.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    out = ranked.join(F.broadcast(offsets), "__part", "left")
-    return out.withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + F.col("__pos") + 1).cast("long")) \
-              .drop("__id", "__part", "__pos", "__offset")
+        "__grn_part",
+        (F.sum("__grn_n").over(Window.orderBy("__grn_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("__grn_offset"))
+    out = ranked.join(F.broadcast(offsets), "__grn_part", "left")
+    return out.withColumn(name, (F.coalesce(F.col("__grn_offset"), F.lit(0)) + F.col("__grn_pos") + 1).cast("long")) \
+              .drop("__grn_id", "__grn_part", "__grn_pos", "__grn_offset")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
