@@ -43,7 +43,10 @@ GBT_PARAMS = {"maxIter": 700, "stepSize": 0.03, "maxDepth": 6, "subsamplingRate"
 # several Spark jobs, so the full 700 rounds cost minutes of scheduling on
 # small inputs; callers of ``train_forecaster`` get the full default.
 REPORT_ROUNDS = 100
-BY_REGION = Window.partitionBy("region_id").orderBy("settlement_date")
+
+
+def _by_region():
+    return Window.partitionBy("region_id").orderBy("settlement_date")
 
 
 # ----------------------------------------------------------------- ingestion
@@ -112,7 +115,7 @@ def asof_weather(intervals: DataFrame, observations: DataFrame, tolerance_hours:
 def fill_gaps(aligned: DataFrame, limit: int = FILL_LIMIT_ROWS, climate=MONTHLY_CLIMATE_C) -> DataFrame:
     """Forward-fill missing temperatures for at most ``limit`` rows, then use the month's climate value."""
     temp = F.col("temperature_c").cast("double")
-    prior = F.last(temp, ignorenulls=True).over(BY_REGION.rowsBetween(-limit, -1))
+    prior = F.last(temp, ignorenulls=True).over(_by_region().rowsBetween(-limit, -1))
     climate_value = F.element_at(F.array(*[F.lit(v) for v in climate]), F.month("settlement_date"))
     return aligned.select(
         "region_id", "settlement_date", "demand_mw", "dispatch_price_mwh", "station_name",
@@ -129,7 +132,7 @@ def feature_rows(filled: DataFrame, horizon: int = HORIZON_ROWS) -> DataFrame:
     Every feature looks only at the current and earlier rows of its region,
     so changing a row never changes an earlier row's features.
     """
-    w = BY_REGION
+    w = _by_region()
     price = F.col("dispatch_price_mwh").cast("double")
     demand = F.col("demand_mw").cast("double")
     hour, dow = F.hour("settlement_date"), F.weekday("settlement_date")

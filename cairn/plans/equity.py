@@ -27,7 +27,10 @@ MIN_BETA_PAIRS = 30
 MIN_FOREST_ROWS = 100
 FEATURES = ("return_5d", "return_10d", "return_20d", "volatility_20d", "rsi_14", "volume_ratio",
             "dist_52w_high", "dist_52w_low", "ma_crossover", "market_return", "market_return_5d")
-BY_TICKER = series_window(["ticker"], "date")
+
+
+def _by_ticker():
+    return series_window(["ticker"], "date")
 
 
 def _nan_to_null(c: str):
@@ -50,8 +53,8 @@ def upsert_bars(updates: DataFrame, current: DataFrame | None = None) -> DataFra
 
 def with_daily_return(bars: DataFrame) -> DataFrame:
     """``close / previous close - 1`` per ticker, 0 on the first bar."""
-    prev = F.lag("close").over(BY_TICKER)
-    first = F.row_number().over(BY_TICKER) == 1
+    prev = F.lag("close").over(_by_ticker())
+    first = F.row_number().over(_by_ticker()) == 1
     ret = (F.when(F.col("close").isNull(), None)
            .when(first, F.lit(0.0))
            .when(prev > 0, F.col("close") / prev - 1))
@@ -81,7 +84,7 @@ def indicators(accepted: DataFrame) -> DataFrame:
     All windows share one partitioning and ordering, so Spark evaluates them
     in one pass over each ticker's sorted series.
     """
-    w, close = BY_TICKER, F.col("close")
+    w, close = _by_ticker(), F.col("close")
     change = close - F.lag("close").over(w)
     b = accepted.withColumn("__change", change)
     gain = F.greatest(F.col("__change"), F.lit(0.0))
@@ -169,7 +172,7 @@ def market_beta(accepted: DataFrame, n: int = RISK_WINDOW, min_pairs: int = MIN_
 
 def max_drawdown(accepted: DataFrame) -> DataFrame:
     """Worst peak-to-trough decline of each ticker's whole history."""
-    dd = accepted.select("ticker", running_drawdown(F.col("close"), BY_TICKER).alias("dd"))
+    dd = accepted.select("ticker", running_drawdown(F.col("close"), _by_ticker()).alias("dd"))
     return dd.groupBy("ticker").agg(F.bround(F.least(F.min("dd"), F.lit(0.0)), 4).alias("max_drawdown"))
 
 

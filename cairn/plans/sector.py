@@ -16,7 +16,10 @@ from cairn.operators.timeseries import latest_per_key, series_window, trailing
 from cairn.sources.tables import read_table
 
 MARKET = "^MKT"
-BY_TICKER = series_window(["ticker"], "date")
+
+
+def _by_ticker():
+    return series_window(["ticker"], "date")
 
 
 def kept_bars(bars: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def daily_returns(bars: DataFrame, fundamentals: DataFrame) -> DataFrame:
     use them; the sector join is an inner join that drops unclassified tickers.
     """
     kept = kept_bars(bars)
-    prev = F.lag("close").over(BY_TICKER)
+    prev = F.lag("close").over(_by_ticker())
     ret = round_dec((F.col("close") / prev - 1) * 100, 4, 10)
     return kept.withColumn("return_pct", ret).join(company_sectors(fundamentals), "ticker", "inner")
 
@@ -71,7 +74,7 @@ def rolling_mean_return(returns: DataFrame, n: int = 30) -> DataFrame:
     """Trailing ``n``-row mean of each company's returns, shorter at the start."""
     r = returns.where(F.col("return_pct").isNotNull())
     return r.select("ticker", "date", "return_pct",
-                    round_dec(F.avg("return_pct").over(trailing(BY_TICKER, n)), 4, 10).alias("rolling_30_mean_pct"))
+                    round_dec(F.avg("return_pct").over(trailing(_by_ticker(), n)), 4, 10).alias("rolling_30_mean_pct"))
 
 
 def extreme_days(returns: DataFrame, k: int = 10) -> DataFrame:

@@ -11,10 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-# A null marker no extract contains, so empty fields stay '' instead of NULL.
-_NO_NULL = "\u0000\u0000no-null\u0000\u0000"
 _CSV_FIELDS = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
@@ -55,18 +52,22 @@ def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[s
 def scan_raw_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every field as text plus ``source_file`` and ``source_line`` (the header is line 1).
 
-    Blank fields stay '' (they are data, not missing); a truncated line
-    leaves its absent trailing fields NULL. Each file is read whole by one
-    task (``multiLine``) so line numbers follow the file; parallelism is per file.
+    Lines are read with the text source and split on commas outside double
+    quotes, so a blank field stays '' (it is data, not missing) while the
+    absent trailing fields of a truncated line are NULL. Line numbers follow
+    each file's (split offset, position) order, so large files may be split
+    across tasks; the numbering window holds one file.
     """
     check_headers(spark, paths, columns)
-    schema = StructType([StructField(c, StringType()) for c in columns])
-    df = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
-          .option("nullValue", _NO_NULL).option("mode", "PERMISSIVE").csv(list(paths)))
-    df = df.select(*columns, F.col("_metadata.file_name").alias("source_file"),
-                   F.monotonically_increasing_id().alias("__id"))
-    w = Window.partitionBy("source_file").orderBy("__id")
-    return df.withColumn("source_line", (F.row_number().over(w) + 1).cast("int")).drop("__id")
+    text = spark.read.text(list(paths)).select(
+        "value", F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__id"))
+    w = Window.partitionBy("source_file").orderBy("__start", "__id")
+    numbered = text.withColumn("source_line", F.row_number().over(w).cast("int")).where(F.col("source_line") > 1)
+    fields = F.transform(F.split("value", _CSV_FIELDS),
+                         lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
+    parts = numbered.select("source_file", "source_line", fields.alias("__f"))
+    return parts.select(*[F.get("__f", i).alias(c) for i, c in enumerate(columns)], "source_file", "source_line")
 
 
 def scan_keyed_csv(spark: SparkSession, paths: Sequence[str], key_pattern: str, key_name: str,
