@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +130,15 @@ def forest_forecast(features: DataFrame, key: str, date: str, feature_cols: Sequ
                 "f0", "w0", "f1", "w1", "f2", "w2"]
     schema = (f"{key} string, forecast_date date, predicted_return double, confidence double, mae double, "
               "signal string, f0 string, w0 double, f1 string, w1 double, f2 string, w2 double")
-    fitted = features.select(key, date, *cols, target).groupBy(key).applyInPandas(per_key, schema)
+    # Each key's fit is seconds of CPU on a few kilobytes of rows, so adaptive
+    # execution would coalesce the small shuffle into a few tasks and run the
+    # fits one after another. An explicit partition count keeps them spread.
+    # The rows are training input for every key's two fits, so they are
+    # persisted (memory, spilling to disk) rather than recomputed per stage.
+    parallelism = features.sparkSession.sparkContext.defaultParallelism * 2
+    rows = (features.select(key, date, *cols, target).repartition(parallelism, key)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    fitted = rows.groupBy(key).applyInPandas(per_key, schema)
     top = F.array(*[F.struct(F.col(f"f{i}").alias("feature"), F.col(f"w{i}").alias("weight")) for i in range(3)])
     return fitted.select(key, "forecast_date", "predicted_return", "confidence", "mae", "signal",
                          F.filter(top, lambda s: s["feature"].isNotNull()).alias("top_features"))

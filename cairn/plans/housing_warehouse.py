@@ -390,8 +390,8 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
-    staged = _staged(spark, root)
-    return sales_frame(sale_facts(staged, agent_dimension(staged)))
+    # The marts need no agent version, so they read the merged facts without that join.
+    return sales_frame(merge_facts(fact_candidates(_staged(spark, root))))
 
 
 def geography_dimension_query(spark: SparkSession, root: str) -> DataFrame:
