@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cairn.functions.dates import cyclical
 from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import trailing
+from cairn.session import configured_root, checkpoint_root
 from cairn.sources import dispatch_reports as reports
 from cairn.sources.tables import read_table
 
@@ -39,10 +40,13 @@ MIN_TRAINING_ROWS = 500
 SPIKE_PRICE = 300
 GBT_PARAMS = {"maxIter": 700, "stepSize": 0.03, "maxDepth": 6, "subsamplingRate": 0.8,
               "featureSubsetStrategy": "0.8", "seed": 42}
-# Boosting rounds used by the registered report queries. Each MLlib round is
-# several Spark jobs, so the full 700 rounds cost minutes of scheduling on
-# small inputs; callers of ``train_forecaster`` get the full default.
-REPORT_ROUNDS = 100
+# Training rows per partition of the model input. Each boosting round runs one
+# Spark job per tree level, so on a small input the cost is scheduling, not
+# work; fewer, fuller partitions keep that overhead down as rounds add up.
+ROWS_PER_TRAINING_PARTITION = 200_000
+# Setting naming the folder where the forecaster is saved; without it the
+# model goes under the session's checkpoint folder.
+MODEL_DIR_CONF = "spark.cairn.model.dir"
 
 
 def _by_region():
@@ -179,11 +183,12 @@ def chronological_split(features: DataFrame, cuts=SPLIT_CUTS) -> DataFrame:
 def train_forecaster(split_rows: DataFrame, params: dict | None = None,
                      min_rows: int = MIN_TRAINING_ROWS) -> PipelineModel:
     """Fit the pooled boosted-tree forecaster on the training rows."""
-    train = split_rows.where(F.col("split") == "train").cache()
     total = split_rows.count()
     if total < min_rows:
-        train.unpersist()
         raise ValueError(f"refusing to train on {total} feature rows; at least {min_rows} are needed")
+    spark = split_rows.sparkSession
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_TRAINING_PARTITION)))
+    train = split_rows.where(F.col("split") == "train").repartition(parts).cache()
     gbt = GBTRegressor(featuresCol="features", labelCol=TARGET, predictionCol="prediction",
                        **{**GBT_PARAMS, **(params or {})})
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), gbt]).fit(train)
@@ -202,15 +207,35 @@ def regression_metrics(scored: DataFrame, by: str = "split") -> DataFrame:
                       (1 - F.try_divide(F.col("__sse"), F.col("__var") * F.col("rows"))).alias("r2"))
 
 
-def save_forecaster(model: PipelineModel, metrics: DataFrame, path: str) -> None:
-    """Save the model with its ordered features, target name and metrics."""
+def model_dir(spark: SparkSession) -> str | None:
+    """Folder for saved models: the model setting, else the shared checkpoint folder."""
+    named = spark.conf.get(MODEL_DIR_CONF, None)
+    if named:
+        return named.rstrip("/")
+    return f"{checkpoint_root(spark)}/models" if configured_root(spark) else None
+
+
+def save_forecaster(model: PipelineModel, metrics: DataFrame, path: str, meta: dict | None = None) -> None:
+    """Save the model with its ordered features, target name, metrics and any extra metadata."""
     model.write().overwrite().save(f"{path}/model")
-    meta = {"features": list(FEATURES), "target": TARGET}
     spark = metrics.sparkSession
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+    info = {"features": list(FEATURES), "target": TARGET, **(meta or {})}
+    spark.createDataFrame([(json.dumps(info),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
     metrics.write.mode("overwrite").parquet(f"{path}/metrics")
 
 
+def load_forecaster(spark: SparkSession, path: str, expect: dict) -> PipelineModel | None:
+    """The model saved at ``path`` if its metadata matches ``expect`` (and the feature list), else None."""
+    try:
+        info = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
+    except Exception:  # nothing saved there yet
+        return None
+    wanted = {"features": list(FEATURES), "target": TARGET, **expect}
+    if any(info.get(k) != v for k, v in wanted.items()):
+        return None
+    return PipelineModel.load(f"{path}/model")
+
+
 # Named what-if overrides: temperature shift, demand and price multipliers on the short lags.
 SCENARIOS = (("baseline", 0.0, 1.0, 1.0), ("heatwave", 8.0, 1.15, 1.0), ("cold_snap", -8.0, 1.1, 1.0),
              ("demand_surge", 0.0, 1.3, 1.0), ("price_shock", 0.0, 1.0, 3.0))
@@ -324,16 +349,33 @@ def dispatch_chronological_split(spark: SparkSession, root: str) -> DataFrame:
     return chronological_split(_features(spark, root)).select("region_id", "settlement_date", "split")
 
 
+def _forecaster_meta(root: str, rows: DataFrame) -> dict:
+    return {"source": root.rstrip("/"), "feature_rows": rows.count(), "params": GBT_PARAMS}
+
+
+def _train_and_save(spark: SparkSession, root: str, rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    model = train_forecaster(rows)
+    metrics = regression_metrics(model.transform(rows)).cache()
+    folder = model_dir(spark)
+    if folder:
+        save_forecaster(model, metrics, f"{folder}/dispatch_forecaster", _forecaster_meta(root, rows))
+    return model, metrics
+
+
 def dispatch_forecast_training(spark: SparkSession, root: str) -> DataFrame:
-    """Train on the chronological training rows and report errors on every split."""
+    """Train on the chronological training rows, save the model, and report errors on every split."""
     rows = chronological_split(_features(spark, root)).cache()
-    model = train_forecaster(rows, {"maxIter": REPORT_ROUNDS})
-    return regression_metrics(model.transform(rows))
+    return _train_and_save(spark, root, rows)[1]
 
 
 def dispatch_scenario_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score the named what-ifs with the saved forecaster, training it first when none matches."""
     rows = chronological_split(_features(spark, root)).cache()
-    return score_scenarios(train_forecaster(rows, {"maxIter": REPORT_ROUNDS}), rows)
+    folder = model_dir(spark)
+    model = load_forecaster(spark, f"{folder}/dispatch_forecaster", _forecaster_meta(root, rows)) if folder else None
+    if model is None:
+        model = _train_and_save(spark, root, rows)[0]
+    return score_scenarios(model, rows)
 
 
 def dispatch_file_links(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,27 @@ def _by_ticker():
     return series_window(["ticker"], "date")
 
 
+# Reference SQL of the keyed bar table and the latest fundamentals snapshot. NaN is
+# matched by its text form, which also covers NaN payloads that isnan() misses.
+BAR_UPSERT_SQL = """
+SELECT ticker, date,
+       CASE WHEN CAST(open AS VARCHAR) LIKE '%nan' THEN NULL ELSE open END AS open,
+       CASE WHEN CAST(high AS VARCHAR) LIKE '%nan' THEN NULL ELSE high END AS high,
+       CASE WHEN CAST(low AS VARCHAR) LIKE '%nan' THEN NULL ELSE low END AS low,
+       CASE WHEN CAST(close AS VARCHAR) LIKE '%nan' THEN NULL ELSE close END AS close,
+       CASE WHEN CAST(volume AS VARCHAR) LIKE '%nan' THEN NULL ELSE volume END AS volume,
+       fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) AS rn FROM equity_bars)
+WHERE rn = 1
+"""
+
+LATEST_FUNDAMENTALS_SQL = """
+SELECT ticker, fetched_at, market_cap, pe_ratio, forward_pe, dividend_yield, fifty_two_week_high,
+       fifty_two_week_low, beta, sector, industry
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC) AS rn FROM fundamentals)
+WHERE rn = 1
+"""
+
 def _nan_to_null(c: str):
     return F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c)
 

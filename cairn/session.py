@@ -28,7 +28,8 @@ def build_session(master: str | None = None, app_name: str = "cairn",
     return builder.getOrCreate()
 
 
-def _configured_root(spark: SparkSession) -> str | None:
+def configured_root(spark: SparkSession) -> str | None:
+    """The folder named by ``spark.checkpoint.dir``, or None when the session names none."""
     return (spark.conf.get("spark.checkpoint.dir", None)
             or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
 
@@ -39,7 +40,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage write there, so the folder must be visible to every
     executor; it is never replaced by a machine-local temporary folder.
     """
-    root = _configured_root(spark)
+    root = configured_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     spark.sparkContext.setCheckpointDir(root)
@@ -55,7 +56,7 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     is, and Spark's lineage alone recovers lost work.
     """
     spark = df.sparkSession
-    if not _configured_root(spark):
+    if not configured_root(spark):
         return df
     path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)

@@ -13,10 +13,15 @@ from cairn.plans import dispatch, emergency, energy, equity, housing, housing_wa
 ORACLES = [
     (energy.energy_price_report, energy.CLEAN_INTERVALS_SQL),
     (energy.energy_daily_summary, energy.DAILY_SUMMARY_SQL),
+    (energy.energy_region_summary, energy.REGION_SUMMARY_SQL),
+    (energy.energy_monthly_summary, energy.MONTHLY_SUMMARY_SQL),
+    (energy.energy_mean_daily_volatility, energy.MEAN_DAILY_VOLATILITY_SQL),
     (energy.energy_hourly_profile, energy.HOURLY_PROFILE_SQL),
     (energy.energy_peak_offpeak, energy.PEAK_OFFPEAK_SQL),
     (energy.energy_top_price_days, energy.TOP_PRICE_DAYS_SQL),
     (energy.energy_threshold_events, energy.THRESHOLD_EVENTS_SQL),
+    (equity.equity_bar_upsert, equity.BAR_UPSERT_SQL),
+    (equity.equity_latest_fundamentals, equity.LATEST_FUNDAMENTALS_SQL),
     (sector.sector_report_refresh, sector.SECTOR_SUMMARY_SQL),
     (sector.sector_rolling_mean_return, sector.ROLLING_MEAN_SQL),
     (sector.sector_extreme_days, sector.EXTREME_DAYS_SQL),
