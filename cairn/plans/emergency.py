@@ -222,3 +222,47 @@ SELECT encounter_id,
        CASE WHEN NOT bad_date_order THEN date_diff('minute', arrival_ts, departure_ts) > 240 END AS long_stay
 FROM c
 """
+
+# Clean rows with the flags the KPIs need.
+KPI_ROWS_SQL = f"""
+WITH c AS ({CLEAN_SQL})
+SELECT *, CAST(year(arrival_ts) AS INTEGER) AS arrival_year,
+       strftime(date_trunc('month', arrival_ts), '%Y-%m') AS month,
+       wait_minutes <= [0, 10, 30, 60, 120][triage_category] AS within_target,
+       CASE WHEN NOT bad_date_order THEN date_diff('minute', arrival_ts, departure_ts) END AS stay_minutes,
+       CASE WHEN NOT bad_date_order THEN date_diff('minute', arrival_ts, departure_ts) > 240 END AS long_stay
+FROM c
+"""
+
+KPI_MEASURES_SQL = """
+       count(*) AS encounters, CAST(avg(wait_minutes) AS DOUBLE) AS mean_wait,
+       CAST(median(wait_minutes) AS DOUBLE) AS median_wait,
+       count(*) FILTER (WHERE within_target) / NULLIF(count(within_target), 0) AS within_target_rate,
+       count(*) FILTER (WHERE admitted) / NULLIF(count(*), 0) AS admission_rate,
+       count(*) FILTER (WHERE long_stay) / NULLIF(count(long_stay), 0) AS long_stay_rate"""
+
+KPIS_SQL = f"""
+WITH k AS ({KPI_ROWS_SQL}),
+years AS (SELECT arrival_year, count(*) AS n FROM k GROUP BY arrival_year),
+change AS (
+  SELECT CAST((l.n - b.n) * 100.0 / b.n AS DOUBLE) AS volume_change_pct
+  FROM (SELECT max(arrival_year) AS y FROM k) m
+  LEFT JOIN years l ON l.arrival_year = m.y LEFT JOIN years b ON b.arrival_year = m.y - 1
+),
+main AS (SELECT {KPI_MEASURES_SQL}, CAST(avg(stay_minutes) AS DOUBLE) AS mean_stay_minutes FROM k),
+raw AS (SELECT count(*) AS raw_rows,
+               count(*) FILTER (WHERE wait_minutes IS NULL) / NULLIF(count(*), 0) AS missing_wait_rate
+        FROM encounters)
+SELECT encounters, mean_wait, median_wait, within_target_rate, admission_rate, long_stay_rate,
+       mean_stay_minutes, volume_change_pct, raw_rows, missing_wait_rate
+FROM main, change, raw
+"""
+
+# One grouped select per breakdown dimension: (dimension, member expression).
+BREAKDOWN_MEMBERS_SQL = (("month", "month"), ("state", "state"), ("region_type", "region_type"),
+                         ("triage_category", "CAST(triage_category AS VARCHAR)"),
+                         ("presentation_group", "presentation_group"))
+
+BREAKDOWNS_SQL = f"WITH k AS ({KPI_ROWS_SQL})\n" + "\nUNION ALL\n".join(
+    f"SELECT '{dim}' AS dimension, {member} AS member, {KPI_MEASURES_SQL}\nFROM k GROUP BY {member}"
+    for dim, member in BREAKDOWN_MEMBERS_SQL)

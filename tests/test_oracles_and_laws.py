@@ -27,6 +27,8 @@ ORACLES = [
     (sector.sector_extreme_days, sector.EXTREME_DAYS_SQL),
     (emergency.ed_clean_encounters, emergency.CLEAN_SQL),
     (emergency.ed_classify_encounters, emergency.CLASSIFY_SQL),
+    (emergency.ed_kpis, emergency.KPIS_SQL),
+    (emergency.ed_breakdowns, emergency.BREAKDOWNS_SQL),
     (emergency.ed_orphan_facilities, emergency.ORPHAN_FACILITIES_SQL),
     (retail.retail_transaction_dedupe, retail.DEDUPE_SQL),
     (dispatch.weather_observations, dispatch.WEATHER_OBSERVATIONS_SQL),
