@@ -4,12 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.session import configured_root, materialise
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the in-partition position in the low 33 bits
 
 
+def _evaluated_once(df: DataFrame) -> DataFrame:
+    """``df`` computed once, so every later read sees the same rows and ids.
+
+    With a shared checkpoint folder the rows are written there and read back,
+    which also survives lost executors; otherwise they are persisted.
+    """
+    if configured_root(df.sparkSession):
+        return materialise(df, "row-numbers")
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number") -> DataFrame:
     """Number all rows 1..n in ``order`` without a single-partition window.
 
@@ -19,8 +35,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     partition, so bounded by the partition count, not by the data) give each
     partition's starting offset, which is broadcast back. ``order`` must be a
     total order (end it with a unique key) for the numbering to be stable.
+
+    The ids depend on how one evaluation split the sorted rows, and a second
+    evaluation (a cached plan, a recomputed stage) may split them otherwise,
+    so the numbered rows are evaluated once and both the counts and the rows
+    are read from that single copy.
     """
-    ranked = df.orderBy(*order).withColumn("__grn_id", F.monotonically_increasing_id())
+    ranked = _evaluated_once(df.orderBy(*order).withColumn("__grn_id", F.monotonically_increasing_id()))
     ranked = ranked.withColumn("__grn_part", F.shiftright("__grn_id", _POSITION_BITS)) \
                    .withColumn("__grn_pos", F.col("__grn_id").bitwiseAND((1 << _POSITION_BITS) - 1))
     counts = ranked.groupBy("__grn_part").agg(F.count(F.lit(1)).alias("__grn_n"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import join_checked
 from cairn.operators.ranking import first_per_key
 from cairn.sources.tables import read_table
 
@@ -39,8 +40,8 @@ def clean_encounters(raw: DataFrame, facilities: DataFrame) -> DataFrame:
         "wait_minutes", "admitted",
         (F.col("age").isNotNull() & ~age_ok).alias("bad_age"),
         (F.col("departure_ts") < F.col("arrival_ts")).alias("bad_date_order"))
-    # The facility list has a fixed, small size: a broadcast build side.
-    flagged = cleaned.join(F.broadcast(known), cleaned.facility_code == known.__known, "left")
+    # The facility list is a small dimension: broadcast once its size is checked.
+    flagged = join_checked(cleaned, known, F.col("facility_code") == F.col("__known"), "left")
     return flagged.select(
         "encounter_id", "arrival_ts", "departure_ts", "facility_code", "state", "region_type", "age", "sex",
         "triage_category", "presentation_group", "wait_minutes", "admitted", "bad_age",

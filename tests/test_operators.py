@@ -21,6 +21,20 @@ def test_global_row_number_matches_sorted_positions(spark):
     assert all(expected[(r.k, r.id)] == r.rn for r in got)
 
 
+def test_global_row_number_is_stable_when_cached_and_reread(spark):
+    # A shuffled input whose row order inside partitions varies between evaluations.
+    rnd = random.Random(3)
+    rows = [(rnd.choice([None, *range(20)]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, id int").repartition(11, "id")
+    numbered = global_row_number(df, [F.asc_nulls_first("k"), F.asc("id")], "rn").cache()
+    first = {(r.k, r.id): r.rn for r in numbered.collect()}
+    split = numbered.select("k", "id", F.when(F.col("rn") <= 2100, "a").otherwise("b").alias("part"))
+    counts = {r.part: r.n for r in split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))
+    assert first == {r: n + 1 for n, r in enumerate(ordered)}
+    assert counts == {"a": 2100, "b": 900}
+
+
 def test_top_k(spark):
     df = spark.createDataFrame([(i % 7, i) for i in range(100)], "v int, id int")
     got = top_k(df, [F.desc("v"), F.asc("id")], 5).orderBy("rank").collect()
