@@ -113,3 +113,33 @@ def test_stream_equals_batch_and_survives_restart(spark, tables_dir, scratch):
     again = run_incremental_ingest(spark, landing + "/*", lines.schema, target, ckpt)
     batch = dispatch.dispatch_incremental_ingest(spark, tables_dir)
     assert sorted(streamed.collect()) == sorted(batch.collect()) == sorted(again.collect())
+
+
+def test_split_metrics_per_split_and_saved_model_reuse(spark, tables_dir, scratch):
+    rows = dispatch.chronological_split(dispatch._features(spark, tables_dir)).cache()
+    n = rows.count()
+    sizes = {r.split: r.n for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert sizes == {"train": n * 70 // 100, "validation": n * 85 // 100 - n * 70 // 100,
+                     "test": n - n * 85 // 100}
+    # A short fit keeps the test quick; the registered job uses the full rounds.
+    model = dispatch.train_forecaster(rows, {"maxIter": 5})
+    metrics = dispatch.regression_metrics(model.transform(rows)).collect()
+    assert {m.split: m.rows for m in metrics} == sizes
+    assert all(0 <= m.mae <= m.rmse and m.r2 <= 1 for m in metrics)
+    folder = os.path.join(scratch, "forecaster")
+    meta = {"source": tables_dir, "feature_rows": n}
+    dispatch.save_forecaster(model, spark.createDataFrame(metrics), folder, meta)
+    assert dispatch.load_forecaster(spark, folder, meta) is not None
+    assert dispatch.load_forecaster(spark, folder, {**meta, "feature_rows": n + 1}) is None
+    saved = spark.read.json(os.path.join(folder, "meta")).first()["meta"]
+    assert '"target": "target_price_mwh"' in saved and '"temperature_c"' in saved
+
+
+def test_training_refuses_small_inputs(spark, tables_dir):
+    rows = dispatch.chronological_split(dispatch._features(spark, tables_dir)).limit(100)
+    try:
+        dispatch.train_forecaster(rows)
+    except ValueError as exc:
+        assert "refusing to train" in str(exc)
+    else:
+        raise AssertionError("training on 100 rows should be refused")
