@@ -391,7 +391,10 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
 
 def _sales(spark: SparkSession, root: str) -> DataFrame:
     # The marts need no agent version, so they read the merged facts without that join.
-    return sales_frame(merge_facts(fact_candidates(_staged(spark, root))))
+    # Each mart reads the sales in several differently pruned branches (aggregates,
+    # exact medians, prior periods), which would each re-run staging; the sales are
+    # stored once under the checkpoint folder and every branch reads that copy.
+    return materialise(sales_frame(merge_facts(fact_candidates(_staged(spark, root)))), "housing-sales")
 
 
 def geography_dimension_query(spark: SparkSession, root: str) -> DataFrame:
