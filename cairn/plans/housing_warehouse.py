@@ -409,8 +409,14 @@ def agent_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
     return agent_dimension(_staged(spark, root))
 
 
+def _stored_staging(raw: DataFrame) -> DataFrame:
+    # Facts, the agent dimension and the checks each read staging; it is stored
+    # once under the checkpoint folder so those branches do not each re-run it.
+    return materialise(housing.staged(raw), "housing-staged")
+
+
 def listing_fact_load(spark: SparkSession, root: str) -> DataFrame:
-    staged = _staged(spark, root)
+    staged = _stored_staging(_raw(spark, root))
     return sale_facts(staged, agent_dimension(staged))
 
 
@@ -472,14 +478,14 @@ def housing_price_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def housing_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    staged = housing.staged(raw)
+    staged = _stored_staging(raw)
     facts = sale_facts(staged, agent_dimension(staged))
     return run_checks(raw, staged, facts, geography_dimension(staged))
 
 
 def housing_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    staged = housing.staged(raw)
+    staged = _stored_staging(raw)
     return reconcile_batches(raw, staged, sale_facts(staged, agent_dimension(staged)))
 
 
