@@ -95,3 +95,32 @@ def test_scd2_merge_closes_and_opens(spark):
     back_dated = spark.createDataFrame([("k1", "Z", d(2023, 1, 1))], "key string, name string, dt date")
     again = scd2_merge(scd2_merge(dim, inc, "key", ["name"], "dt"), back_dated, "key", ["name"], "dt")
     assert again.count() == 3
+
+
+def test_continuity_check_matches_brute_force_across_midnight(spark):
+    from cairn.plans.energy import continuity_check
+    rnd = random.Random(5)
+    start = dt.datetime(2025, 1, 1, 22, 0)
+    rows, times = [], {"A": [], "B": []}
+    for region in ("A", "B"):
+        t = start
+        for _ in range(400):
+            t += dt.timedelta(minutes=rnd.choice([5, 5, 5, 5, 10, 3, 125]))
+            times[region].append(t)
+            rows.append((f"PRICE_AND_DEMAND_202501_{region}.csv", t.strftime("%Y/%m/%d %H:%M:%S"), "50.1", "900"))
+            if rnd.random() < 0.05:  # a repeated timestamp
+                rows.append((f"PRICE_AND_DEMAND_202501_{region}.csv", t.strftime("%Y/%m/%d %H:%M:%S"), "51", "901"))
+        rows.append((f"PRICE_AND_DEMAND_202501_{region}.csv", "not a time", "1", "1"))
+        rows.append((f"PRICE_AND_DEMAND_202501_{region}.csv", t.strftime("%Y/%m/%d %H:%M:%S"), "n/a", "1"))
+    raw = spark.createDataFrame([(*r, "TRADE") for r in rows],
+                                "source_file string, settlementdate string, rrp string, totaldemand string, "
+                                "periodtype string")
+    got = {r.region_code: r for r in continuity_check(raw).collect()}
+    for region, ts in times.items():
+        distinct = sorted(set(ts))
+        gaps = sum(1 for a, b in zip(distinct, distinct[1:]) if b - a != dt.timedelta(minutes=5))
+        parsed = sum(1 for r in rows if r[0].endswith(f"_{region}.csv") and r[1] != "not a time")
+        r = got[region]
+        assert r.gap_count == gaps and gaps > 0
+        assert r.duplicate_timestamps == parsed - len(distinct)
+        assert r.unusable_rows == 2 and r.first_interval == distinct[0] and r.last_interval == distinct[-1]
