@@ -147,6 +147,22 @@ SELECT sector, count(DISTINCT ticker) AS companies,
 FROM r WHERE return_pct IS NOT NULL GROUP BY sector
 """
 
+COMPANY_RETURNS_SQL = f"""
+WITH r AS ({RETURNS_SQL}),
+per_company AS (
+  SELECT ticker, sector,
+         -- exact half-up rounding of the mean, done on integer ten-thousandths
+         (sign(sum(CAST(return_pct * 10000 AS BIGINT))) * floor((2 * abs(sum(CAST(return_pct * 10000 AS BIGINT)))
+           + count(return_pct)) / (2 * count(return_pct))) / 10000)::DECIMAL(10,4) AS mean_daily_return_pct,
+         round(stddev_pop(return_pct), 4)::DECIMAL(10,4) AS volatility_pct,
+         count(DISTINCT date) FILTER (WHERE return_pct IS NOT NULL) AS trading_days,
+         round((max(close) - min(close)) / min(close) * 100, 2)::DECIMAL(12,2) AS price_range_pct
+  FROM r GROUP BY ticker, sector
+)
+SELECT *, CAST(row_number() OVER (ORDER BY mean_daily_return_pct DESC, ticker) AS INTEGER) AS return_rank
+FROM per_company WHERE trading_days > 0
+"""
+
 ROLLING_MEAN_SQL = f"""
 WITH r AS ({RETURNS_SQL})
 SELECT ticker, date, return_pct,

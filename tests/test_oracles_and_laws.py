@@ -24,6 +24,7 @@ ORACLES = [
     (equity.equity_bar_upsert, equity.BAR_UPSERT_SQL),
     (equity.equity_latest_fundamentals, equity.LATEST_FUNDAMENTALS_SQL),
     (sector.sector_report_refresh, sector.SECTOR_SUMMARY_SQL),
+    (sector.sector_company_returns, sector.COMPANY_RETURNS_SQL),
     (sector.sector_rolling_mean_return, sector.ROLLING_MEAN_SQL),
     (sector.sector_extreme_days, sector.EXTREME_DAYS_SQL),
     (emergency.ed_clean_encounters, emergency.CLEAN_SQL),
