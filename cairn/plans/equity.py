@@ -17,6 +17,7 @@ from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import (guarded, latest_per_key, ratio_return, running_drawdown,
                                         series_window, trailing)
 from cairn.sources.tables import read_table
+from cairn.sources.versioned import current_table, version_path, versions
 
 MARKET = "^MKT"
 PRICE_COLS = ("open", "high", "low", "close")
@@ -99,6 +100,28 @@ def validate_bars(store: DataFrame) -> DataFrame:
         F.bround("daily_return", 6).alias("daily_return"))
 
 
+def store_accepted_bars(accepted: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Upsert accepted bars into the price store under ``target``; keep ^MKT as the market series.
+
+    ``<target>/prices`` is keyed by (ticker, date): a bar accepted now
+    replaces the stored bar of its key and every other stored bar stays.
+    ``<target>/market`` holds the ^MKT rows of the same version. Each call
+    writes the next complete version of both tables, so a failed write never
+    leaves a partial store, and storing the same bars again changes nothing.
+    """
+    spark = accepted.sparkSession
+    keys = ["ticker", "date"]
+    prices_dir, market_dir = f"{target}/prices", f"{target}/market"
+    stored = current_table(spark, prices_dir)
+    merged = accepted if stored is None else (
+        stored.join(accepted.select(*keys), keys, "left_anti").unionByName(accepted.select(stored.columns)))
+    found = versions(spark, prices_dir)
+    version = (found[-1] + 1) if found else 1
+    merged.write.mode("errorifexists").parquet(version_path(prices_dir, version))
+    prices = spark.read.parquet(version_path(prices_dir, version))
+    prices.where(F.col("ticker") == MARKET).write.mode("errorifexists").parquet(version_path(market_dir, version))
+    return {"prices": prices, "market": spark.read.parquet(version_path(market_dir, version))}
+
 def indicators(accepted: DataFrame) -> DataFrame:
     """Return, momentum and volatility indicators of every accepted bar.
 

@@ -18,42 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cairn.plans.dispatch import merge_intervals, parse_members
-
-VERSION_PREFIX = "v="
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    """Version numbers present under ``target`` (a listing of directory names, on the driver)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX) and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(out)
-
-
-def current_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest complete version of the interval table, or None before the first batch."""
-    versions = _versions(spark, target)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/{VERSION_PREFIX}{versions[-1]:010d}")
-
+from cairn.sources.versioned import current_table, version_path, versions
 
 def merge_batch(target: str):
     """A ``foreachBatch`` function that merges one micro-batch of report lines into ``target``."""
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = [v for v in _versions(spark, target) if v < batch_id]
-        current = spark.read.parquet(f"{target}/{VERSION_PREFIX}{previous[-1]:010d}") if previous else None
+        previous = [v for v in versions(spark, target) if v < batch_id]
+        current = spark.read.parquet(version_path(target, previous[-1])) if previous else None
         merged = merge_intervals(parse_members(batch), current)
-        merged.write.mode("overwrite").parquet(f"{target}/{VERSION_PREFIX}{batch_id:010d}")
+        merged.write.mode("overwrite").parquet(version_path(target, batch_id))
     return run
 
 

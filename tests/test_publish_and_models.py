@@ -46,3 +46,23 @@ def test_forest_beats_constant_on_planted_signal(spark):
         assert r.forecast_date == dt.date(2024, 1, 1) + dt.timedelta(days=260)
         assert (r.signal == "BUY") == (r.predicted_return > 0.005)
     assert df.where(F.col("target").isNull()).count() == 2
+
+
+def test_accepted_bars_store_upserts_and_keeps_market_series(spark, tables_dir, scratch):
+    from cairn.plans import equity
+    accepted = equity.equity_bar_validation(spark, tables_dir).cache()
+    first = equity.store_accepted_bars(accepted, scratch)
+    assert first["prices"].count() == accepted.count()
+    # A second load with changed closes for one ticker replaces only that ticker's bars.
+    one = accepted.select("ticker").where(F.col("ticker") != equity.MARKET).first().ticker
+    changed = accepted.where(F.col("ticker") == one).withColumn("close", F.col("close") + 1)
+    second = equity.store_accepted_bars(changed, scratch)
+    prices = second["prices"]
+    assert prices.count() == accepted.count()
+    assert prices.groupBy("ticker", "date").count().where("count > 1").count() == 0
+    before = {(r.date, round(r.close, 6)) for r in accepted.where(F.col("ticker") == one).collect()}
+    after = {(r.date, round(r.close - 1, 6)) for r in prices.where(F.col("ticker") == one).collect()}
+    assert before == after
+    market = second["market"]
+    assert market.count() == accepted.where(F.col("ticker") == equity.MARKET).count() > 0
+    assert {r.ticker for r in market.select("ticker").distinct().collect()} == {equity.MARKET}
