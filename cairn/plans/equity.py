@@ -55,6 +55,45 @@ FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY fetched_at DESC)
 WHERE rn = 1
 """
 
+# Accepted bars: returns on the stored series before rejection, the first bar 0.
+VALIDATION_SQL = f"""
+WITH s AS ({BAR_UPSERT_SQL}),
+r AS (SELECT *, row_number() OVER w AS rn, lag(close) OVER w AS prev
+      FROM s WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+d AS (SELECT *, CASE WHEN close IS NULL THEN NULL WHEN rn = 1 THEN 0.0 WHEN prev > 0 THEN close / prev - 1 END
+                  AS daily_return FROM r)
+SELECT ticker, date, round_even(open, 4) AS open, round_even(high, 4) AS high, round_even(low, 4) AS low,
+       round_even(close, 4) AS close, volume, round_even(daily_return, 6) AS daily_return
+FROM d
+WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 AND daily_return IS NOT NULL AND abs(daily_return) <= 0.5
+"""
+
+PERIOD_RETURNS_SQL = f"""
+WITH a AS ({VALIDATION_SQL})
+SELECT ticker, date,
+       close / NULLIF(lag(close, 1) OVER w, 0) - 1 AS return_1d, close / NULLIF(lag(close, 5) OVER w, 0) - 1 AS return_5d,
+       close / NULLIF(lag(close, 10) OVER w, 0) - 1 AS return_10d,
+       close / NULLIF(lag(close, 20) OVER w, 0) - 1 AS return_20d
+FROM a WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""
+
+RSI_SQL = f"""
+WITH a AS ({VALIDATION_SQL}),
+c AS (SELECT ticker, date, close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS ch FROM a),
+g AS (SELECT ticker, date,
+             CASE WHEN count(ch) OVER w = 14 THEN avg(greatest(ch, 0)) OVER w END AS avg_gain,
+             CASE WHEN count(ch) OVER w = 14 THEN avg(greatest(-ch, 0)) OVER w END AS avg_loss
+      FROM c WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT ticker, date, CASE WHEN avg_loss > 0 THEN 100 - 100 / (1 + avg_gain / avg_loss) END AS rsi_14 FROM g
+"""
+
+MAX_DRAWDOWN_SQL = f"""
+WITH a AS ({VALIDATION_SQL}),
+p AS (SELECT ticker, close, max(close) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+      FROM a)
+SELECT ticker, round_even(least(min((close - peak) / peak), 0), 4) AS max_drawdown FROM p GROUP BY ticker
+"""
+
 def _nan_to_null(c: str):
     return F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c)
 

@@ -23,6 +23,10 @@ ORACLES = [
     (energy.energy_threshold_events, energy.THRESHOLD_EVENTS_SQL),
     (equity.equity_bar_upsert, equity.BAR_UPSERT_SQL),
     (equity.equity_latest_fundamentals, equity.LATEST_FUNDAMENTALS_SQL),
+    (equity.equity_bar_validation, equity.VALIDATION_SQL),
+    (equity.equity_period_returns, equity.PERIOD_RETURNS_SQL),
+    (equity.equity_rsi, equity.RSI_SQL),
+    (equity.equity_max_drawdown, equity.MAX_DRAWDOWN_SQL),
     (sector.sector_report_refresh, sector.SECTOR_SUMMARY_SQL),
     (sector.sector_company_returns, sector.COMPANY_RETURNS_SQL),
     (sector.sector_rolling_mean_return, sector.ROLLING_MEAN_SQL),
