@@ -283,6 +283,23 @@ def duplicate_profile(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     return both.select(F.inline(metrics))
 
 
+DUPLICATE_PROFILE_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM listing_rows),
+tuples AS (SELECT count(*) AS n FROM lines GROUP BY {", ".join(SOURCE_COLUMNS)}),
+ids AS (SELECT count(*) AS n FROM lines WHERE listing_id IS NOT NULL AND trim(listing_id) <> '' GROUP BY listing_id),
+t AS (SELECT coalesce(sum(n), 0) AS source_rows, count(*) AS tuples, count(*) FILTER (WHERE n > 1) AS groups
+      FROM tuples),
+k AS (SELECT coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rep_rows, count(*) FILTER (WHERE n > 1) AS rep_ids,
+             count(*) AS uniq FROM ids)
+SELECT 'source_rows' AS metric, CAST(source_rows AS BIGINT) AS observed_value FROM t
+UNION ALL SELECT 'source_columns', {len(SOURCE_COLUMNS)}
+UNION ALL SELECT 'exact_duplicate_extra_rows', CAST(source_rows - tuples AS BIGINT) FROM t
+UNION ALL SELECT 'exact_duplicate_groups', groups FROM t
+UNION ALL SELECT 'rows_with_repeated_listing_id', CAST(rep_rows AS BIGINT) FROM k
+UNION ALL SELECT 'repeated_listing_ids', rep_ids FROM k
+UNION ALL SELECT 'unique_listing_ids', uniq FROM k
+"""
+
 # Sale-date shapes, first match wins.
 DATE_SHAPES = (
     ("YYYY-MM-DD", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),

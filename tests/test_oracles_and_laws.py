@@ -37,6 +37,7 @@ ORACLES = [
     (emergency.ed_breakdowns, emergency.BREAKDOWNS_SQL),
     (emergency.ed_orphan_facilities, emergency.ORPHAN_FACILITIES_SQL),
     (retail.retail_transaction_dedupe, retail.DEDUPE_SQL),
+    (housing.listing_duplicate_profile, housing.DUPLICATE_PROFILE_SQL),
     (dispatch.weather_observations, dispatch.WEATHER_OBSERVATIONS_SQL),
 ]
 
