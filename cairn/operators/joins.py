@@ -17,9 +17,11 @@ def join_checked(big: DataFrame, small: DataFrame, on: str | list[str] | Column,
     ``small`` is persisted and counted first (one cheap job over a frame that
     is expected to be tiny, and later reads hit the stored copy). Within the
     limit it is broadcast, so ``big`` is never shuffled on a key that may be
-    hot; beyond it the planner chooses a shuffled join, which adaptive
-    execution splits where a key is skewed.
+    hot; beyond it the copy is released and the planner chooses a shuffled
+    join, which adaptive execution splits where a key is skewed.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    side = F.broadcast(small) if small.count() <= max_rows else small
-    return big.join(side, on, how)
+    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return big.join(F.broadcast(kept), on, how)
+    kept.unpersist()  # too large to copy everywhere, and too large to keep cached
+    return big.join(small, on, how)

@@ -124,3 +124,14 @@ def test_continuity_check_matches_brute_force_across_midnight(spark):
         assert r.gap_count == gaps and gaps > 0
         assert r.duplicate_timestamps == parsed - len(distinct)
         assert r.unusable_rows == 2 and r.first_interval == distinct[0] and r.last_interval == distinct[-1]
+
+
+def test_join_checked_broadcasts_only_within_the_limit(spark):
+    from cairn.operators.joins import join_checked
+    big = spark.range(5000).withColumn("k", F.col("id") % 50)
+    small = spark.range(50).withColumnRenamed("id", "k").withColumn("label", F.col("k") * 2)
+    for limit, broadcast in ((100, True), (10, False)):
+        joined = join_checked(big, small, "k", max_rows=limit)
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert ("broadcast" in plan.lower()) == broadcast
+        assert joined.count() == 5000 and joined.where("label = k * 2").count() == 5000
