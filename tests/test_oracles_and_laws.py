@@ -18,6 +18,7 @@ ORACLES = [
     (energy.energy_mean_daily_volatility, energy.MEAN_DAILY_VOLATILITY_SQL),
     (energy.energy_hourly_profile, energy.HOURLY_PROFILE_SQL),
     (energy.energy_continuity_check, energy.CONTINUITY_SQL),
+    (energy.energy_price_histogram, energy.PRICE_HISTOGRAM_SQL),
     (energy.energy_peak_offpeak, energy.PEAK_OFFPEAK_SQL),
     (energy.energy_top_price_days, energy.TOP_PRICE_DAYS_SQL),
     (energy.energy_threshold_events, energy.THRESHOLD_EVENTS_SQL),
