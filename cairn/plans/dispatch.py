@@ -164,18 +164,25 @@ def feature_rows(filled: DataFrame, horizon: int = HORIZON_ROWS) -> DataFrame:
 def chronological_split(features: DataFrame, cuts=SPLIT_CUTS) -> DataFrame:
     """Train, validation and test by position in (settlement_date, region_id) order.
 
-    Positions come from a distributed global row number; the cut points use
-    exact integer arithmetic on the row count.
+    The key is unique (one row per region and interval), so a split is fixed
+    by the keys at positions floor(c * n). Only the two key columns are
+    numbered with the distributed global row number; the two boundary keys
+    form a one-row frame that is attached to every feature row on a constant
+    key (a broadcast of one row), and each row is labelled by comparing its
+    key with them, so full rows are never sorted or joined on their keys.
     """
-    ranked = global_row_number(features, [F.asc("settlement_date"), F.asc("region_id")], "__pos")
-    n = features.agg(F.count(F.lit(1)).alias("__n"))
-    c1, c2 = (int(round(c * 100)) for c in cuts)
-    # One-row count joined on a constant key: attaches n without multiplying rows.
-    j = ranked.withColumn("__k", F.lit(1)).join(n.withColumn("__k", F.lit(1)), "__k").drop("__k")
-    p = F.col("__pos") - 1
-    split = (F.when(p < F.floor(F.col("__n") * c1 / 100), "train")
-             .when(p < F.floor(F.col("__n") * c2 / 100), "validation").otherwise("test"))
-    return j.withColumn("split", split).drop("__pos", "__n")
+    keys = features.select("settlement_date", "region_id")
+    n = keys.count()
+    c1, c2 = (n * int(round(c * 100)) // 100 for c in cuts)
+    key = F.struct("settlement_date", "region_id")
+    ranked = global_row_number(keys, [F.asc("settlement_date"), F.asc("region_id")], "__pos")
+    bounds = ranked.agg(F.max(F.when(F.col("__pos") == c1, key)).alias("__b1"),
+                        F.max(F.when(F.col("__pos") == c2, key)).alias("__b2"))
+    j = features.withColumn("__k", F.lit(1)).join(F.broadcast(bounds.withColumn("__k", F.lit(1))), "__k")
+    # A missing bound means its cut is at position 0: that split is empty.
+    split = (F.when(F.col("__b1").isNotNull() & (key <= F.col("__b1")), "train")
+             .when(F.col("__b2").isNotNull() & (key <= F.col("__b2")), "validation").otherwise("test"))
+    return j.withColumn("split", split).drop("__k", "__b1", "__b2")
 
 
 # -------------------------------------------------------------------- model
