@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm.common import read_columns
 
-PASSAGE_CHARS = 80           # longer sentences are cut, counting from their start
+PASSAGE_CHARS = 48           # longer sentences are cut, counting from their start
 SECTION_PARAGRAPHS = 8       # a section ends after so many paragraphs on average, or at an empty line
 BLOCK_DOCUMENTS = 4_000
 MAX_BLOCKS = 1_000
@@ -33,17 +33,17 @@ def _digest(data: bytes) -> bytes:
 def fingerprint(text: str) -> str:
     """``root/section:paragraph.passage.passage:paragraph.passage/section...``, each node in hexadecimal.
 
-    The root has 128 bits, the nodes below it are shortened to 32. A paragraph's own text decides whether a section
-    ends with it, so an edit does not move the later sections.
+    The root has 128 bits, the nodes below it are shortened; a passage ends with two digits for its length. A
+    paragraph's own text decides whether a section ends with it, so an edit does not move the later sections.
     """
     sections, paragraphs, nodes = [], [], []
     lines = text.split("\n")
     for number, line in enumerate(lines):
-        passages = [_digest(part[i:i + PASSAGE_CHARS].encode())
-                    for part in _SENTENCE_END.split(line) for i in range(0, len(part), PASSAGE_CHARS)]
+        parts = [part[i:i + PASSAGE_CHARS] for part in _SENTENCE_END.split(line) for i in range(0, len(part), PASSAGE_CHARS)]
+        passages = [_digest(part.encode()) for part in parts]
         paragraph = _digest(b"".join(passages))
         nodes.append(paragraph)
-        paragraphs.append(".".join([paragraph[:4].hex(), *(p[:4].hex() for p in passages)]))
+        paragraphs.append(".".join([paragraph[:4].hex(), *(f"{p[:3].hex()}{len(part):02x}" for p, part in zip(passages, parts, strict=True))]))
         if not line or paragraph[-1] % SECTION_PARAGRAPHS == 0 or number == len(lines) - 1:
             section = _digest(b"".join(nodes))
             sections.append((section, ":".join([section[:4].hex(), *paragraphs])))
@@ -51,25 +51,24 @@ def fingerprint(text: str) -> str:
     return "/".join([_digest(b"".join(s for s, _ in sections)).hex(), *(s for _, s in sections)])
 
 
+def _chars(node: str) -> int:
+    """Characters below a node, by the lengths of its passages."""
+    return sum(int(part.partition(":")[0][-2:], 16) for part in node.split(".")[1:])
+
+
 def likeness(one: str, other: str) -> float:
-    """Share of passages that two fingerprints have in common, from 0 to 1."""
+    """Share of the text that two fingerprints have in common, from 0 to 1."""
     if one.partition("/")[0] == other.partition("/")[0]:
         return 1.0
-
-    def split_common(a: list[str], b: list[str], mark: str) -> tuple[int, list[str], list[str]]:
-        """Passages below equal nodes, and the children of all others."""
-        mine, theirs = (Counter(node for node in side) for side in (a, b))
-        common = mine & theirs
-        passages = sum(n * max(1, node.count(".")) for node, n in common.items()) if mark else sum(common.values())
-        return passages, *([child for node in (side - common).elements() for child in node.split(mark)[1:]] if mark else []
-                           for side in (mine, theirs))
-
-    a, b = one.split("/")[1:], other.split("/")[1:]
-    size = sum(node.count(".") for node in a) + sum(node.count(".") for node in b)
-    shared = 0
-    for mark in (":", ".", ""):
-        equal, a, b = split_common(a, b, mark)
-        shared += equal
+    mine, theirs = one.split("/")[1:], other.split("/")[1:]
+    size, shared = sum(map(_chars, mine + theirs)), 0
+    for children in (":", ".", None):            # sections, then paragraphs, then passages
+        a, b = Counter(mine), Counter(theirs)
+        common = a & b
+        shared += sum(n * (_chars(node) if children else int(node[-2:], 16)) for node, n in common.items())
+        if children:
+            mine, theirs = ([child for node in (side - common).elements() for child in node.split(children)[1:]]
+                            for side in (a, b))
     return min(1.0, 2 * shared / size) if size else 0.0
 
 
