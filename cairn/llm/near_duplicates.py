@@ -6,16 +6,16 @@ the retained values yield the candidate pairs. The sketch of a pair's union esti
 may reach the limit are confirmed on the full shingle sets. Linked documents form groups.
 
 Sets that are equal are joined first, so copies are never compared with each other. Long inverted lists (large groups
-of near copies, passages that many documents share) are not expanded into pairs either; see ``_compare_lists``.
+of near copies, passages that many documents share) are not expanded into pairs either; see ``_link_long_lists``.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from cairn.llm.common import read_columns, row_function, stored
 from cairn.operators.joins import join_checked
@@ -27,7 +27,9 @@ SKETCH_SIZE = 64
 # share more, and small sets share at least 75 % for certain.
 SHARED_PART, SHARED_PART_WHOLE = 0.5, 0.6
 LEAST_ESTIMATE = 0.5             # pairs whose union sketch estimates less are not compared in full
-SHORT_LIST = 32                  # lists up to this length are expanded into pairs
+SHORT_LIST = 64                  # lists up to this length are expanded into pairs
+BLOCK_SETS = 512                 # sets on each side of a block-wise comparison
+BLOCK_VALUES = 4_096             # shingles compared at once in a block
 NO_ID = 1 << 62                  # rows without an id are numbered from here
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -53,41 +55,46 @@ def _sketch(text: str | None) -> tuple[int, bytes, list[int]]:
     return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), hashes[:SKETCH_SIZE].tolist()
 
 
-def _compare(pair: dict) -> tuple[bool, list[int]]:
-    """Whether two full sets are similar, and what the second has beyond the first if that is asked for."""
+def _similar(pair: dict) -> tuple[bool]:
     a, b = (np.frombuffer(pair[side], dtype=np.int64) for side in ("set_a", "set_b"))
-    rest = np.setdiff1d(b, a, assume_unique=True)
-    shared = len(b) - len(rest)
-    similar = 100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared)
-    return similar, rest.tolist() if pair["with_rest"] else []
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return (100 * shared >= SIMILAR_PERCENT * (len(a) + len(b) - shared),)
 
 
 _sketched = row_function(_sketch, "n_shingles long, set_key binary, sketch array<long>")
 _full_set = row_function(lambda text: (shingle_hashes(text).tobytes(),), "hashes binary")
-_compared = row_function(_compare, "similar boolean, rest array<long>")
+_values = row_function(lambda hashes: (np.frombuffer(hashes, dtype=np.int64).tolist(),), "values array<long>")
+_compared = row_function(_similar, "similar boolean")
 
 
-def _retained_lists(nodes: DataFrame) -> DataFrame:
-    """Inverted lists of retained values: rows ``value, id, n_shingles`` for values that two sketches hold.
+def _inverted_lists(values: DataFrame) -> DataFrame:
+    """Inverted lists of the values that at least two documents hold, with their ``length``.
 
-    Sketches that share ``c`` of ``m`` values also share one of the ``m - c + 1`` rarest of them, in one order for
-    all. Only those are listed, which keeps widespread passages out of most lists and loses no candidate.
+    ``values`` has ``value, id, n_shingles`` and how many of its ``size`` values a document shares with any similar one
+    (``needed``) and with any that is not smaller (``needed_above``). Documents that share ``needed`` values also share
+    one of the ``size - needed + 1`` rarest, in one order for all. Only those are listed, which keeps widespread
+    passages out of most lists and loses no pair. Of a pair, the smaller document needs a place by ``needed_above``.
     """
-    m = F.size("sketch")
-    share = F.when(F.col("n_shingles") <= SKETCH_SIZE * SIMILAR_PERCENT // 100, SIMILAR_PERCENT / 100) \
-        .when(F.col("n_shingles") <= SKETCH_SIZE, SHARED_PART_WHOLE).otherwise(SHARED_PART)
-    values = nodes.select("id", "n_shingles", m.alias("m"), (m - F.ceil(m * share) + 1).alias("listed"),
-                          F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("spread")).filter("spread > 1")
     own = Window.partitionBy("id")
-    return values.join(shared, "value") \
-        .withColumn("place", F.col("m") - F.count(F.lit(1)).over(own)
-                    + F.row_number().over(own.orderBy("spread", "value"))) \
-        .filter("place <= listed").select("value", "id", "n_shingles")
-
-
-def _similar_sizes(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b)
+    listed = values.join(shared, "value") \
+        .withColumn("common", F.sum((F.col("spread") > SHORT_LIST).cast("int")).over(own)) \
+        .withColumn("place", F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("spread", "value"))) \
+        .filter("place <= size - needed + 1") \
+        .select("value", "id", "n_shingles", "common", (F.col("place") <= F.col("size") - F.col("needed_above") + 1).alias("smaller"))
+    listed = stored(listed, "inverted-lists")
+    lengths = listed.groupBy("value").agg(F.count(F.lit(1)).alias("length"), F.max("smaller").alias("pairs"))
+    return listed.join(lengths.filter("length > 1 AND pairs").drop("pairs"), "value")
+
+
+def _short_list_pairs(lists: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` of documents that meet in a short list and are similar in size; ``a`` is the smaller."""
+    short = lists.filter(F.col("length") <= SHORT_LIST)
+    small = short.filter("smaller").select("value", F.col("id").alias("a"), F.col("n_shingles").alias("n_a"))
+    other = short.select("value", F.col("id").alias("b"), F.col("n_shingles").alias("n_b"))
+    ordered = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("a") < F.col("b")))
+    return small.join(other, "value").filter(ordered & (100 * F.col("n_a") >= SIMILAR_PERCENT * F.col("n_b"))) \
+        .select("a", "b").distinct()
 
 
 def _estimate(a: Column, b: Column) -> Column:
@@ -96,50 +103,81 @@ def _estimate(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(F.array_intersect(a, b), union)) / F.size(union)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, with_rest: bool = False) -> DataFrame:
-    """Compare the full sets of ``a`` and ``b``."""
-    a, b = sets.select(F.col("id").alias("a"), F.col("hashes").alias("set_a")), \
-        sets.select(F.col("id").alias("b"), F.col("hashes").alias("set_b"))
-    return pairs.join(a, "a").join(b, "b").select(
-        "a", "b", _compared(F.struct("set_a", "set_b", F.lit(with_rest).alias("with_rest"))).alias("c")).select("a", "b", "c.*")
+def _compare_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``similar`` to pairs ``a, b`` by their full shingle sets."""
+    a, b = (sets.select(F.col("id").alias(side), F.col("hashes").alias(f"set_{side}")) for side in "ab")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", _compared(F.struct("set_a", "set_b"))["similar"].alias("similar"))
+
 
+def _link_sketches(nodes: DataFrame, sets: DataFrame, lists: DataFrame) -> DataFrame:
+    """Confirmed links between documents that meet in a short list of retained values."""
+    sketches = nodes.select("id", "sketch")
+    likely = _short_list_pairs(lists).join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b") \
+        .filter(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE).select("a", "b")
+    return _compare_sets(likely, sets).filter("similar").select("a", "b")
 
-def _compare_lists(lists: DataFrame, nodes: DataFrame, sets: DataFrame) -> list[DataFrame]:
-    """Confirmed links that connect all similar documents meeting in a list.
 
-    Short lists are expanded into pairs. In a long list every member is compared with one hub, the smallest set.
-    Members linked to the hub are in one group already. A member x that is not can still be similar to a member y, but
-    then they share more shingles than x shares with the hub, as y is at least as large. So they share one outside the
-    hub, and meet again in the inverted lists of what each member has beyond it. These lists are treated alike until
-    no long one is left; each is shorter than the list that it came from.
+def _link_long_lists(sets: DataFrame, lists: DataFrame) -> DataFrame:
+    """Confirmed links that connect the similar documents of long lists.
+
+    The members are listed anew by all their shingles, where exact bounds leave long lists only to documents that
+    consist of common text almost entirely, as in a large group of near copies. There every member is compared with a
+    hub, the one with the least text of its own. Members linked to the hub are connected; the others are compared with
+    all members in blocks, each pair once, and only links leave a block.
     """
-    links = []
-    lists = lists.withColumns({"hub": F.lit(-1).cast("long"), "open": F.lit(True)})
-    sketches = nodes.select("id", "sketch")
-    while True:
-        sizes = lists.groupBy("hub", "value").agg(
-            F.count(F.lit(1)).alias("length"), F.min(F.struct("n_shingles", "id"))["id"].alias("next_hub"),
-            F.max("open").alias("any_open")).filter("length > 1 AND any_open")
-        found = stored(lists.join(sizes, ["hub", "value"]), "near-duplicate-lists")
-        short = found.filter(F.col("length") <= SHORT_LIST)
-        left, right = (short.select("hub", "value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n_shingles", "open")))
-                       for side in "ab")
-        pairs = left.join(right, ["hub", "value"]).filter(
-            (F.col("id_a") < F.col("id_b")) & (F.col("open_a") | F.col("open_b"))
-            & _similar_sizes(F.col("n_shingles_a"), F.col("n_shingles_b"))) \
-            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
-        likely = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b") \
-            .filter(_estimate(F.col("sketch_a"), F.col("sketch_b")) >= LEAST_ESTIMATE).select("a", "b")
-        links.append(stored(_confirm(likely, sets).filter("similar").select("a", "b"), "near-duplicate-links"))
-        with_hub = found.filter((F.col("length") > SHORT_LIST) & (F.col("id") != F.col("next_hub"))) \
-            .select(F.col("next_hub").alias("a"), F.col("id").alias("b")).distinct()
-        if with_hub.isEmpty():
-            return links
-        compared = stored(_confirm(with_hub, sets, with_rest=True), "near-duplicate-hubs")
-        links.append(compared.filter("similar").select("a", "b"))
-        lists = compared.join(nodes.select(F.col("id").alias("b"), "n_shingles"), "b").select(
-            F.explode("rest").alias("value"), F.col("b").alias("id"), "n_shingles", F.col("a").alias("hub"),
-            (~F.col("similar")).alias("open"))
+    members = lists.filter(F.col("length") > SHORT_LIST).select("id").distinct()
+    n = F.size("values")
+    values = sets.join(members, "id").select("id", _values("hashes")["values"].alias("values")).select(
+        "id", n.alias("n_shingles"), n.alias("size"), F.ceil(n * SIMILAR_PERCENT / 100).cast("int").alias("needed"),
+        F.ceil(n * (2 * SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT)).cast("int").alias("needed_above"),
+        F.explode("values").alias("value"))
+    full = stored(_inverted_lists(values), "full-lists")
+    links = _compare_sets(_short_list_pairs(full), sets).filter("similar").select("a", "b")
+    long = full.filter(F.col("length") > SHORT_LIST)
+    hubs = long.groupBy("value").agg(F.min(F.struct(F.col("n_shingles") - F.col("common"), -F.col("n_shingles"), "id"))["id"].alias("hub"))
+    near = stored(_compare_sets(long.join(hubs, "value").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sets),
+                  "hub-links")
+    return links.union(near.filter("similar AND a <> b").select("a", "b")).union(_link_blocks(near, sets))
+
+
+def _link_blocks(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members ``b`` that are not similar to their hub ``a`` and all other members of that hub."""
+    blocks = near.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).cast("int").alias("blocks"), F.min("similar").alias("done")) \
+        .filter("NOT done")
+    dealt = near.join(blocks, "a").join(sets.select(F.col("id").alias("b"), "hashes"), "b") \
+        .withColumn("own", F.pmod(F.xxhash64("b"), F.col("blocks")).cast("int"))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    apart = dealt.filter("NOT similar").select("a", F.col("own").alias("row"), every.alias("column"), "b", "hashes", F.lit(True).alias("apart"))
+    whole = dealt.select("a", every.alias("row"), F.col("own").alias("column"), "b", "hashes", F.lit(False).alias("apart"))
+    return apart.union(whole).groupBy("a", "row", "column").applyInPandas(_similar_in_block, "a long, b long")
+
+
+def _similar_in_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Similar pairs between the two sides of a block, by products of membership matrices."""
+    sides = [rows[rows["apart"]], rows[~rows["apart"]]]
+    sets = [[np.frombuffer(h, dtype=np.int64) for h in side["hashes"]] for side in sides]
+    if not sets[0] or not sets[1]:
+        return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    known = np.intersect1d(*(np.concatenate(side) for side in sets))
+    sizes = [np.array([len(s) for s in side]) for side in sets]
+    owners = [np.repeat(np.arange(len(side)), size) for side, size in zip(sets, sizes, strict=True)]
+    flat = [np.concatenate(side) for side in sets]
+    places = [np.searchsorted(known, f) for f in flat]
+    held = [(p < len(known)) & (known[np.minimum(p, len(known) - 1)] == f) if len(known) else np.zeros(len(f), bool)
+            for p, f in zip(places, flat, strict=True)]
+    shared = np.zeros((len(sets[0]), len(sets[1])), dtype=np.float32)
+    for start in range(0, len(known), BLOCK_VALUES):
+        matrices = []
+        for side in (0, 1):
+            here = held[side] & (places[side] >= start) & (places[side] < start + BLOCK_VALUES)
+            matrix = np.zeros((len(sets[side]), BLOCK_VALUES), dtype=np.float32)
+            matrix[owners[side][here], places[side][here] - start] = 1
+            matrices.append(matrix)
+        shared += matrices[0] @ matrices[1].T
+    similar = 100 * shared >= SIMILAR_PERCENT * (sizes[0][:, None] + sizes[1][None, :] - shared)
+    a, b = np.nonzero(similar)
+    found = pd.DataFrame({"a": sides[0]["b"].to_numpy()[a], "b": sides[1]["b"].to_numpy()[b]})
+    return found[found["a"] != found["b"]]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -175,16 +213,18 @@ def group_duplicates(docs: DataFrame) -> DataFrame:
     filled = marked.filter("n_shingles > 0")
     nodes = stored(filled.groupBy("set_key").agg(F.min(F.struct("id", "text_key", "n_shingles", "sketch")).alias("n"))
                    .select("set_key", "n.*"), "distinct-sketches")
-    lists = stored(_retained_lists(nodes), "retained-lists")
+    share = F.when(F.col("n_shingles") <= SKETCH_SIZE * SIMILAR_PERCENT // 100, SIMILAR_PERCENT / 100) \
+        .when(F.col("n_shingles") <= SKETCH_SIZE, SHARED_PART_WHOLE).otherwise(SHARED_PART)
+    needed = F.ceil(F.size("sketch") * share).cast("int")
+    lists = stored(_inverted_lists(nodes.select(
+        "id", "n_shingles", F.size("sketch").alias("size"), needed.alias("needed"), needed.alias("needed_above"),
+        F.explode("sketch").alias("value"))), "retained-lists")
     listed = nodes.join(lists.select("id").distinct(), "id").select(F.col("id").alias("node"), F.col("text_key").alias("node_key"))
     texts = docs.select(row_id.alias("id"), key.alias("text_key"), "text")
     sets = stored(join_checked(texts, listed, (F.col("id") == F.col("node")) & (F.col("text_key") == F.col("node_key")))
                   .select("id", "text_key", _full_set("text")["hashes"].alias("hashes"))
                   .dropDuplicates(["id", "text_key"]).select("id", "hashes"), "shingle-sets")
-    links = _compare_lists(lists, nodes, sets)
-    joined = links[0]
-    for more in links[1:]:
-        joined = joined.union(more)
+    joined = _link_sketches(nodes, sets, lists).union(_link_long_lists(sets, lists))
     # Rows that share an id but not a text are one document, so their sets are linked as well.
     joined = joined.union(marked.join(nodes.select("set_key", F.col("id").alias("node")), "set_key")
                           .filter("id <> node").groupBy("id").agg(F.min("node").alias("a"), F.max("node").alias("b"))
