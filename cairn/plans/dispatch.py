@@ -273,7 +273,8 @@ def score_scenarios(model: PipelineModel, features: DataFrame, scenarios=SCENARI
 
 # ------------------------------------------------------- archive discovery
 
-ZIP_HREF = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']([^"']*\.zip)["']"""
+# The href attribute itself (not data-href), quoted or not.
+ZIP_HREF = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*["']?([^"'\s>]*\.zip)(?=["'\s>])"""
 
 
 def file_links(pages: DataFrame) -> DataFrame:
@@ -287,7 +288,7 @@ def file_links(pages: DataFrame) -> DataFrame:
     out = links.select("page_id", (F.col("pos") + 1).cast("int").alias("link_position"), url_abs.alias("url_abs"))
     filename = F.substring_index("url_abs", "/", -1)
     pieces = F.split(F.regexp_replace(F.upper(filename), r"\.ZIP$", ""), "_")
-    first = F.filter(pieces, lambda p: p.rlike(r"^[0-9]{8,}$"))[0]
+    first = F.get(F.filter(pieces, lambda p: p.rlike(r"^[0-9]{8,}$")), 0)
     return out.select("page_id", "link_position", "url_abs", filename.alias("filename"),
                       F.substring(first, 1, 6).alias("archive_month"))
 

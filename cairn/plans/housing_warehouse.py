@@ -206,7 +206,10 @@ def relative_price(sales: DataFrame, min_ratios: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("ratio_count"),
         F.avg((F.col("price_to_suburb_median") > 1.10).cast("int")).alias("share_above_1_10"))
     agg = agg.where(F.col("ratio_count") >= min_ratios)
-    return agg.join(exact_median(known, keys, "price_to_suburb_median", "median_price_ratio"), keys)
+    medians = exact_median(known, keys, "price_to_suburb_median", "median_price_ratio") \
+        .withColumnsRenamed({k: f"m_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"m_{k}")) for k in keys]      # a suburb may be unknown
+    return agg.join(medians, same).drop(*(f"m_{k}" for k in keys))
 
 
 def prior_year_change(sales: DataFrame) -> DataFrame:
@@ -236,7 +239,7 @@ def volume_anomalies(sales: DataFrame, z: float = 2.0) -> DataFrame:
     m = monthly.withColumns({"mean_count": F.avg("sales_count").over(w),
                              "sd_count": F.stddev_samp("sales_count").over(w)})
     m = m.withColumn("z_score", F.try_divide(F.col("sales_count") - F.col("mean_count"), F.col("sd_count")))
-    return m.where(F.abs(F.col("sales_count") - F.col("mean_count")) >= z * F.col("sd_count"))
+    return m.where((F.col("sd_count") > 0) & (F.abs(F.col("sales_count") - F.col("mean_count")) >= z * F.col("sd_count")))
 
 
 def agency_quality_rank(sales: DataFrame, min_sales: int = 10) -> DataFrame:

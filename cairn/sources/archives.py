@@ -4,8 +4,9 @@ Spark has no zip reader, so this is the one place where Python runs per
 record: ``mapInPandas`` hands each task a batch of archives (binary rows,
 for example from the ``binaryFile`` source) and the task emits one row per
 line of every CSV member, including members of zips nested one level down.
-A corrupt archive or an undecodable member is skipped, not fatal. An archive
-cannot be split, so memory per task is bounded by one archive.
+A corrupt archive or member is skipped, not fatal, and bytes that are not
+UTF-8 are left out of their line. An archive cannot be split, so a task holds
+one archive and one chunk of its lines.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,11 +23,12 @@ from pyspark.sql import DataFrame
 # Ship these functions to executors by value; tasks need only the standard library and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+CHUNK_LINES = 10_000
 MEMBER_SCHEMA = "archive_name string, member_name string, line_no int, line string"
 
 
 def _csv_members(data: bytes, depth: int = 0):
-    """(member name, text) of every decodable CSV member; nested zips one level down."""
+    """(member name, text) of every readable CSV member; nested zips one level down."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
         names = archive.namelist()
@@ -35,28 +38,23 @@ def _csv_members(data: bytes, depth: int = 0):
         low = name.lower()
         try:
             payload = archive.read(name)
-        except (zipfile.BadZipFile, OSError, ValueError, RuntimeError):
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
             continue
         if low.endswith(".zip") and depth == 0:
             yield from _csv_members(payload, depth + 1)
         elif low.endswith(".csv"):
-            try:
-                yield name.rsplit("/", 1)[-1], payload.decode("utf-8")
-            except UnicodeDecodeError:
-                continue
+            yield name.rsplit("/", 1)[-1], payload.decode("utf-8", errors="ignore")
 
 
 def _unpack(batches):
     for pdf in batches:
-        out = {"archive_name": [], "member_name": [], "line_no": [], "line": []}
         for archive_name, content in zip(pdf["archive_name"], pdf["content"]):
-            for member, text in _csv_members(bytes(content)):
-                for i, line in enumerate(text.splitlines(), start=1):
-                    out["archive_name"].append(archive_name)
-                    out["member_name"].append(member)
-                    out["line_no"].append(i)
-                    out["line"].append(line)
-        yield pd.DataFrame(out, columns=["archive_name", "member_name", "line_no", "line"])
+            for member, text in _csv_members(bytes(content or b"")):
+                lines = text.splitlines()
+                for start in range(0, len(lines), CHUNK_LINES):
+                    chunk = lines[start:start + CHUNK_LINES]
+                    yield pd.DataFrame({"archive_name": archive_name, "member_name": member,
+                                        "line_no": range(start + 1, start + len(chunk) + 1), "line": chunk})
 
 
 def extract_members(archives: DataFrame) -> DataFrame:
