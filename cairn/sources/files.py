@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,12 +85,17 @@ def scan_keyed_csv(spark: SparkSession, paths: Sequence[str], key_pattern: str,
         "source_file", F.array_except(req, "names").alias("missing")).collect()  # one row per bad file
     if bad:
         raise ValueError("missing required columns: " + "; ".join(f"{r.source_file}: {list(r.missing)}" for r in bad))
-    df = spark.read.option("header", True).option("inferSchema", False).csv(list(paths))
-    df = df.toDF(*[c.strip().lower() for c in df.columns])
-    if rename:
-        df = df.withColumnsRenamed(rename)
-    return df.withColumn("source_file", F.col("_metadata.file_name")) \
-             .withColumn(key_name, F.regexp_extract("source_file", key_pattern, 1))
+    # Spark names all files' columns after one header, so files are read together only where theirs are equal.
+    by_header = heads.groupBy("names").agg(F.collect_set("source_file").alias("files")).collect()
+    parts = []
+    for header in by_header:
+        chosen = [p for p in paths if p.rsplit("/", 1)[-1] in set(header.files)]
+        fields = ", ".join(f"`{i}` string" for i in range(len(header.names)))
+        raw = spark.read.schema(fields).option("header", True).option("enforceSchema", True).csv(chosen)
+        parts.append(raw.select(*(F.col(f"`{i}`").alias((rename or {}).get(c, c)) for i, c in enumerate(header.names)),
+                                F.col("_metadata.file_name").alias("source_file")))
+    df = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return df.withColumn(key_name, F.regexp_extract("source_file", key_pattern, 1))
 
 
 def file_checksums(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -116,7 +122,8 @@ def load_batch_once(spark: SparkSession, paths: Sequence[str], columns: Sequence
     except Exception:  # no ledger yet: the first load
         seen = None
     todo = sums if (force or seen is None) else sums.join(seen, "sha256", "left_anti")
-    todo_paths = sorted({r.path for r in todo.select("path").collect()})  # one row per file to load
+    # One row per file to load; of files with equal content in one run, the first is loaded.
+    todo_paths = sorted(r.path for r in todo.groupBy("sha256").agg(F.min("path").alias("path")).collect())
     # Fixed lists of paths from here on, so appending to the ledger cannot change what was chosen.
     loaded = sums.where(F.col("path").isin(todo_paths))
     skipped = sums.where(~F.col("path").isin(todo_paths))

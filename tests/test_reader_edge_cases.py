@@ -9,6 +9,7 @@ from cairn.plans.dispatch import file_links
 from cairn.plans.housing_warehouse import relative_price, volume_anomalies
 from cairn.sources.archives import extract_members
 from cairn.sources.dispatch_reports import keyed_records, pair_price_demand
+from cairn.sources.files import load_batch_once, scan_keyed_csv
 
 
 def report(spark, lines):
@@ -59,3 +60,21 @@ def test_relative_price_keeps_unknown_suburbs(spark):
                                   "state_code string, suburb string, property_type_code string, price_to_suburb_median double")
     row = relative_price(sales).first()
     assert (row["suburb"], row["ratio_count"], row["share_above_1_10"], row["median_price_ratio"]) == (None, 5, 0.6, 1.2)
+
+
+def test_files_may_order_their_columns_differently(spark, tmp_path):
+    (tmp_path / "P_R1.csv").write_text("Region,RRP,TotalDemand\nR1,10,7000\n")
+    (tmp_path / "P_R2.csv").write_text("TOTALDEMAND, rrp ,REGION\n8000,20,R2\n")
+    paths = [str(tmp_path / name) for name in ("P_R1.csv", "P_R2.csv")]
+    got = scan_keyed_csv(spark, paths, r"P_(\w+)\.csv", "key", ["region", "rrp", "totaldemand"], {"rrp": "price"})
+    assert sorted((r["key"], r["region"], r["price"], r["totaldemand"]) for r in got.collect()) == [
+        ("R1", "R1", "10", "7000"), ("R2", "R2", "20", "8000")]
+
+
+def test_equal_files_in_one_run_load_once(spark, tmp_path):
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("id,name\n1,x\n2,y\n")
+    paths = [str(tmp_path / name) for name in ("a.csv", "b.csv")]
+    got = load_batch_once(spark, paths, ["id", "name"], str(tmp_path / "ledger"), str(tmp_path / "raw"), "portal")
+    assert sorted((r["status"], r["row_count"]) for r in got.collect()) == [("loaded", 2), ("skipped", 0)]
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == 2
