@@ -62,10 +62,16 @@ def _grow(X, y, depth, max_depth, min_leaf, importances):
     return ("leaf", float(y.mean()))
 
 
-def _predict(tree, x):
-    while tree[0] == "split":
-        tree = tree[3] if x[tree[1]] <= tree[2] else tree[4]
-    return tree[1]
+def _predict(tree, X: np.ndarray) -> np.ndarray:
+    """The tree's value for every row of ``X``; each split divides all its rows at once."""
+    if tree[0] == "leaf":
+        return np.full(len(X), tree[1])
+    _, feature, threshold, left, right = tree
+    goes_left = X[:, feature] <= threshold
+    out = np.empty(len(X))
+    out[goes_left] = _predict(left, X[goes_left])
+    out[~goes_left] = _predict(right, X[~goes_left])
+    return out
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, min_leaf: int, seed: int):
@@ -108,11 +114,11 @@ def forest_forecast(features: DataFrame, key: str, date: str, feature_cols: Sequ
         cut = int(np.floor(len(y) * train_fraction))
         Xtr, Xte = _scale(X[:cut], X[cut:])
         trees, _ = fit_forest(Xtr, y[:cut], n_trees, max_depth, min_leaf, seed)
-        pred = np.array([np.mean([_predict(t, row) for t in trees]) for row in Xte])
+        pred = np.mean([_predict(t, Xte) for t in trees], axis=0)
         mae = float(np.mean(np.abs(pred - y[cut:]))) if len(pred) else None
         Xall, Xnew = _scale(X, newest[cols].to_numpy(float))
         trees, imp = fit_forest(Xall, y, n_trees, max_depth, min_leaf, seed)
-        per_tree = np.array([_predict(t, Xnew[0]) for t in trees])
+        per_tree = np.array([_predict(t, Xnew)[0] for t in trees])
         mean, spread = float(per_tree.mean()), float(per_tree.std())
         top = np.argsort(-imp, kind="mergesort")[:3]
         row = {key: pdf[key].iloc[0],

@@ -34,12 +34,12 @@ def upsert_latest(target: DataFrame, updates: DataFrame, keys: Sequence[str], or
 
 
 def scd2_history(rows: DataFrame, key: str, attrs: Sequence[str], date: str,
-                 winner: Sequence[Column]) -> DataFrame:
+                 winner: Sequence[Column], details: Column | None = None) -> DataFrame:
     """A type-2 dimension built from dated observations in one pass.
 
     Each key keeps one observation per date (the first in ``winner`` order).
-    Ordered by date, a new version starts whenever the hash of ``attrs``
-    differs from the previous observation's. A key's first version starts at
+    Ordered by date, a new version starts whenever the hash of ``attrs``, or
+    ``details`` where given, differs from the previous observation's. A key's first version starts at
     its earliest date; each version ends the day before the next starts, and
     the last one is open and current, so ranges never overlap or invert. The
     windows are per key and hold one member's history.
@@ -47,7 +47,7 @@ def scd2_history(rows: DataFrame, key: str, attrs: Sequence[str], date: str,
     dated = rows.where(F.col(date).isNotNull())
     w_day = Window.partitionBy(key, date).orderBy(*winner)
     per_day = dated.withColumn("__rn", F.row_number().over(w_day)).where("__rn = 1")
-    h = F.md5(F.concat_ws("|", *[F.coalesce(F.col(a).cast("string"), F.lit("")) for a in attrs]))
+    h = F.md5(F.concat_ws("|", *[F.coalesce(F.col(a).cast("string"), F.lit("")) for a in attrs])) if details is None else details
     w = Window.partitionBy(key).orderBy(date)
     obs = per_day.select(key, *attrs, date, h.alias("attr_hash"))
     starts = (obs.withColumn("__prev", F.lag("attr_hash").over(w))

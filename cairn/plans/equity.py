@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import (guarded, latest_per_key, ratio_return, running_drawdown,
                                         series_window, trailing)
+from cairn.session import materialise
 from cairn.sources.tables import read_table
 from cairn.sources.versioned import current_table, version_path, versions
 
@@ -342,8 +343,7 @@ def size_positions(adjusted: DataFrame, base: float = 0.10, min_confidence: floa
 def rank_recommendations(sized: DataFrame) -> DataFrame:
     """Priority by score (ties by ticker), an actionable flag and a short rationale.
 
-    The input holds one row per ticker (the watchlist), so the ranking window
-    runs over a frame bounded by the number of tickers, not by bar history.
+    Tickers are what grows, so they are ranked by a distributed sort.
     """
     top_feature = F.col("top_features")[0]["feature"]
     rationale = F.concat_ws(
@@ -352,8 +352,7 @@ def rank_recommendations(sized: DataFrame) -> DataFrame:
                         F.col("confidence")),
         F.when(top_feature.isNotNull(), F.concat(F.lit("top feature "), top_feature)),
         F.when(F.col("risk_action") != "CONFIRM", F.concat(F.lit("risk "), F.lower("risk_action"))))
-    ranked = sized.withColumn("priority", F.row_number().over(
-        Window.orderBy(F.desc("risk_adjusted_score"), F.asc("ticker"))))
+    ranked = global_row_number(sized, [F.desc("risk_adjusted_score"), F.asc("ticker")], "priority")
     return ranked.select("ticker", F.col("priority").cast("int"), "forecast_date",
                          F.col("final_signal").alias("signal"), "predicted_return", "confidence",
                          "risk_level", "risk_action", "risk_adjusted_score", "position_size", "position_class",
@@ -469,7 +468,9 @@ def equity_decision_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def equity_risk_adjusted_positions(spark: SparkSession, root: str) -> DataFrame:
-    return rank_recommendations(size_positions(risk_adjust(_forecasts(spark, root), _risk(spark, root))))
+    # Ranking reads its input more than once; stored first, each forest is fitted once.
+    sized = materialise(size_positions(risk_adjust(_forecasts(spark, root), _risk(spark, root))), "positions")
+    return rank_recommendations(sized)
 
 
 def equity_signal_breadth(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,9 @@ The raw extract holds 37 text columns per line of each CSV file. ``distinct_line
 keeps one row per (file, line); ``standardise`` parses every field with
 built-in expressions; ``score`` adds the ten weighted quality flags; and
 ``dispositions`` ranks exact copies and same-listing variants within a batch.
+
+Jobs that need only some fields parse first and then keep one row per line
+(``line_fields``), so the scan and the shuffle carry just the fields they use.
 """
 
 from __future__ import annotations
@@ -52,12 +55,18 @@ CRITICAL_FLAGS = tuple(f for f, _, c in QUALITY_RULES if c)
 WARNING_FLAGS = tuple(f for f, _, c in QUALITY_RULES if not c)
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (source_file, source_line): a file delivered twice counts once.
+def line_fields(rows: DataFrame, *fields: Column | str) -> DataFrame:
+    """``fields`` with one row per (source_file, source_line): a file delivered twice counts once.
 
     Rows that share file and line are exact copies, so a hash-aggregated
-    ``distinct`` (combined map-side, no sort) yields one row per line.
+    ``distinct`` (combined map-side, no sort) yields one row per line. Only
+    the chosen fields become grouping keys, and only their inputs are read.
     """
+    return rows.select("source_file", "source_line", *fields).distinct()
+
+
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """All columns of ``raw`` with one row per line, for jobs that need the whole line."""
     return raw.distinct()
 
 
@@ -110,15 +119,14 @@ def boolean_columns() -> list[Column]:
     return out
 
 
-def standardise(raw: DataFrame) -> DataFrame:
-    """Every field of every distinct line parsed, with lineage and the row hash.
+def standardise(lines: DataFrame) -> DataFrame:
+    """Every field of each row of ``lines`` parsed, with lineage and the row hash.
 
     Two projection layers of built-in expressions: the first parses each raw
     field once, the second derives values that combine parsed fields (the
     preferred price, the postcode check, the agent key). Keeping the layers
     apart means a parsed value is computed once however often it is used.
     """
-    lines = distinct_lines(raw)
     parsed = lines.select(
         "source_file", "source_line", row_hash().alias("source_row_hash"),
         *text_columns(), *number_columns(), *boolean_columns(),
@@ -149,6 +157,8 @@ def standardise(raw: DataFrame) -> DataFrame:
         codes.mask_phone("__phone").alias("agent_phone_masked"),
         codes.phone_plausible("__phone").alias("is_phone_plausible"),
         F.md5(F.concat_ws("|", "__agent", "__agency")).alias("agent_natural_key"),
+        # All digits count as the agent's details, though only the masked number is kept.
+        text.md5_of_parts("agent_name", "agency_name", "__phone").alias("agent_details_hash"),
         F.upper(F.col("listing_id")).alias("listing_key"))
     return derived.drop("__phone", "__agent", "__agency")
 
@@ -209,7 +219,7 @@ def dispositions(scored: DataFrame) -> DataFrame:
 
 def staged(raw: DataFrame, load_date: dt.date = LOAD_DATE) -> DataFrame:
     """Standardised, scored and ranked rows with their batch id."""
-    d = dispositions(score(standardise(raw), load_date))
+    d = dispositions(score(standardise(distinct_lines(raw)), load_date))
     return d.join(batch_ids(raw), "source_file")
 
 
@@ -235,7 +245,7 @@ def measure_columns(load_date: dt.date = LOAD_DATE) -> list[Column]:
 
 def fact_measures(std: DataFrame, load_date: dt.date = LOAD_DATE) -> DataFrame:
     """``measure_columns`` for each standardised line."""
-    return std.select("source_file", "source_line", *measure_columns(load_date))
+    return line_fields(std, *measure_columns(load_date))
 
 
 # ---------------------------------------------------------------- profiles
@@ -267,7 +277,7 @@ def duplicate_profile(raw: DataFrame, columns=SOURCE_COLUMNS) -> DataFrame:
     t = tuples.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct"),
                    F.count_if(F.col("n") > 1).alias("groups"))
     key = F.col("listing_id")
-    ids = (lines.where(key.isNotNull() & (F.trim(key) != "")).groupBy("listing_id")
+    ids = (line_fields(raw, key).where(key.isNotNull() & (F.trim(key) != "")).groupBy("listing_id")
            .agg(F.count(F.lit(1)).alias("n")))
     k = ids.agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("rep_rows"),
                 F.count_if(F.col("n") > 1).alias("rep_ids"), F.count(F.lit(1)).alias("uniq"))
@@ -318,7 +328,7 @@ def date_format_profile(raw: DataFrame, shapes=DATE_SHAPES) -> DataFrame:
     for name, pattern in shapes:
         label = label.when(t.rlike(pattern), F.lit(name))
     label = label.otherwise(F.lit("Other"))
-    counts = distinct_lines(raw).groupBy(label.alias("observed_format")).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = line_fields(raw, "sale_date").groupBy(label.alias("observed_format")).agg(F.count(F.lit(1)).alias("row_count"))
     total = F.sum("row_count").over(Window.partitionBy())  # one row per label: a tiny frame
     return counts.select("observed_format", "row_count", pct(F.col("row_count"), total, 2).alias("row_pct"))
 
@@ -342,45 +352,41 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_text_clean(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select(
-        "source_file", "source_line", "listing_id", "source", "address", "suburb", "council_area", "region",
+    return line_fields(
+        _std(spark, root), "listing_id", "source", "address", "suburb", "council_area", "region",
         "sale_method", "agent_name", "agency_name", "market_sentiment", "inspection_note")
 
 
 def listing_number_parse(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", *DECIMAL_FIELDS, *WHOLE_FIELDS)
+    return line_fields(_std(spark, root), *DECIMAL_FIELDS, *WHOLE_FIELDS)
 
 
 def listing_boolean_parse(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "has_pool", "has_garage",
-                                    "invalid_pool", "invalid_garage")
+    return line_fields(_std(spark, root), "has_pool", "has_garage", "invalid_pool", "invalid_garage")
 
 
 def listing_location_codes(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "state_code", "postcode_clean",
-                                    "postcode_state_mismatch")
+    return line_fields(_std(spark, root), "state_code", "postcode_clean", "postcode_state_mismatch")
 
 
 def listing_property_types(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "property_type_code", "is_unknown_type")
+    return line_fields(_std(spark, root), "property_type_code", "is_unknown_type")
 
 
 def listing_sale_dates(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "sale_date", "sale_date_precision")
+    return line_fields(_std(spark, root), "sale_date", "sale_date_precision")
 
 
 def listing_prices(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "display_price", "raw_price",
-                                    "sale_price_aud", "price_source")
+    return line_fields(_std(spark, root), "display_price", "raw_price", "sale_price_aud", "price_source")
 
 
 def listing_land_area(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "land_size_sqm")
+    return line_fields(_std(spark, root), "land_size_sqm")
 
 
 def listing_agent_contacts(spark: SparkSession, root: str) -> DataFrame:
-    return _std(spark, root).select("source_file", "source_line", "agent_phone_masked", "is_phone_plausible",
-                                    "agent_natural_key")
+    return line_fields(_std(spark, root), "agent_phone_masked", "is_phone_plausible", "agent_natural_key")
 
 
 def listing_fact_measures(spark: SparkSession, root: str) -> DataFrame:
@@ -388,12 +394,13 @@ def listing_fact_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    return _scored(spark, root).select("source_file", "source_line", *[f for f, _, _ in QUALITY_RULES],
-                                       "is_critical", "quality_score", "warning_count")
+    return line_fields(_scored(spark, root), *[f for f, _, _ in QUALITY_RULES],
+                       "is_critical", "quality_score", "warning_count")
 
 
 def listing_dispositions(spark: SparkSession, root: str) -> DataFrame:
-    return dispositions(_scored(spark, root)).select(
+    scored = line_fields(_scored(spark, root), "source_row_hash", "listing_key", "sale_date", "quality_score", "is_critical")
+    return dispositions(scored).select(
         "source_file", "source_line", "exact_rank", "survivor_rank", "duplicate_class", "record_disposition",
         "quality_score")
 

@@ -22,7 +22,6 @@ from cairn.session import materialise
 from cairn.sources.tables import read_table
 
 ACCEPTED = ("accepted", "accepted_with_warning")
-BEDROOM_BANDS = ((None, "unknown"), (2, "0-2"), (3, "3"), (4, "4"))
 LOW_SCORE = 40
 
 
@@ -63,11 +62,13 @@ def agent_dimension(staged: DataFrame) -> DataFrame:
     """Type-2 agent versions from dated, non-rejected rows.
 
     On one date the best-scored, latest row stands for the agent; a version
-    changes when name, agency or masked phone changes.
+    changes when name, agency or any digit of the phone changes. The phone
+    itself is stored only as its mask.
     """
     rows = staged.where((F.col("record_disposition") != "rejected") & F.col("agent_name").isNotNull())
     return scd2_history(rows, "agent_natural_key", ["agent_name", "agency_name", "agent_phone_masked"],
-                        "sale_date", [F.desc("quality_score"), F.desc("batch_id"), F.desc("source_line")])
+                        "sale_date", [F.desc("quality_score"), F.desc("batch_id"), F.desc("source_line")],
+                        details=F.col("agent_details_hash"))
 
 
 def event_hash() -> Column:
@@ -81,9 +82,12 @@ def fact_candidates(staged: DataFrame) -> DataFrame:
     """Accepted survivors with measures, dimension keys and the event hash (one projection)."""
     acc = staged.where(F.col("record_disposition").isin(*ACCEPTED))
     return acc.select(
-        "batch_id", "source_file", "source_line", "listing_id", "sale_date", "address", "suburb", "state_code",
-        "postcode_clean", "council_area", "property_type_code", "sale_price_aud", "price_source", "weekly_rent_aud",
-        "agent_natural_key", "agency_name", "quality_score", "warning_count",
+        "batch_id", "source_file", "source_line", "listing_id", "source", "sale_date", "sale_date_precision", "address",
+        "suburb", "state_code", "postcode_clean", "council_area", "property_type_code", "sale_method", "sale_price_aud",
+        "price_source", "land_size_sqm", "has_pool", "has_garage", "weekly_rent_aud", "suburb_median_price",
+        "rba_cash_rate_pct", "market_sentiment", "auction_clearance_rate_pct", "property_count_suburb",
+        F.when(F.col("toilets").between(0, 20), F.col("toilets")).alias("toilets"),
+        "agent_natural_key", "agency_name", "duplicate_class", "quality_score", "warning_count",
         event_hash().alias("event_hash"), geography_key().alias("geography_natural_key"),
         F.date_format("sale_date", "yyyyMMdd").cast("int").alias("date_key"),
         *housing.measure_columns())
@@ -92,20 +96,23 @@ def fact_candidates(staged: DataFrame) -> DataFrame:
 def merge_facts(candidates: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One fact per event hash: greatest score, least warnings, newest lineage, the rest kept.
 
-    The first-loaded row supplies the kept attributes. All choices are
-    aggregates, so the merge is one shuffle on the event hash and a replay of
-    the same batch changes nothing.
+    A fact that is already in ``existing`` keeps its attributes, also when an
+    earlier batch arrives late; among new rows the earliest batch supplies
+    them. All choices are aggregates, so the merge is one shuffle on the event
+    hash and a replay of the same batch changes nothing.
     """
-    rows = candidates if existing is None else existing.unionByName(candidates.select(existing.columns))
+    rows = candidates.withColumn("__new", F.lit(True))
+    if existing is not None:
+        rows = existing.withColumn("__new", F.lit(False)).unionByName(rows.select(*existing.columns, "__new"))
     keep = [c for c in rows.columns if c not in ("event_hash", "quality_score", "warning_count", "batch_id",
-                                                 "source_file", "source_line")]
+                                                 "source_file", "source_line", "__new")]
     agg = rows.groupBy("event_hash").agg(
         F.max("quality_score").alias("quality_score"), F.min("warning_count").alias("warning_count"),
-        F.max(F.struct("batch_id", "source_line", "source_file")).alias("__new"),
-        F.min_by(F.struct(*keep), F.struct("batch_id", "source_line")).alias("__first"))
+        F.max(F.struct("batch_id", "source_line", "source_file")).alias("__latest"),
+        F.min_by(F.struct(*keep), F.struct("__new", "batch_id", "source_line")).alias("__first"))
     return agg.select("event_hash", *[F.col(f"__first.{c}").alias(c) for c in keep], "quality_score",
-                      "warning_count", F.col("__new.batch_id").alias("batch_id"),
-                      F.col("__new.source_file").alias("source_file"), F.col("__new.source_line").alias("source_line"))
+                      "warning_count", F.col("__latest.batch_id").alias("batch_id"),
+                      F.col("__latest.source_file").alias("source_file"), F.col("__latest.source_line").alias("source_line"))
 
 
 def sale_facts(staged: DataFrame, agents: DataFrame) -> DataFrame:
@@ -314,7 +321,7 @@ def run_checks(raw: DataFrame, staged: DataFrame, facts: DataFrame, geography: D
                   F.count_if(F.col("quality_score") < LOW_SCORE).alias("low_score"))
     orphans = facts.join(geography.select("geography_natural_key"), "geography_natural_key", "left_anti") \
         .agg(F.count(F.lit(1)).alias("orphans"))
-    counts = housing.distinct_lines(raw).agg(F.count(F.lit(1)).alias("raw_lines")) \
+    counts = housing.line_fields(raw).agg(F.count(F.lit(1)).alias("raw_lines")) \
         .select(F.lit(1).alias("__k"), "*") \
         .join(staged.agg(F.count(F.lit(1)).alias("staged_rows")).select(F.lit(1).alias("__k"), "*"), "__k")
     # All sides are single aggregate rows, joined one-to-one on a constant key.
@@ -432,7 +439,8 @@ def housing_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def housing_issue_prevalence(spark: SparkSession, root: str) -> DataFrame:
-    return issue_prevalence(housing.score(housing.standardise(_raw(spark, root))))
+    flags = [f for f, _, _ in housing.QUALITY_RULES]
+    return issue_prevalence(housing.line_fields(housing.score(housing.standardise(_raw(spark, root))), *flags))
 
 
 def housing_monthly_market(spark: SparkSession, root: str) -> DataFrame:
