@@ -77,12 +77,17 @@ def latest_per_kind(resources: DataFrame) -> DataFrame:
                        F.col("b.recency").alias("recency"))
 
 
+# Up to the first line break outside quotes.
+FIRST_RECORD = r'^[^"\r\n]*+(?:"[^"]*+"?+[^"\r\n]*+)*+'
+
+
 def validate_payloads(files: DataFrame, required=IDENTITY_COLUMNS) -> DataFrame:
     """Each payload's first failed check, or 'valid', with the missing identity columns.
 
     Checks in order: empty, HTML content type, HTML prefix, invalid UTF-8
     (after an optional byte-order mark), no header record, missing identity
-    columns. The prefix check lower-cases the decoded text.
+    columns. The header is the first CSV record, whose quoted names may hold
+    line breaks. The prefix check lower-cases the decoded text.
     """
     b = F.col("body")
     bom = F.hex(F.substring(b, 1, 3)) == "EFBBBF"
@@ -92,15 +97,17 @@ def validate_payloads(files: DataFrame, required=IDENTITY_COLUMNS) -> DataFrame:
     is_html_prefix = F.lit(False)
     for p in HTML_PREFIXES:
         is_html_prefix = is_html_prefix | prefix.startswith(p)
-    first_line = F.regexp_extract(text, r"^([^\r\n]*)", 1)
-    names = F.transform(F.split(first_line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)'),
-                        lambda n: F.trim(F.regexp_replace(F.trim(n), r'^"|"$', "")))
+    header = F.regexp_extract(text, FIRST_RECORD, 0)
+    # A quote that is never closed ends with the text.
+    header = F.when(F.length(F.regexp_replace(header, '[^"]', "")) % 2 == 1, F.concat(header, F.lit('"'))).otherwise(header)
+    names = F.transform(F.split(header, r',(?=(?:[^"]*"[^"]*")*[^"]*$)'),
+                        lambda n: F.regexp_replace(F.regexp_replace(F.trim(n), r'^"|"$', ""), r"^\s+|\s+$", ""))
     missing = F.array_sort(F.array_except(F.array(*[F.lit(c) for c in required]), names))
     status = (F.when(F.length(b) == 0, "empty")
               .when(F.lower(F.coalesce("content_type", F.lit(""))).contains("text/html"), "html_content_type")
               .when(is_html_prefix, "html_prefix")
               .when(~F.expr("is_valid_utf8(cast(body AS STRING))"), "invalid_utf8")
-              .when(F.trim(first_line) == "", "no_header")
+              .when(header == "", "no_header")
               .when(F.size(missing) > 0, "missing_identity_columns")
               .otherwise("valid"))
     return files.select("resource_id", "file_name", "retrieved_at", status.alias("status"),

@@ -23,7 +23,7 @@ from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import trailing
 from cairn.session import configured_root, checkpoint_root
 from cairn.sources import dispatch_reports as reports
-from cairn.sources.tables import read_table
+from cairn.sources.tables import path_exists, read_table
 
 PRICE_RANGE = (-1000, 20000)
 ASOF_TOLERANCE_HOURS = 24
@@ -233,10 +233,9 @@ def save_forecaster(model: PipelineModel, metrics: DataFrame, path: str, meta: d
 
 def load_forecaster(spark: SparkSession, path: str, expect: dict) -> PipelineModel | None:
     """The model saved at ``path`` if its metadata matches ``expect`` (and the feature list), else None."""
-    try:
-        info = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
-    except Exception:  # nothing saved there yet
+    if not path_exists(spark, f"{path}/meta/_SUCCESS"):
         return None
+    info = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
     wanted = {"features": list(FEATURES), "target": TARGET, **expect}
     if any(info.get(k) != v for k, v in wanted.items()):
         return None

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.sources.tables import path_exists
+
 _CSV_FIELDS = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
@@ -53,6 +55,14 @@ def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[s
 def scan_raw_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Every field as text plus ``source_file`` and ``source_line`` (the header is line 1).
 
+    See ``_scan_lines``; files of one name in different folders are numbered apart.
+    """
+    return _scan_lines(spark, paths, columns).drop("source_path")
+
+
+def _scan_lines(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The fields and lineage of every line, and the full ``source_path`` of its file.
+
     Lines are read with the text source and split on commas outside double
     quotes, so a blank field stays '' (it is data, not missing) while the
     absent trailing fields of a truncated line are NULL. Line numbers follow
@@ -61,14 +71,14 @@ def scan_raw_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[st
     """
     check_headers(spark, paths, columns)
     text = spark.read.text(list(paths)).select(
-        "value", F.col("_metadata.file_name").alias("source_file"),
+        "value", F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("source_path"),
         F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__id"))
-    w = Window.partitionBy("source_file").orderBy("__start", "__id")
+    w = Window.partitionBy("source_path").orderBy("__start", "__id")
     numbered = text.withColumn("source_line", F.row_number().over(w).cast("int")).where(F.col("source_line") > 1)
     fields = F.transform(F.split("value", _CSV_FIELDS),
                          lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
-    parts = numbered.select("source_file", "source_line", fields.alias("__f"))
-    return parts.select(*[F.get("__f", i).alias(c) for i, c in enumerate(columns)], "source_file", "source_line")
+    parts = numbered.select("source_file", "source_path", "source_line", fields.alias("__f"))
+    return parts.select(*[F.get("__f", i).alias(c) for i, c in enumerate(columns)], "source_file", "source_line", "source_path")
 
 
 def scan_keyed_csv(spark: SparkSession, paths: Sequence[str], key_pattern: str, key_name: str,
@@ -102,42 +112,42 @@ def file_checksums(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """SHA-256 of each file's bytes, computed on the executors."""
     return (spark.read.format("binaryFile").load(list(paths))
             .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"), F.col("path"),
-                    F.sha2("content", 256).alias("sha256"), F.col("length").alias("byte_count")))
+                    F.col("_metadata.file_path").alias("source_path"), F.sha2("content", 256).alias("sha256"), F.col("length").alias("byte_count")))
 
 
 def load_batch_once(spark: SparkSession, paths: Sequence[str], columns: Sequence[str], ledger_path: str,
                     raw_path: str, source_system: str, force: bool = False,
                     load_time: dt.datetime | None = None) -> DataFrame:
-    """Append the raw rows of files whose content is not yet loaded, and record them in the ledger.
+    """Store the raw rows of files whose content is not yet loaded, and record every file in the ledger.
 
     A file whose SHA-256 is already ``loaded`` in the ledger is skipped
-    unless ``force``. Returns this run's ledger rows (name, SHA-256, source,
-    load time, row count, status).
+    unless ``force``; of files with equal content in one run the first is
+    loaded. The raw table is partitioned by that SHA-256 (``file_sha256``), so
+    loading a file again, forced or after a failure, replaces its rows.
+    Returns this run's ledger rows (name, SHA-256, source, load time, row
+    count, status).
     """
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     sums = file_checksums(spark, paths)
-    try:
-        ledger = spark.read.parquet(ledger_path)
-        seen = ledger.where(F.col("status") == "loaded").select("sha256").distinct()
-    except Exception:  # no ledger yet: the first load
-        seen = None
-    todo = sums if (force or seen is None) else sums.join(seen, "sha256", "left_anti")
-    # One row per file to load; of files with equal content in one run, the first is loaded.
-    todo_paths = sorted(r.path for r in todo.groupBy("sha256").agg(F.min("path").alias("path")).collect())
-    # Fixed lists of paths from here on, so appending to the ledger cannot change what was chosen.
-    loaded = sums.where(F.col("path").isin(todo_paths))
-    skipped = sums.where(~F.col("path").isin(todo_paths))
-    out = skipped.select("file_name", "sha256", F.lit(0).cast("long").alias("row_count"),
-                         F.lit("skipped").alias("status"))
-    if todo_paths:
-        scan_raw_csv(spark, todo_paths, columns).write.mode("append").parquet(raw_path)
-        written = spark.read.parquet(raw_path).where(
-            F.col("source_file").isin([p.rsplit("/", 1)[-1] for p in todo_paths]))
-        counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
-        out = loaded.join(counts, loaded.file_name == counts.source_file, "left").select(
-            "file_name", "sha256", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-            F.lit("loaded").alias("status")).unionByName(out)
-    out = out.select("file_name", "sha256", F.lit(source_system).alias("source_system"),
-                     F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"), "row_count", "status")
+    new = sums
+    if not force and path_exists(spark, ledger_path):
+        seen = spark.read.parquet(ledger_path).where(F.col("status") == "loaded").select("sha256").distinct()
+        new = sums.join(seen, "sha256", "left_anti")
+    # One row per file to load. Kept as values, so that appending to the ledger cannot change what was chosen.
+    chosen = [(r.path, r.source_path, r.sha256) for r in
+              new.groupBy("sha256").agg(F.min_by(F.struct("path", "source_path"), "path").alias("f")).select("f.*", "sha256").collect()]
+    todo = spark.createDataFrame(chosen, "path string, source_path string, file_sha256 string")
+    counts = spark.createDataFrame([], "file_sha256 string, rows long")
+    if chosen:
+        (_scan_lines(spark, [path for path, _, _ in chosen], columns)
+         .join(todo.drop("path"), "source_path").drop("source_path")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_sha256").parquet(raw_path))
+        counts = (spark.read.parquet(raw_path).join(todo.select("file_sha256"), "file_sha256", "left_semi")
+                  .groupBy("file_sha256").agg(F.count(F.lit(1)).alias("rows")))
+    loaded = todo.join(counts, "file_sha256", "left").select("path", F.coalesce("rows", F.lit(0)).alias("rows"))
+    out = sums.join(loaded, "path", "left").select(
+        "file_name", "sha256", F.lit(source_system).alias("source_system"),
+        F.lit(load_time).cast("timestamp_ntz").alias("loaded_at"), F.coalesce("rows", F.lit(0)).cast("long").alias("row_count"),
+        F.when(F.col("rows").isNotNull(), "loaded").otherwise("skipped").alias("status"))
     out.write.mode("append").parquet(ledger_path)
     return spark.read.parquet(ledger_path).where(F.col("loaded_at") == F.lit(load_time).cast("timestamp_ntz"))

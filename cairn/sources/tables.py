@@ -12,3 +12,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     Parquet reader as a pruned ``ReadSchema`` and ``PushedFilters``.
     """
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system; other faults of the storage are raised, not taken for absence."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -5,6 +5,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from cairn.plans.catalogue import validate_payloads
 from cairn.plans.dispatch import file_links
 from cairn.plans.housing_warehouse import relative_price, volume_anomalies
 from cairn.sources.archives import extract_members
@@ -78,3 +79,28 @@ def test_equal_files_in_one_run_load_once(spark, tmp_path):
     got = load_batch_once(spark, paths, ["id", "name"], str(tmp_path / "ledger"), str(tmp_path / "raw"), "portal")
     assert sorted((r["status"], r["row_count"]) for r in got.collect()) == [("loaded", 2), ("skipped", 0)]
     assert spark.read.parquet(str(tmp_path / "raw")).count() == 2
+
+
+def test_a_forced_reload_replaces_the_rows(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n2,y\n")
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "a.csv").write_text("id,name\n3,z\n")
+    ledger, raw = str(tmp_path / "ledger"), str(tmp_path / "raw")
+    for force in (False, True):
+        got = load_batch_once(spark, [str(tmp_path / "a.csv")], ["id", "name"], ledger, raw, "portal", force=force)
+        assert [(r["status"], r["row_count"]) for r in got.collect()] == [("loaded", 2)]
+    # Another file of the same name is another file.
+    got = load_batch_once(spark, [str(tmp_path / "other" / "a.csv")], ["id", "name"], ledger, raw, "portal")
+    assert [(r["status"], r["row_count"]) for r in got.collect()] == [("loaded", 1)]
+    assert sorted((r["id"], r["source_line"]) for r in spark.read.parquet(raw).collect()) == [("1", 2), ("2", 3), ("3", 2)]
+
+
+def test_payload_headers_are_records_not_lines(spark):
+    # Payloads made up for the test.
+    bodies = {"quoted": '"Note\nmore",Facility_Code, Facility_Name ,"Report_Month"\n1,2,3,4\n', "blank": "   \nx\n",
+              "mark": "\ufeff", "broken": 'Facility_Code,"Facility_Name\nReport_Month\n'}
+    files = spark.createDataFrame([(k, k, None, None, bytearray(v.encode())) for k, v in bodies.items()],
+                                  "resource_id string, file_name string, content_type string, retrieved_at timestamp_ntz, body binary")
+    assert {r["resource_id"]: (r["status"], len(r["missing_columns"])) for r in validate_payloads(files).collect()} == {
+        "quoted": ("valid", 0), "blank": ("missing_identity_columns", 3), "mark": ("no_header", 0),
+        "broken": ("missing_identity_columns", 2)}
