@@ -19,9 +19,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import cyclical
-from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import trailing
-from cairn.session import configured_root, checkpoint_root
+from cairn.session import checkpoint_root, materialise
 from cairn.sources import dispatch_reports as reports
 from cairn.sources.tables import path_exists, read_table
 
@@ -165,37 +164,49 @@ def chronological_split(features: DataFrame, cuts=SPLIT_CUTS) -> DataFrame:
     """Train, validation and test by position in (settlement_date, region_id) order.
 
     The key is unique (one row per region and interval), so a split is fixed
-    by the keys at positions floor(c * n). Only the two key columns are
-    numbered with the distributed global row number; the two boundary keys
-    form a one-row frame that is attached to every feature row on a constant
-    key (a broadcast of one row), and each row is labelled by comparing its
-    key with them, so full rows are never sorted or joined on their keys.
+    by the keys at positions floor(c * n). A running count over the instants
+    finds the instant of each cut, and only the regions of those instants are
+    ranked, so no row is sorted. The features are stored once and read by the
+    counts and the labels alike.
     """
-    keys = features.select("settlement_date", "region_id")
-    n = keys.count()
-    c1, c2 = (n * int(round(c * 100)) // 100 for c in cuts)
+    features = materialise(features, "dispatch-features")
+    # One row per instant: bounded by the time span, which does not grow with the regions.
+    instants = features.groupBy("settlement_date").agg(F.count(F.lit(1)).alias("__n"))
+    counted = instants.select(
+        F.col("settlement_date").alias("__t"), (F.sum("__n").over(Window.orderBy("settlement_date")) - F.col("__n")).alias("__before"),
+        "__n", F.sum("__n").over(Window.partitionBy()).alias("__total"))
+    marks = F.array(*[F.struct(F.lit(i).alias("cut"), F.floor(F.col("__total") * int(round(c * 100)) / 100).alias("position"))
+                      for i, c in enumerate(cuts)])
+    at_cuts = counted.select("*", F.inline(marks)).where(
+        (F.col("position") > F.col("__before")) & (F.col("position") <= F.col("__before") + F.col("__n")))
+    ranked = (features.select("settlement_date", "region_id")
+              .join(F.broadcast(at_cuts), F.col("settlement_date") == F.col("__t"))   # one row per cut
+              .withColumn("__rank", F.row_number().over(Window.partitionBy("cut").orderBy("region_id"))))
     key = F.struct("settlement_date", "region_id")
-    ranked = global_row_number(keys, [F.asc("settlement_date"), F.asc("region_id")], "__pos")
-    bounds = ranked.agg(F.max(F.when(F.col("__pos") == c1, key)).alias("__b1"),
-                        F.max(F.when(F.col("__pos") == c2, key)).alias("__b2"))
+    bounds = ranked.where(F.col("__rank") == F.col("position") - F.col("__before")).agg(
+        *[F.max(F.when(F.col("cut") == i, key)).alias(f"__b{i}") for i in range(len(cuts))])
     j = features.withColumn("__k", F.lit(1)).join(F.broadcast(bounds.withColumn("__k", F.lit(1))), "__k")
     # A missing bound means its cut is at position 0: that split is empty.
-    split = (F.when(F.col("__b1").isNotNull() & (key <= F.col("__b1")), "train")
-             .when(F.col("__b2").isNotNull() & (key <= F.col("__b2")), "validation").otherwise("test"))
-    return j.withColumn("split", split).drop("__k", "__b1", "__b2")
+    split = (F.when(F.col("__b0").isNotNull() & (key <= F.col("__b0")), "train")
+             .when(F.col("__b1").isNotNull() & (key <= F.col("__b1")), "validation").otherwise("test"))
+    return j.withColumn("split", split).drop("__k", "__b0", "__b1")
 
 
 # -------------------------------------------------------------------- model
 
 def train_forecaster(split_rows: DataFrame, params: dict | None = None,
                      min_rows: int = MIN_TRAINING_ROWS) -> PipelineModel:
-    """Fit the pooled boosted-tree forecaster on the training rows."""
+    """Fit the pooled boosted-tree forecaster on the training rows.
+
+    Row sampling follows the order of rows in each partition, so both are
+    fixed by the rows' keys: the model does not depend on the number of cores.
+    """
     total = split_rows.count()
     if total < min_rows:
         raise ValueError(f"refusing to train on {total} feature rows; at least {min_rows} are needed")
-    spark = split_rows.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_TRAINING_PARTITION)))
-    train = split_rows.where(F.col("split") == "train").repartition(parts).cache()
+    parts = -(-total // ROWS_PER_TRAINING_PARTITION)
+    train = (split_rows.where(F.col("split") == "train").repartition(parts, "region_id", "settlement_date")
+             .sortWithinPartitions("region_id", "settlement_date").cache())
     gbt = GBTRegressor(featuresCol="features", labelCol=TARGET, predictionCol="prediction",
                        **{**GBT_PARAMS, **(params or {})})
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), gbt]).fit(train)
@@ -214,12 +225,10 @@ def regression_metrics(scored: DataFrame, by: str = "split") -> DataFrame:
                       (1 - F.try_divide(F.col("__sse"), F.col("__var") * F.col("rows"))).alias("r2"))
 
 
-def model_dir(spark: SparkSession) -> str | None:
+def model_dir(spark: SparkSession) -> str:
     """Folder for saved models: the model setting, else the shared checkpoint folder."""
     named = spark.conf.get(MODEL_DIR_CONF, None)
-    if named:
-        return named.rstrip("/")
-    return f"{checkpoint_root(spark)}/models" if configured_root(spark) else None
+    return named.rstrip("/") if named else f"{checkpoint_root(spark)}/models"
 
 
 def save_forecaster(model: PipelineModel, metrics: DataFrame, path: str, meta: dict | None = None) -> None:
@@ -357,15 +366,16 @@ def dispatch_chronological_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _forecaster_meta(root: str, rows: DataFrame) -> dict:
-    return {"source": root.rstrip("/"), "feature_rows": rows.count(), "params": GBT_PARAMS}
+    # Any changed value changes the content, so corrected prices never meet an older model.
+    seen = rows.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("region_id", "settlement_date", *FEATURES, TARGET))
+                    .alias("content")).first()
+    return {"source": root.rstrip("/"), "feature_rows": seen["n"], "content": seen["content"], "params": GBT_PARAMS}
 
 
 def _train_and_save(spark: SparkSession, root: str, rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
     model = train_forecaster(rows)
     metrics = regression_metrics(model.transform(rows)).cache()
-    folder = model_dir(spark)
-    if folder:
-        save_forecaster(model, metrics, f"{folder}/dispatch_forecaster", _forecaster_meta(root, rows))
+    save_forecaster(model, metrics, f"{model_dir(spark)}/dispatch_forecaster", _forecaster_meta(root, rows))
     return model, metrics
 
 
@@ -378,8 +388,7 @@ def dispatch_forecast_training(spark: SparkSession, root: str) -> DataFrame:
 def dispatch_scenario_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score the named what-ifs with the saved forecaster, training it first when none matches."""
     rows = chronological_split(_features(spark, root)).cache()
-    folder = model_dir(spark)
-    model = load_forecaster(spark, f"{folder}/dispatch_forecaster", _forecaster_meta(root, rows)) if folder else None
+    model = load_forecaster(spark, f"{model_dir(spark)}/dispatch_forecaster", _forecaster_meta(root, rows))
     if model is None:
         model = _train_and_save(spark, root, rows)[0]
     return score_scenarios(model, rows)

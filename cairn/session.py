@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage write there, so the folder must be visible to every
-    executor; it is never replaced by a machine-local temporary folder.
+    executor. Only a session that runs on one machine gets a temporary folder
+    when it names none.
     """
     root = configured_root(spark)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="cairn-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for it")
     spark.sparkContext.setCheckpointDir(root)

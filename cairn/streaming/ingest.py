@@ -1,36 +1,55 @@
 """Incremental ingestion of landed dispatch report files with Structured Streaming.
 
-A file stream picks up newly landed files; each micro-batch is parsed and
-merged into the keyed interval table. The merge keeps, per (region,
-interval), the values of the latest-landed file, so it is order-independent:
-replaying a batch or restarting from the checkpoint gives the same table as
-one uninterrupted run, and a correction wins however late it lands. No
-watermark is used, because one would drop late corrections.
-
-Parquet has no in-place merge, so each batch writes a complete new version
-of the table to ``<target>/v=<batch id>``; the highest version is current. A
-replayed batch rewrites its own version with identical content.
+A file stream picks up newly landed report lines. Each micro-batch parses the
+report members it touches and appends their price and demand rows to a log;
+the interval table is the latest-landed row of each (region, interval) in that
+log. Writing therefore costs what landed, not what is stored, and since the
+latest landing wins, replayed batches, restarts and new checkpoints give the
+same table, and a correction wins however late it lands. No watermark is used,
+because one would drop late corrections.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairn.plans.dispatch import merge_intervals, parse_members
-from cairn.sources.versioned import current_table, version_path, versions
+from cairn.session import checkpoint_root
+from cairn.sources.tables import path_exists
+
 
-def merge_batch(target: str):
-    """A ``foreachBatch`` function that merges one micro-batch of report lines into ``target``."""
+def append_batch(source: str, schema: StructType, target: str):
+    """A ``foreachBatch`` function that appends the parsed rows of one micro-batch of report lines to ``target``.
+
+    The lines of one member may land in several batches, while its headers
+    and values belong together. So every member that the batch touches is read
+    again in full from ``source``; the range of member names lets the scan skip
+    the other files. ``lines_read`` tells later parses of a member from earlier ones.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = [v for v in versions(spark, target) if v < batch_id]
-        current = spark.read.parquet(version_path(target, previous[-1])) if previous else None
-        merged = merge_intervals(parse_members(batch), current)
-        merged.write.mode("overwrite").parquet(version_path(target, batch_id))
+        names = batch.agg(F.min("member_name").alias("low"), F.max("member_name").alias("high")).first()
+        if names["low"] is None:
+            return
+        lines = (spark.read.schema(schema).parquet(source)
+                 .where(F.col("member_name").between(names["low"], names["high"]))
+                 .join(batch.select("member_name").distinct(), "member_name", "left_semi"))
+        read = lines.groupBy("member_name").agg(F.count(F.lit(1)).alias("lines_read"))
+        parse_members(lines).join(read, "member_name").write.mode("append").parquet(target)
     return run
 
 
+def interval_table(spark: SparkSession, target: str) -> DataFrame:
+    """The keyed interval table of the log under ``target``, from the fullest parse of every member."""
+    log = spark.read.parquet(target)
+    fullest = log.groupBy("member_name").agg(F.max("lines_read").alias("lines_read"))
+    return merge_intervals(log.join(fullest, ["member_name", "lines_read"], "left_semi"))
+
+
 def run_incremental_ingest(spark: SparkSession, source: str, schema: StructType, target: str,
                            checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file landed under ``source`` that the checkpoint has not seen, then stop.
@@ -41,7 +60,17 @@ def run_incremental_ingest(spark: SparkSession, source: str, schema: StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(source).writeStream.foreachBatch(merge_batch(target))
+    query = (reader.parquet(source).writeStream.foreachBatch(append_batch(source, schema, target))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return current_table(spark, target)
+    if not path_exists(spark, target):      # nothing has landed yet
+        return merge_intervals(parse_members(spark.read.schema(schema).parquet(source)))
+    return interval_table(spark, target)
+
+
+def dispatch_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed interval table after the stored report lines have passed through the stream."""
+    # As a pattern, the name may be a single file as well as a folder; a stream takes a plain path for a folder.
+    source = f"{root.rstrip('/')}/{{dispatch_lines.parquet}}"
+    run = f"{checkpoint_root(spark)}/dispatch-ingest-{uuid.uuid4().hex}"
+    return run_incremental_ingest(spark, source, spark.read.parquet(source).schema, f"{run}/log", f"{run}/stream")

@@ -115,6 +115,21 @@ def test_stream_equals_batch_and_survives_restart(spark, tables_dir, scratch):
     assert sorted(streamed.collect()) == sorted(batch.collect()) == sorted(again.collect())
 
 
+def test_a_report_that_lands_in_parts_is_parsed_whole(spark, scratch):
+    # A made-up report whose headers land before its values; the second run has lost its checkpoint.
+    whole = report_lines(spark, "a.CSV", T0, [
+        'I,DISPATCH,PRICE,1,SETTLEMENTDATE,RUNNO,REGIONID,X,Y,RRP',
+        'I,DISPATCH,REGIONSUM,1,SETTLEMENTDATE,RUNNO,REGIONID,X,Y,TOTALDEMAND',
+        'D,DISPATCH,PRICE,1,"2025/03/01 00:05:00",1,AAA1,1,0,40',
+        'D,DISPATCH,REGIONSUM,1,"2025/03/01 00:05:00",1,AAA1,1,0,500',
+        'D,DISPATCH,PRICE,1,"2025/03/01 00:05:00",1,AAA1,1,0,30'])
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "log")
+    for run, lines in enumerate(("line_no <= 2", "line_no IN (3, 4)", "line_no = 5")):
+        whole.where(lines).write.parquet(os.path.join(landing, f"part{run}"))
+        table = run_incremental_ingest(spark, landing + "/*", whole.schema, target, os.path.join(scratch, f"checkpoint{run}"))
+    assert [(r.region_id, float(r.dispatch_price_mwh), float(r.demand_mw)) for r in table.collect()] == [("AAA1", 30.0, 500.0)]
+
+
 def test_split_metrics_per_split_and_saved_model_reuse(spark, tables_dir, scratch):
     rows = dispatch.chronological_split(dispatch._features(spark, tables_dir)).cache()
     n = rows.count()
