@@ -22,6 +22,7 @@ from cairn.functions.dates import cyclical
 from cairn.operators.timeseries import trailing
 from cairn.session import checkpoint_root, materialise
 from cairn.sources import dispatch_reports as reports
+from cairn.sources.archives import extract_members
 from cairn.sources.tables import path_exists, read_table
 
 PRICE_RANGE = (-1000, 20000)
@@ -285,22 +286,45 @@ def score_scenarios(model: PipelineModel, features: DataFrame, scenarios=SCENARI
 ZIP_HREF = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*["']?([^"'\s>]*\.zip)(?=["'\s>])"""
 
 
-def file_links(pages: DataFrame) -> DataFrame:
-    """Archive links of each index page: absolute URL, file name and ``YYYYMM`` month."""
-    links = pages.select("page_id", "url", F.posexplode(F.regexp_extract_all("html", F.lit(ZIP_HREF), 1))
+def file_links(pages: DataFrame, page_keys=("page_id",)) -> DataFrame:
+    """Archive links of each index page: absolute URL, file name and ``YYYYMM`` month.
+
+    ``page_keys`` are the columns that identify a page; they are kept beside the link's position.
+    """
+    links = pages.select(*page_keys, F.col("url").alias("__url"), F.posexplode(F.regexp_extract_all("html", F.lit(ZIP_HREF), 1))
                          .alias("pos", "href"))
-    origin = F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/]+)", 1)
+    origin = F.regexp_extract("__url", r"^([A-Za-z][A-Za-z0-9+.\-]*://[^/]+)", 1)
     url_abs = (F.when(F.col("href").startswith("http"), F.col("href"))
                .when(F.col("href").startswith("/"), F.concat(origin, F.col("href")))
-               .otherwise(F.concat(F.col("url"), F.col("href"))))
-    out = links.select("page_id", (F.col("pos") + 1).cast("int").alias("link_position"), url_abs.alias("url_abs"))
+               .otherwise(F.concat(F.col("__url"), F.col("href"))))
+    out = links.select(*page_keys, (F.col("pos") + 1).cast("int").alias("link_position"), url_abs.alias("url_abs"))
     filename = F.substring_index("url_abs", "/", -1)
     pieces = F.split(F.regexp_replace(F.upper(filename), r"\.ZIP$", ""), "_")
     first = F.get(F.filter(pieces, lambda p: p.rlike(r"^[0-9]{8,}$")), 0)
-    return out.select("page_id", "link_position", "url_abs", filename.alias("filename"),
+    return out.select(*page_keys, "link_position", "url_abs", filename.alias("filename"),
                       F.substring(first, 1, 6).alias("archive_month"))
 
 
+def listed_archives(pages: DataFrame) -> DataFrame:
+    """Every archive that the fetched index pages list, once, with the first fetch that listed it."""
+    links = file_links(pages, ("url", "fetched_at"))
+    return links.groupBy("url_abs", "filename", "archive_month").agg(F.min("fetched_at").alias("first_listed_at"))
+
+
+def archive_lines(archives: DataFrame) -> DataFrame:
+    """Report lines of downloaded archives (``url, retrieved_at, body``), ready for ``parse_members``.
+
+    An archive may be fetched again with re-issued prices, so each fetch's
+    members are files of their own: ``<url>@<time of the fetch>/<member>``.
+    """
+    fetched = F.date_format("retrieved_at", "yyyy-MM-dd'T'HH:mm:ss")
+    lines = extract_members(archives.select(
+        F.concat_ws("@", "url", fetched).alias("archive_name"), F.col("body").alias("content")))
+    landed = F.substring_index("archive_name", "@", -1)
+    return lines.select("archive_name", F.concat_ws("/", "archive_name", "member_name").alias("member_name"), "line_no",
+                        F.try_to_timestamp(landed, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz").alias("landed_at"), "line")
+
+
 def sample_archives(links: DataFrame, per_month: int = 30) -> DataFrame:
     """At most ``per_month`` evenly spaced links per month, from the first.
 
@@ -398,6 +422,17 @@ def dispatch_file_links(spark: SparkSession, root: str) -> DataFrame:
     return file_links(read_table(spark, root, "pages"))
 
 
+def dispatch_listed_archives(spark: SparkSession, root: str) -> DataFrame:
+    return listed_archives(read_table(spark, root, "report_pages"))
+
+
+def dispatch_archive_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """The keyed interval table from the archives as downloaded: unpacked, parsed, latest fetch first."""
+    # Parsing reads the lines more than once; unpacked lines are stored so that no archive is opened twice.
+    lines = materialise(archive_lines(read_table(spark, root, "report_archives")), "archive-lines")
+    return merge_intervals(parse_members(lines))
+
+
 def dispatch_archive_sample(spark: SparkSession, root: str) -> DataFrame:
     return sample_archives(file_links(read_table(spark, root, "pages")))
 

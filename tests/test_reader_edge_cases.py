@@ -1,12 +1,13 @@
 """Readers and marts on damaged or unusual input; all rows are made up for the tests."""
 
+import datetime as dt
 import io
 import zipfile
 
 from pyspark.sql import functions as F
 
 from cairn.plans.catalogue import validate_payloads
-from cairn.plans.dispatch import file_links
+from cairn.plans.dispatch import archive_lines, file_links, listed_archives, merge_intervals, parse_members
 from cairn.plans.housing_warehouse import relative_price, volume_anomalies
 from cairn.sources.archives import extract_members
 from cairn.sources.dispatch_reports import keyed_records, pair_price_demand
@@ -104,3 +105,26 @@ def test_payload_headers_are_records_not_lines(spark):
     assert {r["resource_id"]: (r["status"], len(r["missing_columns"])) for r in validate_payloads(files).collect()} == {
         "quoted": ("valid", 0), "blank": ("missing_identity_columns", 3), "mark": ("no_header", 0),
         "broken": ("missing_identity_columns", 2)}
+
+
+def test_a_refetched_archive_corrects_its_prices(spark):
+    def archive(price):
+        data = io.BytesIO()
+        with zipfile.ZipFile(data, "w") as z:
+            z.writestr("r.csv", "I,DISPATCH,PRICE,1,SETTLEMENTDATE,REGIONID,RRP\nI,DISPATCH,REGIONSUM,1,SETTLEMENTDATE,REGIONID,TOTALDEMAND\n"
+                                f"D,DISPATCH,PRICE,1,2025/03/01 00:05:00,A1,{price}\nD,DISPATCH,REGIONSUM,1,2025/03/01 00:05:00,A1,500\n")
+        return data.getvalue()
+    url, day = "https://reports.example/day.zip", dt.datetime(2025, 3, 2)
+    fetched = spark.createDataFrame([(url, day + dt.timedelta(days=3), archive(12)), (url, day, archive(99)), (url, day, b"<html>")],
+                                    "url string, retrieved_at timestamp_ntz, body binary")
+    rows = merge_intervals(parse_members(archive_lines(fetched))).collect()
+    assert [(r["region_id"], float(r["dispatch_price_mwh"]), r["landed_at"], r["source_member"]) for r in rows] == [
+        ("A1", 12.0, day + dt.timedelta(days=3), url + "@2025-03-05T00:00:00/r.csv")]
+
+
+def test_each_listed_archive_appears_once(spark):
+    pages = spark.createDataFrame([("https://reports.example/a/", dt.datetime(2025, 3, d), html) for d, html in (
+        (9, "<a href='X_20250301.zip'>x</a> <A HREF=/a/LATEST.ZIP>y</A>"), (2, '<a href="/a/X_20250301.zip">x</a>'), (3, None))],
+        "url string, fetched_at timestamp_ntz, html string")
+    assert sorted((r["filename"], r["archive_month"], r["first_listed_at"].day) for r in listed_archives(pages).collect()) == [
+        ("LATEST.ZIP", None, 9), ("X_20250301.zip", "202503", 2)]
