@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import join_checked
 from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import (guarded, latest_per_key, ratio_return, running_drawdown,
                                         series_window, trailing)
@@ -205,12 +206,11 @@ def market_context(accepted: DataFrame) -> DataFrame:
 def feature_matrix(accepted: DataFrame) -> DataFrame:
     """Eleven features per company bar and the next bar's return as target.
 
-    The market series has one row per trading date, so the join's build side
-    is bounded by the calendar; adaptive execution broadcasts it when its
-    measured size is under the broadcast threshold.
+    The market series has one row per trading date. It is joined by its
+    checked size, so the bars of all tickers are not gathered by date.
     """
     ind = indicators(accepted.where(F.col("ticker") != MARKET))
-    joined = ind.join(market_context(accepted), "date", "left")
+    joined = join_checked(ind, market_context(accepted), "date", "left")
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
@@ -242,7 +242,7 @@ def market_beta(accepted: DataFrame, n: int = RISK_WINDOW, min_pairs: int = MIN_
     """Beta of each company's last ``n`` returns to the index, paired by date."""
     stocks = _latest_rows(accepted.where(F.col("ticker") != MARKET), n).select("ticker", "date", "daily_return")
     market = accepted.where(F.col("ticker") == MARKET).select("date", F.col("daily_return").alias("m"))
-    pairs = stocks.join(market, "date", "left")
+    pairs = join_checked(stocks, market, "date", "left")
     has_pair = F.col("daily_return").isNotNull() & F.col("m").isNotNull()
     s = F.when(has_pair, F.col("daily_return"))
     m = F.when(has_pair, F.col("m"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import codes, dates, numbers, text
+from cairn.operators.joins import join_checked
 from cairn.operators.stats import pct
 from cairn.sources.tables import read_table
 
@@ -51,6 +52,8 @@ QUALITY_RULES = (
     ("invalid_boolean", 5, False),
     ("invalid_numeric", 5, False),
 )
+SCORED_COLUMNS = ("listing_id", "state", "postcode", "property_type", "bedrooms", "bathrooms", "year_built", "has_pool",
+                  "has_garage", "sale_price", "price_raw_aud", "sale_date", "days_on_market")
 CRITICAL_FLAGS = tuple(f for f, _, c in QUALITY_RULES if c)
 WARNING_FLAGS = tuple(f for f, _, c in QUALITY_RULES if not c)
 
@@ -70,6 +73,15 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
+def scored_lines(raw: DataFrame) -> DataFrame:
+    """One row per line with the fields that the quality rules read; the other source columns are NULL.
+
+    The rules parse many fields, so the rows are spread over the tasks by the ``distinct`` first.
+    """
+    unread = [F.lit(None).cast("string").alias(c) for c in SOURCE_COLUMNS if c not in SCORED_COLUMNS]
+    return line_fields(raw, *SCORED_COLUMNS).select("*", *unread)
+
+
 def row_hash(columns=SOURCE_COLUMNS) -> Column:
     """Lower-case hex MD5 of the source values joined by '|' with NULL as ''."""
     return text.md5_of_parts(*columns)
@@ -88,7 +100,7 @@ def batch_ids(raw: DataFrame) -> DataFrame:
 def raw_layer(raw: DataFrame) -> DataFrame:
     """The raw layer: batch and row lineage plus the 37 source columns unchanged."""
     lines = distinct_lines(raw)
-    return (lines.join(batch_ids(raw), "source_file")
+    return (join_checked(lines, batch_ids(raw), "source_file")      # one row per file: large files are not gathered
             .select("batch_id", "source_file", F.col("source_line").alias("source_row_number"),
                     row_hash().alias("source_row_hash"), *SOURCE_COLUMNS))
 
@@ -220,7 +232,7 @@ def dispositions(scored: DataFrame) -> DataFrame:
 def staged(raw: DataFrame, load_date: dt.date = LOAD_DATE) -> DataFrame:
     """Standardised, scored and ranked rows with their batch id."""
     d = dispositions(score(standardise(distinct_lines(raw)), load_date))
-    return d.join(batch_ids(raw), "source_file")
+    return join_checked(d, batch_ids(raw), "source_file")
 
 
 def measure_columns(load_date: dt.date = LOAD_DATE) -> list[Column]:
@@ -347,10 +359,6 @@ def _std(spark: SparkSession, root: str) -> DataFrame:
     return standardise(_raw(spark, root))
 
 
-def _scored(spark: SparkSession, root: str) -> DataFrame:
-    return score(_std(spark, root))
-
-
 def listing_text_clean(spark: SparkSession, root: str) -> DataFrame:
     return line_fields(
         _std(spark, root), "listing_id", "source", "address", "suburb", "council_area", "region",
@@ -394,13 +402,12 @@ def listing_fact_measures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_quality_scores(spark: SparkSession, root: str) -> DataFrame:
-    return line_fields(_scored(spark, root), *[f for f, _, _ in QUALITY_RULES],
-                       "is_critical", "quality_score", "warning_count")
+    return score(standardise(scored_lines(_raw(spark, root)))).select(
+        "source_file", "source_line", *[f for f, _, _ in QUALITY_RULES], "is_critical", "quality_score", "warning_count")
 
 
 def listing_dispositions(spark: SparkSession, root: str) -> DataFrame:
-    scored = line_fields(_scored(spark, root), "source_row_hash", "listing_key", "sale_date", "quality_score", "is_critical")
-    return dispositions(scored).select(
+    return dispositions(score(standardise(distinct_lines(_raw(spark, root))))).select(
         "source_file", "source_line", "exact_rank", "survivor_rank", "duplicate_class", "record_disposition",
         "quality_score")
 

@@ -8,12 +8,15 @@ joined point-in-time; marts aggregate the fact by month, state and segment.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions import codes
 from cairn.functions.dates import calendar_columns
+from cairn.operators.joins import join_checked
 from cairn.operators.ranking import global_row_number
 from cairn.operators.stats import exact_median
 from cairn.operators.warehouse import insert_missing, point_in_time, scd2_history
@@ -275,7 +278,8 @@ def price_quartiles(sales: DataFrame, n: int = 4) -> DataFrame:
     ranked = global_row_number(s, [F.asc_nulls_first(k) for k in keys] + [F.asc("sale_price_aud"), F.asc("event_hash")])
     groups = ranked.groupBy(*keys).agg(F.min("row_number").alias("__start"), F.count(F.lit(1)).alias("__n"))
     groups = groups.select(*[F.col(k).alias("__g_" + k) for k in keys], "__start", "__n")
-    j = ranked.join(groups, [ranked[k].eqNullSafe(groups["__g_" + k]) for k in keys]).select(
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col("__g_" + k)) for k in keys])
+    j = join_checked(ranked, groups, same).select(
         *keys, "sale_price_aud", (F.col("row_number") - F.col("__start") + 1).alias("p"), "__n")
     base, rem = F.floor(F.col("__n") / n), F.col("__n") % n
     big = rem * (base + 1)
@@ -439,8 +443,7 @@ def housing_quality_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def housing_issue_prevalence(spark: SparkSession, root: str) -> DataFrame:
-    flags = [f for f, _, _ in housing.QUALITY_RULES]
-    return issue_prevalence(housing.line_fields(housing.score(housing.standardise(_raw(spark, root))), *flags))
+    return issue_prevalence(housing.score(housing.standardise(housing.scored_lines(_raw(spark, root)))))
 
 
 def housing_monthly_market(spark: SparkSession, root: str) -> DataFrame:
