@@ -1,7 +1,8 @@
 """URL filtering by rules and, where no rule fits, by trust that flows over links between hosts.
 
 Trust starts at hosts whose pages the rules allow and follows the links. Distrust starts at hosts whose pages are
-blocked and follows the links backwards, to hosts that refer to them. A host with more distrust than trust is blocked.
+blocked and follows the links backwards, to hosts that refer to them. Both are counted in pages, so they compare on one
+scale and pages elsewhere do not change a host's verdict. A host with more distrust than trust is blocked.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from cairn.operators.joins import join_checked
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 DAMPING = 0.85               # part of a host's rank that flows on over its links
 MAX_ROUNDS = 30
-TOLERANCE = 1e-3             # total change of rank at which the flow has settled
+TOLERANCE = 1e-3             # the flow has settled when no host's rank changes by a larger part of itself
 MAX_DISTRUST = 1.0           # a host is blocked when its distrust exceeds so many times its trust
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -63,12 +64,12 @@ def host_links(pages: DataFrame) -> DataFrame:
 
 
 def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank: ``host, rank`` from ``seeds`` (``host, mass``) along ``links``.
+    """Personalised PageRank: ``host, rank`` from ``seeds`` (``host, mass``) along ``links``, in the unit of ``mass``.
 
     Each host passes ``DAMPING`` of its rank on, divided by its number of links; what remains comes from the seeds.
+    The flow ends when every single host has settled, however small its part of the mass, or after ``MAX_ROUNDS``.
     """
-    total = seeds.agg(F.sum("mass")).first()[0] or 1.0
-    seeds = seeds.select("host", (F.col("mass") / total).alias("seed"))
+    seeds = seeds.select("host", F.col("mass").alias("seed"))
     if links.isEmpty():
         return seeds.withColumnRenamed("seed", "rank")
     out = links.groupBy("source").agg(F.sum("links").alias("all"))
@@ -81,8 +82,9 @@ def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
         after = seeds.join(arrived, "host", "full").select(
             "host", (F.coalesce(F.col("seed") * (1 - DAMPING), F.lit(0.0)) + F.coalesce("arrived", F.lit(0.0))).alias("rank"))
         after = stored(after, "host-ranks")
+        now, before = F.coalesce("rank", F.lit(0.0)), F.coalesce("before", F.lit(0.0))
         change = after.join(ranks.withColumnRenamed("rank", "before"), "host", "full") \
-            .agg(F.sum(F.abs(F.coalesce("rank", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))))).first()[0]
+            .agg(F.max(F.abs(now - before) / F.greatest(now, before))).first()[0]
         ranks = after
         if (change or 0.0) < TOLERANCE:
             break

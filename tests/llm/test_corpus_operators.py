@@ -152,6 +152,21 @@ def test_longest_rule_wins_and_trust_follows_links(spark):
                    4: ("bad.com", "com/de/", "block"), 5: ("d.net", None, "block"), 6: ("", None, "allow"), 7: ("", None, "allow")}
 
 
+def test_unrelated_pages_do_not_change_the_verdict_of_a_host(spark):
+    shop = [("http://shop.com/fr/", "")] * 3 + [("http://shop.com/de/", "")] * 2 + [("http://shop.com/", "")]
+    spam = [("http://spam.com/fr/", "")] * 2 + [("http://spam.com/de/", "")] * 3 + [("http://spam.com/", "")]
+    # Four links lead from allowed pages to far.net, which itself links to a blocked host.
+    chain = ["start.org", "one.net", "two.net", "three.net", "far.net", "bad.com"]
+    linked = [(f"http://{a}/", f"<a href='http://{b}/'>b</a>") for a, b in zip(chain, chain[1:], strict=False)] * 4 \
+        + [("http://bad.com/de/", "")]
+    others = [(f"http://other{i % 50}.org/", "") for i in range(5000)]
+    for rows in (shop + spam + others, shop + spam + linked + others):
+        pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+        unruled = url_filter.judge_urls(pages).filter("rule IS NULL").select("host", "verdict").distinct().collect()
+        wanted = {"shop.com": "allow", "spam.com": "block"}
+        assert dict(map(tuple, unruled)) == wanted | (dict.fromkeys(chain[1:5], "allow") if linked[0] in rows else {})
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(1, 30)), "abc"[min(2, i % 7)] if i % 11 else None) for i in range(3000)]
