@@ -26,6 +26,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"))
 # Words in class, id or role that name a part of the page around the article.
 BOILERPLATE_NAMES = frozenset(
@@ -35,15 +36,19 @@ BOILERPLATE_NAMES = frozenset(
     "widget".split())
 
 FEATURES = ("words", "links", "links_before", "links_after", "words_beside", "boilerplate", "article")
+LISTED_LINKS = 3             # so many links in one block are a list of their own
 # Made-up examples: words, link density, that of the blocks before and after, words of the longer neighbour, whether the
-# block stands in a part named as boilerplate, whether it stands in an article; then 1 for text.
+# block stands in a part named as boilerplate, whether it stands in an article; then 1 for text. Links beside links are a
+# menu or link list, also in an article; a link among paragraphs belongs to its text.
 EXAMPLES = (
     (1, 1.0, 0.0, 1.0, 1, 1, 0, 0), (2, 1.0, 1.0, 1.0, 2, 1, 0, 0), (9, 0.0, 1.0, 0.0, 12, 1, 0, 0), (14, 0.0, 0.0, 0.0, 60, 1, 0, 0),
     (45, 0.0, 0.0, 0.0, 80, 1, 1, 0), (12, 0.1, 0.0, 0.0, 30, 1, 1, 0), (120, 0.0, 0.0, 0.0, 150, 1, 0, 0), (3, 0.0, 0.0, 0.0, 40, 1, 1, 0),
     (2, 0.0, 0.0, 0.0, 3, 0, 1, 1), (1, 0.0, 0.0, 0.0, 50, 0, 1, 1), (8, 0.0, 1.0, 0.0, 40, 0, 1, 1), (60, 0.0, 0.0, 0.0, 40, 0, 1, 1),
     (150, 0.1, 0.0, 0.0, 90, 0, 1, 1), (5, 1.0, 0.0, 0.0, 60, 0, 1, 1), (30, 0.4, 0.0, 0.0, 60, 0, 1, 1), (3, 0.0, 0.0, 1.0, 9, 0, 1, 1),
-    (2, 0.0, 1.0, 0.0, 2, 0, 1, 1), (1, 0.0, 1.0, 1.0, 1, 0, 1, 1), (2, 1.0, 1.0, 1.0, 3, 0, 1, 1), (4, 0.9, 0.0, 1.0, 5, 0, 1, 1),
-    (1, 1.0, 0.0, 0.0, 1, 0, 1, 1), (3, 0.0, 1.0, 0.0, 0, 0, 1, 1), (6, 0.7, 1.0, 0.0, 6, 0, 1, 1), (3, 1.0, 1.0, 1.0, 20, 0, 1, 1),
+    (2, 0.0, 1.0, 0.0, 2, 0, 1, 1), (1, 0.0, 1.0, 1.0, 1, 0, 1, 1), (2, 1.0, 1.0, 1.0, 3, 0, 1, 0), (4, 0.9, 0.0, 1.0, 5, 0, 1, 0),
+    (1, 1.0, 0.0, 0.0, 1, 0, 1, 1), (3, 0.0, 1.0, 0.0, 0, 0, 1, 1), (6, 0.7, 1.0, 0.0, 6, 0, 1, 1), (3, 1.0, 1.0, 1.0, 20, 0, 1, 0),
+    (20, 1.0, 0.9, 0.0, 60, 0, 1, 0), (1, 1.0, 0.0, 0.9, 1, 0, 1, 0), (9, 1.0, 0.7, 0.0, 30, 0, 1, 1), (2, 1.0, 0.0, 0.7, 4, 0, 1, 1),
+    (2, 1.0, 0.9, 0.0, 3, 0, 1, 0), (30, 1.0, 0.0, 0.9, 40, 0, 1, 0), (20, 1.0, 0.7, 0.0, 25, 0, 1, 1), (30, 0.7, 0.9, 0.9, 9, 0, 1, 1),
     (1, 1.0, 1.0, 1.0, 1, 0, 0, 0), (3, 1.0, 0.0, 1.0, 4, 0, 0, 0), (6, 0.8, 1.0, 0.0, 20, 0, 0, 0), (4, 1.0, 0.0, 0.0, 30, 0, 0, 0),
     (2, 0.0, 1.0, 1.0, 2, 0, 0, 0), (3, 0.0, 1.0, 0.9, 3, 0, 0, 0), (5, 0.0, 0.9, 1.0, 4, 0, 0, 0), (25, 0.9, 0.0, 0.0, 40, 0, 0, 0),
     (40, 0.0, 0.0, 0.0, 55, 0, 0, 1), (22, 0.1, 0.0, 0.0, 12, 0, 0, 1), (4, 0.0, 0.0, 0.0, 35, 0, 0, 1), (90, 0.0, 1.0, 0.0, 20, 0, 0, 1),
@@ -69,14 +74,15 @@ def grow_tree(rows: np.ndarray, labels: np.ndarray) -> tuple | int:
     return feature, limit, grow_tree(rows[low], labels[low]), grow_tree(rows[~low], labels[~low])
 
 
-@lru_cache(maxsize=1)
-def block_tree() -> tuple | int:
-    table = np.array(EXAMPLES, dtype=float)
+@lru_cache(maxsize=2)
+def block_tree(article: bool) -> tuple | int:
+    """The tree for blocks inside or outside of an article, where words and links mean different things."""
+    table = np.array([e for e in EXAMPLES if e[FEATURES.index("article")] == article], dtype=float)
     return grow_tree(table[:, :-1], table[:, -1])
 
 
 def is_text(features: tuple[float, ...]) -> bool:
-    node = block_tree()
+    node = block_tree(bool(features[-1]))
     while isinstance(node, tuple):
         feature, limit, low, high = node
         node = low if features[feature] <= limit else high
@@ -93,27 +99,30 @@ def _kind(tag: str, attributes: str, in_article: bool) -> int:
     return int(bool(names) and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())))
 
 
-def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
-    """Blocks in page order: text, link density, whether in boilerplate, whether in an article."""
+def text_blocks(page: str) -> list[tuple[str, float, int, int, bool, int]]:
+    """Blocks in page order: text, link density, whether in boilerplate, in an article, in a heading, and linked texts."""
     blocks, parts = [], []
-    linked = links = 0
+    linked = links = n_links = 0
     open_elements: list[tuple[str, int]] = []
     at = boilerplate = article = 0
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, n_links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, min(1.0, linked / len(text)), int(boilerplate > 0), int(article > 0)))
+            heading = any(name in HEADINGS for name, _ in open_elements)
+            blocks.append((text, min(1.0, linked / len(text)), int(boilerplate > 0), int(article > 0), heading, n_links))
         parts.clear()
-        linked = 0
+        linked = n_links = 0
 
     def add(piece: str) -> None:
-        nonlocal linked
+        nonlocal linked, links, n_links
         if piece:
             parts.append(piece)
             if links:
                 linked += len(piece.strip())
+                if links == 1 and piece.strip():         # the first text of this link
+                    n_links, links = n_links + 1, 2
 
     for found in _MARKUP.finditer(page):
         add(page[at:found.start()])
@@ -147,12 +156,23 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
 
 
 def main_text(page: str | None) -> str:
-    """The text blocks of a page, one per line; a null or empty page has none."""
+    """The text blocks of a page, one per line; a null or empty page has none.
+
+    In an article, a link is compared with links of its own kind: a linked headline above a linked author, or a link
+    below the site's menu, is no link list.
+    """
     blocks = text_blocks(page or "")
     words = [0, *(len(text.split()) for text, *_ in blocks), 0]
     links = [0.0, *(density for _, density, *_ in blocks), 0.0]
-    return "\n".join(text for i, (text, density, boilerplate, article) in enumerate(blocks, 1)
-                     if is_text((words[i], density, links[i - 1], links[i + 1], max(words[i - 1], words[i + 1]), boilerplate, article)))
+    kinds = [None, *(kind for _, _, *kind, _ in blocks), None]
+    kept = []
+    for i, (text, density, boilerplate, article, _, n_links) in enumerate(blocks, 1):
+        before, after = (links[j] if not article or kinds[j] == kinds[i] else 0.0 for j in (i - 1, i + 1))
+        if article and n_links >= LISTED_LINKS:
+            before = max(before, density)
+        if is_text((words[i], density, before, after, max(words[i - 1], words[i + 1]), boilerplate, article)):
+            kept.append(text)
+    return "\n".join(kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -142,6 +142,17 @@ def test_page_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("<nav>x") == ""
 
 
+def test_page_text_leaves_out_link_lists_inside_the_article():
+    items = "".join(f"<li><a href=/{name}>{name} page</a></li>" for name in ("Home", "News", "Contact"))
+    menu = "<div><a href=/a>Home</a> <a href=/b>News</a> <a href=/c>Contact</a></div>"
+    story = "<h1><a href=/s>Head</a></h1><div><a href=/j>Jo Doe</a></div><p>It rained all day.</p>"
+    link = "<p><a href=/m>See the map</a></p><p>Then the sun came out.</p>"
+    for listed in (f"<ul>{items}</ul>", f"<div>{items.replace('li>', 'div>')}</div>", menu):
+        page = f"<nav><a href=/>Start</a></nav><main>{story}{listed}<p>More rain <a href=/t>came</a> at night.</p>{link}</main>"
+        assert html_text.main_text(page) == ("Head\nJo Doe\nIt rained all day.\nMore rain came at night.\nSee the map\n"
+                                             "Then the sun came out.")
+
+
 def test_longest_rule_wins_and_trust_follows_links(spark):
     pages = spark.createDataFrame([
         (1, "http://A.org/x", "<a href='http://b.net/'>b</a>"), (2, "http://b.net/x?y", ""), (3, "http://www.example.org/en/12", ""),
