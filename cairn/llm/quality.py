@@ -18,10 +18,10 @@ from cairn.operators.joins import join_checked
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50          # percent of words inside repeated three-word phrases
 MIN_GROUP_DOCUMENTS = 200        # smaller groups take the limits of their language, then of the corpus
-SPREADS = 5.0                    # a limit lies so many lower-half spreads beyond the median
+SPREADS = 5.0                    # a limit lies so many spreads beyond the median
 SYMBOLS = "#*$%&|<>"
-# Each measure with the least distance between its median and its limit. A share that is zero in most documents
-# has no spread of its own, so the margin alone decides how much of it is normal.
+# Each measure with the least distance between its median and its limit. A share that is zero in three quarters of the
+# documents has no spread of its own, so the margin alone decides how much of it is normal.
 MARGINS = {"symbols_per_word": 0.2, "duplicate_line_share": 0.5, "repeated_share": 0.4, "word_length": 2.5}
 
 
@@ -63,8 +63,9 @@ def group_limits(measured: DataFrame) -> DataFrame:
     """One row per language and source with an upper limit for each measure.
 
     ``measured`` has ``lang``, ``source`` and the struct ``measured``. Sketches are built per task and merged, so a
-    source with a third of all rows is never gathered. The limit is the median plus ``SPREADS`` times the distance
-    between the tenth percentile and the median, so junk in the upper half of a source does not raise it.
+    source with a third of all rows is never gathered. The limit is the median plus ``SPREADS`` times its distance from
+    the tenth percentile or the upper quartile, whichever is larger. What a quarter of a source has is normal there, also
+    when the median has none of it; junk in less than a quarter does not raise the limit.
     """
     shares = _shares(F.col("measured"))
     usable = measured.filter(F.col("measured.n_words") >= MIN_WORDS)
@@ -78,7 +79,8 @@ def group_limits(measured: DataFrame) -> DataFrame:
     def limits(sketch: str) -> list[Column]:
         def at(k: str, q: float) -> Column:
             return F.kll_sketch_get_quantile_double(f"{sketch}.{k}", F.lit(q))
-        return [(at(k, 0.5) + F.greatest(F.lit(margin), SPREADS * (at(k, 0.5) - at(k, 0.1)))).alias(k)
+        return [(at(k, 0.5) + F.greatest(F.lit(margin), SPREADS * (at(k, 0.5) - at(k, 0.1)),
+                                         SPREADS * (at(k, 0.75) - at(k, 0.5)))).alias(k)
                 for k, margin in MARGINS.items()]
 
     chosen = F.when(F.col("g.n") >= MIN_GROUP_DOCUMENTS, F.struct(*limits("g"))) \

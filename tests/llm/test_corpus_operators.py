@@ -25,6 +25,14 @@ def test_quality_keeps_prose_and_drops_symbols_and_short_texts(spark, corpus_dir
     assert not got[9]["kept"] and got[6]["base_failed"] and got[4]["n_words"] == 0
 
 
+def test_quality_limits_follow_what_is_common_in_a_source(spark):
+    plain, marked, junk = (" ".join(f"{'#' * (signs if i % 3 == 0 else 0)}word{i}" for i in range(60)) for signs in (0, 1, 9))
+    docs = [(plain, "code")] * 180 + [(marked, "code")] * 110 + [(junk, "code")] * 10 + [(plain, "news")] * 290 + [(marked, "news")] * 10
+    kept = quality.filter_quality(spark.createDataFrame(docs, "text string, source string").withColumn("lang", F.lit("en")))
+    assert {(r["source"], r["text"].count("#")): r["count"] for r in kept.groupBy("source", "text").count().collect()} == {
+        ("code", 0): 180, ("code", 20): 110, ("news", 0): 290}
+
+
 def test_filters_return_their_input_columns(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     labels = spark.read.parquet(f"{corpus_dir}/labels.parquet")
