@@ -7,38 +7,23 @@ documents and by exchanging one for one or two for one, each step filling the fu
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.common import read_columns, row_function, stored
+from cairn.llm.vocabularies import byte_bpe_ids
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 GROUP_DOCUMENTS = 20_000     # documents packed together in one task
 SEARCH_BREADTH = 64          # sequences tried for an exchange, the nearest in free room first
 
-# Split pattern and special token of the public 50k byte-level vocabulary.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-
-
-@lru_cache(maxsize=1)
-def byte_bpe(folder: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary as ranks; it gives the same ids as ``byte_bpe_50k.json`` several times faster."""
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=SPECIAL_TOKENS)
-
 
 def piece_starts(n_tokens: int, size: int = SEQUENCE_TOKENS) -> list[int]:
     """Where the pieces of a document start; the first piece holds what full pieces leave over."""
@@ -48,7 +33,7 @@ def piece_starts(n_tokens: int, size: int = SEQUENCE_TOKENS) -> list[int]:
 def encode_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """Token count and checksum of each piece for every row; ids themselves are not kept. A null text is empty."""
     def encode(text: str | None) -> tuple[int, list[int]]:
-        ids = byte_bpe(tokenizer_dir).encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+        ids = byte_bpe_ids(tokenizer_dir, text or "", special=True)
         data = np.append(ids, END_OF_DOCUMENT).astype("<u4")
         starts = piece_starts(len(data))
         return len(data), [zlib.crc32(data[a:b].tobytes()) for a, b in zip(starts, [*starts[1:], None], strict=True)]
