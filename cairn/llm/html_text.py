@@ -28,13 +28,17 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 ARTICLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 BOILERPLATE_TAGS = frozenset(("nav", "footer", "aside", "form", "menu", "button", "dialog", "fieldset"))
-# Words in class, id or role that name a part of the page around the article.
+# Last words of a class, id or role that name a part of the page around the article.
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies dialog disclaimer disqus footer login menu modal nav navbar navigation newsletter notice pager pagination "
     "popup promo promotion related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
 
+# "has-sidebar" or "share-enabled" tells about a page, it doesn't name a part of it; "sidebar-left" and "ad-box" do.
+STATES = frozenset("has no not is with without show hide hidden enable enabled disable disabled".split())
+PLACES = frozenset("area bar body bottom box col column container content group holder inner item items left link links list main outer "
+                   "panel right section slot text title top unit widget wrap wrapper".split())
 FEATURES = ("words", "links", "links_before", "links_after", "words_beside", "boilerplate", "article")
 LISTED_LINKS = 3             # so many links in one block are a list of their own
 # Made-up examples: words, link density, that of the blocks before and after, words of the longer neighbour, whether the
@@ -53,6 +57,13 @@ EXAMPLES = (
     (2, 0.0, 1.0, 1.0, 2, 0, 0, 0), (3, 0.0, 1.0, 0.9, 3, 0, 0, 0), (5, 0.0, 0.9, 1.0, 4, 0, 0, 0), (25, 0.9, 0.0, 0.0, 40, 0, 0, 0),
     (40, 0.0, 0.0, 0.0, 55, 0, 0, 1), (22, 0.1, 0.0, 0.0, 12, 0, 0, 1), (4, 0.0, 0.0, 0.0, 35, 0, 0, 1), (90, 0.0, 1.0, 0.0, 20, 0, 0, 1),
     (2, 0.0, 0.0, 0.0, 70, 0, 0, 1), (7, 0.0, 1.0, 0.0, 80, 0, 0, 1), (35, 0.2, 0.0, 1.0, 28, 0, 0, 1), (12, 0.0, 0.0, 0.2, 18, 0, 0, 1),
+    (60, 0.0, 0.0, 0.0, 3, 0, 0, 1), (200, 0.0, 0.0, 0.9, 2, 0, 0, 1), (45, 0.1, 1.0, 0.0, 1, 0, 0, 1), (300, 0.2, 1.0, 1.0, 2, 0, 0, 1),
+    (30, 0.0, 0.0, 0.0, 8, 0, 0, 1), (18, 0.0, 1.0, 0.0, 5, 0, 0, 1), (9, 0.0, 0.0, 0.0, 6, 0, 0, 1), (3, 0.0, 0.0, 0.0, 9, 0, 0, 1),
+    (50, 0.0, 0.0, 0.0, 3, 1, 0, 0), (90, 0.1, 0.0, 0.0, 60, 1, 0, 0), (30, 0.0, 0.0, 0.0, 30, 1, 0, 0), (25, 0.0, 1.0, 1.0, 2, 1, 0, 0),
+    (12, 0.0, 0.0, 0.0, 8, 1, 0, 0), (300, 0.0, 0.0, 0.0, 40, 1, 0, 0), (70, 0.0, 1.0, 0.0, 5, 1, 0, 0), (4, 0.0, 0.0, 0.0, 9, 1, 0, 0),
+    (2, 0.0, 1.0, 1.0, 1, 0, 0, 0), (8, 0.0, 1.0, 1.0, 6, 0, 0, 0), (4, 0.0, 0.9, 0.0, 3, 0, 0, 0), (12, 0.8, 0.0, 0.0, 30, 0, 0, 0),
+    (2, 0.0, 1.0, 0.0, 6, 0, 0, 1), (2, 0.0, 0.0, 1.0, 50, 0, 0, 1), (3, 0.0, 1.0, 0.0, 12, 0, 0, 1), (5, 0.0, 0.0, 1.0, 9, 0, 0, 1),
+    (3, 0.0, 1.0, 1.0, 3, 0, 0, 0), (7, 0.0, 1.0, 1.0, 9, 0, 0, 0), (80, 0.9, 0.0, 0.0, 90, 0, 0, 0), (40, 0.7, 1.0, 0.0, 3, 0, 0, 0),
 )
 
 
@@ -89,29 +100,47 @@ def is_text(features: tuple[float, ...]) -> bool:
     return bool(node)
 
 
+def names_boilerplate(name: str) -> bool:
+    """Whether a class, id or role such as ``site-footer``, ``adBox`` or ``sidebar-left`` names a part around the article."""
+    words = [word for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if word]
+    while len(words) > 1 and words[-1] in PLACES:
+        words.pop()
+    return bool(words) and words[-1] in BOILERPLATE_NAMES and STATES.isdisjoint(words)
+
+
 def _kind(tag: str, attributes: str, in_article: bool) -> int:
-    """1 for boilerplate, 2 for an article, else 0; a header inside an article holds its headline."""
+    """1 for boilerplate, 2 for an article, 3 for boilerplate unless the article is inside, else 0.
+
+    A header inside an article holds its headline.
+    """
+    if tag == "form":
+        return 3
     if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
         return 1
-    if tag in ARTICLE:
-        return 2
     names = " ".join(a or b or c for a, b, c in _NAMING.findall(attributes)) if attributes else ""
-    return int(bool(names) and not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())))
+    named = any(map(names_boilerplate, names.split()))
+    if tag in ARTICLE:
+        return 2 if tag == "main" or not named else 1            # a reader's comment can be an article of its own
+    return 3 * named
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, int, bool, int]]:
-    """Blocks in page order: text, link density, whether in boilerplate, in an article, in a heading, and linked texts."""
+    """Blocks in page order: text, link density, whether in boilerplate, in an article, in a heading, and linked texts.
+
+    An element around ``main``, or around an ``article`` with an ``h1``, holds the page and is no boilerplate, whatever its
+    name says.
+    """
     blocks, parts = [], []
     linked = links = n_links = 0
-    open_elements: list[tuple[str, int]] = []
+    open_elements: list[tuple[str, int, int]] = []       # with the number of blocks before
     at = boilerplate = article = 0
 
     def close() -> None:
         nonlocal linked, n_links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            heading = any(name in HEADINGS for name, _ in open_elements)
-            blocks.append((text, min(1.0, linked / len(text)), int(boilerplate > 0), int(article > 0), heading, n_links))
+            heading = any(name in HEADINGS for name, *_ in open_elements)
+            blocks.append([text, min(1.0, linked / len(text)), boilerplate, int(article > 0), heading, n_links])
         parts.clear()
         linked = n_links = 0
 
@@ -124,6 +153,15 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, bool, int]]:
                 if links == 1 and piece.strip():         # the first text of this link
                     n_links, links = n_links + 1, 2
 
+    def open_up() -> None:
+        nonlocal boilerplate
+        for i, (name, kind, first) in enumerate(open_elements):
+            if kind == 3:
+                open_elements[i] = name, 0, first
+                boilerplate -= 1
+                for block in blocks[first:]:
+                    block[2] -= 1
+
     for found in _MARKUP.finditer(page):
         add(page[at:found.start()])
         at = found.end()
@@ -138,21 +176,23 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int, bool, int]]:
             continue
         close()
         if found[2]:
-            if any(name == tag for name, _ in open_elements):
+            if any(name == tag for name, *_ in open_elements):
                 while True:                              # elements left open end with their parent
-                    name, kind = open_elements.pop()
-                    boilerplate -= kind == 1
+                    name, kind, _ = open_elements.pop()
+                    boilerplate -= kind in (1, 3)
                     article -= kind == 2
                     if name == tag:
                         break
         elif tag not in VOID and tag not in ("p", "html", "body"):
             kind = _kind(tag, found[4], article > 0)
-            open_elements.append((tag, kind))
-            boilerplate += kind == 1
+            if tag == "main" or tag == "h1" and article:
+                open_up()
+            open_elements.append((tag, kind, len(blocks)))
+            boilerplate += kind in (1, 3)
             article += kind == 2
     add(page[at:])
     close()
-    return blocks
+    return [(text, density, int(around > 0), *rest) for text, density, around, *rest in blocks]
 
 
 def main_text(page: str | None) -> str:
