@@ -101,6 +101,13 @@ def test_packing_round_trip(spark, corpus_dir, tokenizer_dir):
         assert all(zlib.crc32(ids[r["start"]:r["start"] + r["length"]].tobytes()) == r["ids_crc32"] for r in pieces)
 
 
+def test_packing_takes_texts_that_the_fast_encoder_gives_up_on(spark, tokenizer_dir):
+    docs = spark.createDataFrame([(1, " " * 1_000_000), (2, "a<|endoftext|>b"), (3, None)], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    rows = packing.pack_documents(docs, tokenizer_dir).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r["doc_id"]: r["n"] for r in rows} == {d["doc_id"]: len(tokenizer.encode(d["text"] or "").ids) + 1 for d in docs.collect()}
+
+
 @pytest.mark.parametrize("low, high, slack", [(1, 1023, 0.01), (300, 600, 0.07), (1, 60, 0.001)])
 def test_packed_sequences_are_full(low, high, slack):
     rng = random.Random(1)
@@ -161,6 +168,24 @@ def test_page_text_leaves_out_link_lists_inside_the_article():
                                              "Then the sun came out.")
 
 
+STORY = "It rained all day in the valley, and the river rose above the old bridge before the night, so nobody could cross."
+MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/c>Contact</a></ul>"
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-comments", "share-enabled", "sidebar-left", "postWithRelated", "comments"])
+def test_names_of_elements_around_the_article_do_not_drop_it(name):
+    reader = f"<div class=comments-area><article class=comment-body><p>{STORY}</p></article></div>"      # made-up comment
+    article = f"<article><h1>Head</h1><p>{STORY}</p><div class=ad-box>{STORY}</div></article>"
+    assert html_text.main_text(f"<body class={name}><div class={name}>{MENU}{article}{reader}</div>") == f"Head\n{STORY}"
+    assert html_text.main_text(f"<form id=page>{MENU}<main><p>{STORY}</p></main></form><aside><p>{STORY}</p></aside>") == STORY
+
+
+def test_words_and_links_decide_on_pages_without_an_article():
+    for page in (f"{MENU}<h1>Head</h1><p>{STORY}</p>{MENU}", f"<h1>Head</h1><p>{STORY}</p>",
+                 f"{MENU}<h1>Head</h1><p>{STORY}</p><div><a href=/x>More of the same</a></div>{MENU}<p>Acme 2024</p>{MENU}"):
+        assert html_text.main_text(page) == f"Head\n{STORY}"
+
+
 def test_longest_rule_wins_and_trust_follows_links(spark):
     pages = spark.createDataFrame([
         (1, "http://A.org/x", "<a href='http://b.net/'>b</a>"), (2, "http://b.net/x?y", ""), (3, "http://www.example.org/en/12", ""),
