@@ -12,11 +12,13 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,8 @@ from cairn.operators.joins import join_checked
 
 RANGE_BYTES = 1 << 16        # longer texts are cut into ranges of this size
 FAN_IN = 8                   # fragments joined by one task in a step
-OUTPUT_BYTES = 1 << 23       # size at which aligned texts are handed on
+BLOCK_CHARS = 1 << 22        # texts aligned together, whose words are tokenised once
+WORDS_AT_ONCE = 1000         # the piece encoder takes longer per word on longer texts
 PAIR_TABLE_ROWS = 1_000_000  # pairs of ids that are sent to all tasks at most
 
 ID_BITS = 16                 # a token is its end shifted by this, plus its id; both vocabularies are smaller
@@ -35,6 +38,7 @@ ID_MASK = (1 << ID_BITS) - 1
 
 # A space where neither vocabulary has a token that reaches across: next to a visible character, and no other space.
 _SAFE = re.compile(rb"[!-~] (?=[^ ])|[^ ] (?=[!-~])")
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")     # such spaces in a string; no token reaches across them either
 _DIGITS = np.array([[ord(c) if c != " " else 0 for c in f"{i:5d},"] for i in range(1 << ID_BITS)], dtype="uint8")
 
 
@@ -73,22 +77,39 @@ def shared_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return last_a, at[last_a]
 
 
-def whole_groups(a: np.ndarray, b: np.ndarray) -> Groups:
-    """The groups of tokens ``a`` and ``b``, which start and end together."""
-    if not len(a):
-        return NO_TOKENS
+class Layout(NamedTuple):
+    """Tokens that start and end together: how many of each side end with each group, and the links and text in order."""
+
+    last_a: np.ndarray
+    last_b: np.ndarray
+    ends: np.ndarray         # of the links
+    links: np.ndarray
+    text: str
+    text_ends: np.ndarray    # of the groups
+
+
+def lay_out(a: np.ndarray, b: np.ndarray) -> Layout:
     last_a, last_b = shared_ends(a, b)
-    ends = np.union1d(a >> ID_BITS, b >> ID_BITS)       # between two ends lies the overlap of one token of each side
-    linked_a = a[np.searchsorted(a >> ID_BITS, ends)] & ID_MASK
-    linked_b = b[np.searchsorted(b >> ID_BITS, ends)] & ID_MASK
-    pairs, counts = np.unique(linked_a << ID_BITS | linked_b, return_counts=True)
+    ends_a, ends_b = a >> ID_BITS, b >> ID_BITS
+    ends = np.sort(np.append(ends_a, ends_b), kind="stable")    # between two ends lies the overlap of one token of each side
+    ends = ends[np.append(True, ends[1:] != ends[:-1])]
+    links = (a[np.searchsorted(ends_a, ends)] & ID_MASK) << ID_BITS | b[np.searchsorted(ends_b, ends)] & ID_MASK
     before_b = np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))
     through_a = np.repeat(last_a + 1, np.diff(last_b, prepend=-1))
     place_a, place_b = np.arange(len(a)) + before_b, np.arange(len(b)) + through_a
     chars = np.empty((len(a) + len(b), 6), dtype="uint8")
     chars[place_a], chars[place_b] = _DIGITS[a & ID_MASK], _DIGITS[b & ID_MASK]
     chars[place_a[last_a], 5], chars[place_b[last_b], 5] = ord("|"), ord(";")
-    return Groups(len(a), len(b), len(last_a), chars[chars != 0].tobytes().decode(), pairs, counts)
+    used = chars != 0
+    return Layout(last_a, last_b, ends, links, chars[used].tobytes().decode(), np.cumsum(used.sum(axis=1))[place_b[last_b]])
+
+
+def whole_groups(a: np.ndarray, b: np.ndarray) -> Groups:
+    """The groups of tokens ``a`` and ``b``, which start and end together."""
+    if not len(a):
+        return NO_TOKENS
+    laid = lay_out(a, b)
+    return Groups(len(a), len(b), len(laid.last_a), laid.text, *np.unique(laid.links, return_counts=True))
 
 
 def fragment(a: np.ndarray, b: np.ndarray, intact: bool = True) -> Fragment:
@@ -148,6 +169,59 @@ def tokens_of(folder: str, data: bytes, start: int = 0) -> tuple[np.ndarray, np.
     return (start + np.cumsum(lengths[a]) << ID_BITS | a), (start + np.cumsum(piece_lengths[b]) << ID_BITS | b), intact
 
 
+class WordGroups:
+    """The groups of distinct words, each with a space before it, from tokenising all of them in one go."""
+
+    def __init__(self, folder: str, words: list[str]):
+        ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        parts = [tokens_of(folder, b" " + " ".join(words[i:i + WORDS_AT_ONCE]).encode(), int(ends[i - 1]) if i else 0)
+                 for i in range(0, len(words), WORDS_AT_ONCE)]
+        self.intact = bool(parts) and all(intact for _, _, intact in parts)
+        if self.intact:
+            a, b = (np.concatenate([part[side] for part in parts]) for side in (0, 1))
+            laid = lay_out(a, b)
+            last = np.searchsorted(a[laid.last_a] >> ID_BITS, ends)          # the group that each word ends with
+            self.sizes = np.diff([laid.last_a[last] + 1, laid.last_b[last] + 1, last + 1], prepend=0)
+            cuts = [0, *laid.text_ends[last].tolist()]
+            self.texts = [laid.text[i:j] for i, j in pairwise(cuts)]
+            self.links = laid.links
+            self.until = np.searchsorted(laid.ends, ends, "right")
+            self.n_links = np.diff(self.until, prepend=0)
+
+    def of(self, words: np.ndarray) -> Groups:
+        """The groups of a text that consists of these words."""
+        n = self.n_links[words]
+        links = self.links[np.arange(n.sum()) + np.repeat(self.until[words] - np.cumsum(n), n)]
+        return Groups(*self.sizes[:, words].sum(axis=1).tolist(), "".join([self.texts[w] for w in words.tolist()]),
+                      *np.unique(links, return_counts=True))
+
+
+def align_texts(folder: str, texts: list[str]) -> list[Groups]:
+    """The groups of each text. Words are fragments without open ends, so each distinct one is tokenised once.
+
+    White space at the ends of a text would reach into other words, so the words there are tokenised by themselves.
+    """
+    def alone(text: str) -> Groups | None:
+        a, b, intact = tokens_of(folder, b" " + text.encode())
+        return whole_groups(a, b) if intact else None
+
+    numbers, cut = {}, []
+    for text in texts:
+        words = _BETWEEN_WORDS.split(text)
+        first = words.pop(0) if words[0][:1].isspace() else ""
+        last = words.pop() if words and words[-1][-1:].isspace() else ""
+        cut.append((first, np.array([numbers.setdefault(word, len(numbers)) for word in words if word], dtype="int64"), last))
+    known, groups = WordGroups(folder, list(numbers)), []
+    for text, (first, words, last) in zip(texts, cut, strict=True):
+        if len(words) and not known.intact:      # a word is not spelled by its tokens; find the texts that it spoils
+            parts = [alone(text)]
+        else:
+            parts = [alone(end) for end in (first, last) if end]
+            parts.insert(bool(first), known.of(words) if len(words) else NO_TOKENS)
+        groups.append(NO_TOKENS if None in parts else parts[0] if len(parts) == 1 else add_groups(*parts))
+    return groups
+
+
 def byte_ranges(data: bytes, size: int = RANGE_BYTES) -> Iterator[tuple[int, int, int, int]]:
     """Cut a text into ranges of ``size`` bytes: first and last byte, and those of the text to tokenise for it.
 
@@ -229,22 +303,18 @@ def align_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     by its tokens has none. Repeated rows and null ids are kept; an empty table gives no rows.
     """
     def result_batch(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(zip(*rows, strict=True), RESULT.types, strict=True)
+        columns = zip(zip(*rows, strict=True) if rows else [[]] * len(RESULT), RESULT.types, strict=True)
         return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in columns], schema=RESULT)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, size = [], 0
-            for row_id, doc_id, text in zip(*batch.columns, strict=True):
-                data = b" " + (text.as_py() or "").encode()
-                a, b, intact = tokens_of(tokenizer_dir, data) if len(data) > 1 else (None, None, False)
-                rows.append((row_id.as_py(), doc_id.as_py(), *(whole_groups(a, b) if intact else NO_TOKENS)))
-                size += len(data)
-                if size > OUTPUT_BYTES:
-                    yield result_batch(rows)
-                    rows, size = [], 0
-            if rows:
-                yield result_batch(rows)
+            size = np.cumsum(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False))
+            cuts = np.flatnonzero(np.diff(size // BLOCK_CHARS)) + 1
+            for first, last in pairwise([0, *cuts.tolist(), len(batch)]):
+                block = batch.slice(first, last - first)
+                yield result_batch([(*key, *groups) for *key, groups in zip(
+                    block["row_id"].to_pylist(), block["doc_id"].to_pylist(),
+                    align_texts(tokenizer_dir, [text or "" for text in block["text"].to_pylist()]), strict=True)])
 
     long = F.coalesce(F.octet_length("text"), F.lit(0)) >= RANGE_BYTES
     row_id = (F.monotonically_increasing_id() * 2 + long.cast("long")).alias("row_id")   # unique over both kinds

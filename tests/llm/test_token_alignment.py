@@ -93,3 +93,15 @@ def test_fragments_join_in_any_order():
 
 def test_empty_table(spark, tmp_path, tokenizer_dir):
     assert result(spark, tmp_path, {}, tokenizer_dir) == {}
+
+
+def test_texts_aligned_word_by_word_equal_texts_aligned_whole(tokenizer_dir):
+    rng = random.Random(3)
+    parts = ["a", " ", "  ", "the", "\n", "\u00a0", "é", "'s", "1", "x", "\u3000", "\t", "!", " I'm", "日本", "\x1c", "\x85"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(2000)]
+    texts += ["a\u2581b c", "a b"]                      # the first is not spelled by its pieces and has no groups
+    for block in (texts[:-2], texts[-3:]):
+        for text, got in zip(block, token_alignment.align_texts(tokenizer_dir, block), strict=True):
+            a, b, intact = token_alignment.tokens_of(tokenizer_dir, b" " + text.encode())
+            want = token_alignment.whole_groups(a, b) if intact and text else token_alignment.NO_TOKENS
+            assert got[:4] == want[:4] and got.pairs.tolist() == want.pairs.tolist() and got.counts.tolist() == want.counts.tolist()
