@@ -20,17 +20,36 @@ def insert_missing(dim: DataFrame, rows: DataFrame, keys: Sequence[str]) -> Data
     return dim.unionByName(new.select(dim.columns))
 
 
-def upsert_latest(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keyed upsert where the row with the greatest ``order`` values wins.
+def merge_columns(target: DataFrame, updates: DataFrame, keys: Sequence[str], replace: Sequence[str] = (),
+                  greater: Sequence[str] = (), lesser: Sequence[str] = ()) -> DataFrame:
+    """Keyed merge with a rule for each column.
+
+    A new key is inserted whole and a stored key that ``updates`` lacks stays as it is. A key in both takes the
+    ``replace`` columns from ``updates``, also where they are null, and the greater or lesser non-null value of the
+    columns so named; all its other columns keep what was stored. Null keys are equal. Both sides have one row per
+    key. One aggregate, so a merge costs one shuffle of both sides.
+    """
+    rules = (*replace, *greater, *lesser)
+    kept = [c for c in target.columns if c not in keys and c not in rules]
+    both = target.withColumn("__new", F.lit(False)).unionByName(updates.select(target.columns).withColumn("__new", F.lit(True)))
+    chosen = [F.min_by(F.struct(*kept), "__new").alias("__kept")] if kept else []
+    chosen += [F.max_by(F.struct(*replace), "__new").alias("__replaced")] if replace else []
+    merged = both.groupBy(*keys).agg(*chosen, *[F.max(c).alias(c) for c in greater], *[F.min(c).alias(c) for c in lesser])
+    source = {**{c: f"__kept.{c}" for c in kept}, **{c: f"__replaced.{c}" for c in replace}}
+    return merged.select(*[F.col(source.get(c, c)).alias(c) for c in target.columns])
+
+
+def upsert_latest(target: DataFrame | None, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keyed upsert where the row with the greatest ``order`` values wins; without a target, ``updates`` alone.
 
     Target and updates are unioned and reduced with one ``max`` over a
     struct led by the order columns, so applying the same updates again, or
     in another order, leaves the table unchanged.
     """
-    rest = [c for c in target.columns if c not in keys and c not in order]
-    both = target.unionByName(updates.select(target.columns))
+    both = updates if target is None else target.unionByName(updates.select(target.columns))
+    rest = [c for c in both.columns if c not in keys and c not in order]
     best = both.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("__b"))
-    return best.select(*keys, *[F.col(f"__b.{c}").alias(c) for c in target.columns if c not in keys])
+    return best.select(*keys, *[F.col(f"__b.{c}").alias(c) for c in both.columns if c not in keys])
 
 
 def scd2_history(rows: DataFrame, key: str, attrs: Sequence[str], date: str,

@@ -11,6 +11,7 @@ partitioned by region.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 
 from cairn.functions.dates import cyclical
 from cairn.operators.timeseries import trailing
+from cairn.operators.warehouse import merge_columns, upsert_latest
 from cairn.session import checkpoint_root, materialise
 from cairn.sources import dispatch_reports as reports
-from cairn.sources.archives import extract_members
+from cairn.sources.archives import unpack_archives
 from cairn.sources.tables import path_exists, read_table
+from cairn.sources.versioned import current_table, write_version
 
 PRICE_RANGE = (-1000, 20000)
 ASOF_TOLERANCE_HOURS = 24
@@ -315,14 +318,38 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     """Report lines of downloaded archives (``url, retrieved_at, body``), ready for ``parse_members``.
 
     An archive may be fetched again with re-issued prices, so each fetch's
-    members are files of their own: ``<url>@<time of the fetch>/<member>``.
+    members are files of their own: ``<url>@<time of the fetch>/<member's path>``.
     """
-    fetched = F.date_format("retrieved_at", "yyyy-MM-dd'T'HH:mm:ss")
-    lines = extract_members(archives.select(
-        F.concat_ws("@", "url", fetched).alias("archive_name"), F.col("body").alias("content")))
-    landed = F.substring_index("archive_name", "@", -1)
-    return lines.select("archive_name", F.concat_ws("/", "archive_name", "member_name").alias("member_name"), "line_no",
-                        F.try_to_timestamp(landed, F.lit("yyyy-MM-dd'T'HH:mm:ss")).cast("timestamp_ntz").alias("landed_at"), "line")
+    fetched = F.translate(F.col("retrieved_at").cast("string"), " ", "T")
+    lines = unpack_archives(archives.select("url", "retrieved_at", F.col("body").alias("content"))).where("damage IS NULL")
+    name = F.concat_ws("@", "url", fetched)
+    return lines.select(name.alias("archive_name"), F.concat_ws("/", name, "member_path").alias("member_name"), "line_no",
+                        F.col("retrieved_at").alias("landed_at"), "line")
+
+
+def backfill_archives(pages: DataFrame, archives: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Load every downloaded archive that the index pages list into the interval table under ``target``.
+
+    ``<target>/intervals`` is keyed by (region, interval): the latest fetch wins, then the greatest URL, then the
+    member latest in the archive, so loading anything again changes nothing. ``<target>/skipped`` lists what this load
+    could not read: whole archives, inner zips and single members. It is stored before a load without any usable
+    interval fails.
+    """
+    links = listed_archives(pages).select(F.col("url_abs").alias("url")).distinct()
+    listed = archives.select("url", "retrieved_at", F.col("body").alias("content")).join(links, "url", "left_semi")
+    # Stored, as lines and damage are read apart and no archive should be opened twice.
+    unpacked = materialise(unpack_archives(listed), "archive-lines")
+    skipped = write_version(unpacked.where("damage IS NOT NULL").select("url", "retrieved_at", "member_path", "damage"),
+                            f"{target}/skipped")
+    source = F.struct("retrieved_at", "url", "member_no", "member_name").alias("source")
+    parsed = reports.pair_price_demand(
+        unpacked.where("damage IS NULL").select(source, "line_no", F.col("retrieved_at").alias("landed_at"), "line"), "source")
+    rows = materialise(parsed.select("region_id", "settlement_date", "demand_mw", "dispatch_price_mwh", "source"), "archive-intervals")
+    if rows.isEmpty():
+        raise ValueError(f"none of the listed archives holds a usable interval; {skipped.count()} archives or members are damaged")
+    stored = current_table(rows.sparkSession, f"{target}/intervals")
+    merged = upsert_latest(stored, rows, ["region_id", "settlement_date"], ["source"])
+    return {"intervals": write_version(merged, f"{target}/intervals"), "skipped": skipped}
 
 
 def sample_archives(links: DataFrame, per_month: int = 30) -> DataFrame:
@@ -359,13 +386,20 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return feature_rows(_filled(spark, root))
 
 
-def dispatch_record_parse(spark: SparkSession, root: str) -> DataFrame:
-    return parse_members(read_table(spark, root, "dispatch_lines"))
+def refresh_features(features: DataFrame, target: str, run: int) -> DataFrame:
+    """Merge the features of a run into the table stored under ``target`` and return the table.
+
+    A stored interval keeps its features, on which forecasts have been made, and takes only the new price target.
+    ``stored_by_run`` tells which run inserted a row.
+    """
+    rows = features.withColumn("stored_by_run", F.lit(run))
+    stored = current_table(features.sparkSession, target)
+    return write_version(rows if stored is None else merge_columns(stored, rows, ["region_id", "settlement_date"], replace=[TARGET]),
+                         target)
 
 
-def dispatch_incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed interval table after every landed file is merged (the stream's final state)."""
-    return _intervals(spark, root)
+def dispatch_record_parse(spark: SparkSession, root: str) -> DataFrame:
+    return parse_members(read_table(spark, root, "dispatch_lines"))
 
 
 def weather_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -385,6 +419,19 @@ def dispatch_feature_rows(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root)
 
 
+def dispatch_feature_refresh(spark: SparkSession, root: str, first_run_at: str = "2025-03-02 12:00:00") -> DataFrame:
+    """The stored feature table after two runs: one on what had landed by ``first_run_at``, then one on everything."""
+    target = f"{checkpoint_root(spark)}/feature-table-{uuid.uuid4().hex}"
+    lines, weather, stations = (read_table(spark, root, name) for name in ("dispatch_lines", "weather_docs", "station_map"))
+    before = F.lit(first_run_at).cast("timestamp_ntz")
+    for run, (seen_lines, seen_weather) in enumerate([
+            (lines.where(F.col("landed_at") < before), weather.where(F.col("fetched_at") < before)), (lines, weather)], 1):
+        observations = regional_observations(reports.weather_observations(seen_weather), stations)
+        filled = fill_gaps(asof_weather(merge_intervals(parse_members(seen_lines)), observations))
+        table = refresh_features(feature_rows(filled), target, run)
+    return table
+
+
 def dispatch_chronological_split(spark: SparkSession, root: str) -> DataFrame:
     return chronological_split(_features(spark, root)).select("region_id", "settlement_date", "split")
 
@@ -433,6 +480,14 @@ def dispatch_archive_intervals(spark: SparkSession, root: str) -> DataFrame:
     return merge_intervals(parse_members(lines))
 
 
+def dispatch_archive_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """The interval table after loading every listed archive, with the archive and report file that each row came from."""
+    loaded = backfill_archives(read_table(spark, root, "report_pages"), read_table(spark, root, "report_archives"),
+                               f"{checkpoint_root(spark)}/archive-backfill-{uuid.uuid4().hex}")
+    return loaded["intervals"].select("region_id", "settlement_date", "demand_mw", "dispatch_price_mwh",
+                                      F.col("source.url").alias("archive_url"), F.col("source.member_name").alias("member_name"))
+
+
 def dispatch_archive_sample(spark: SparkSession, root: str) -> DataFrame:
     return sample_archives(file_links(read_table(spark, root, "pages")))
 

@@ -4,14 +4,17 @@ Spark has no zip reader, so this is the one place where Python runs per
 record: ``mapInPandas`` hands each task a batch of archives (binary rows,
 for example from the ``binaryFile`` source) and the task emits one row per
 line of every CSV member, including members of zips nested one level down.
-A corrupt archive or member is skipped, not fatal, and bytes that are not
-UTF-8 are left out of their line. An archive cannot be split, so a task holds
-one archive and one chunk of its lines.
+A corrupt archive or member is reported beside the lines, not fatal, and bytes
+that are not UTF-8 are left out of their line. An archive cannot be split, so a
+task holds one archive and one chunk of its lines.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
+import re
+import struct
 import sys
 import zipfile
 import zlib
@@ -24,45 +27,70 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_LINES = 10_000
-MEMBER_SCHEMA = "archive_name string, member_name string, line_no int, line string"
+MEMBER_FIELDS = "member_no int, member_path string, member_name string, line_no int, line string, damage string"
+DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, ValueError, RuntimeError)
 
 
-def _csv_members(data: bytes, depth: int = 0):
-    """(member name, text) of every readable CSV member; nested zips one level down."""
+def _csv_members(data: bytes, folder: str = ""):
+    """(path, bytes, None) of every CSV member, and (path, None, fault) of what cannot be read; nested zips one level down."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(data))
-        names = archive.namelist()
-    except (zipfile.BadZipFile, OSError, ValueError):
+        entries = archive.infolist()
+    except DAMAGE as fault:
+        yield folder.rstrip("/"), None, f"no readable archive: {fault}"
         return
-    for name in names:
-        low = name.lower()
+    for entry in entries:
+        low, path = entry.filename.lower(), folder + entry.filename
+        nested = low.endswith(".zip") and not folder
+        if not nested and not low.endswith(".csv"):
+            continue
         try:
-            payload = archive.read(name)
-        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
+            payload = archive.read(entry)
+        except DAMAGE as fault:
+            yield path, None, f"no readable member: {fault}"
             continue
-        if low.endswith(".zip") and depth == 0:
-            yield from _csv_members(payload, depth + 1)
-        elif low.endswith(".csv"):
-            yield name.rsplit("/", 1)[-1], payload.decode("utf-8", errors="ignore")
+        if nested:
+            yield from _csv_members(payload, f"{path}/")
+        else:
+            yield path, payload, None
+
+
+def _text_lines(payload: bytes) -> list[str]:
+    lines = re.split(r"\r\n|\n|\r", payload.decode("utf-8-sig", errors="ignore"))
+    return lines if lines[-1] else lines[:-1]
 
 
 def _unpack(batches):
     for pdf in batches:
-        for archive_name, content in zip(pdf["archive_name"], pdf["content"]):
-            for member, text in _csv_members(bytes(content or b"")):
-                lines = text.splitlines()
+        for *key, content in zip(*(pdf[c] for c in pdf.columns)):
+            about = dict(zip(pdf.columns, key))
+            for number, (path, payload, damage) in enumerate(_csv_members(bytes(content or b"")), 1):
+                about |= {"member_no": number, "member_path": path, "member_name": path.rsplit("/", 1)[-1]}
+                if damage:
+                    yield pd.DataFrame([{**about, "line_no": None, "line": None, "damage": damage}])
+                    continue
+                lines = _text_lines(payload)
                 for start in range(0, len(lines), CHUNK_LINES):
                     chunk = lines[start:start + CHUNK_LINES]
-                    yield pd.DataFrame({"archive_name": archive_name, "member_name": member,
-                                        "line_no": range(start + 1, start + len(chunk) + 1), "line": chunk})
+                    yield pd.DataFrame({**about, "line_no": range(start + 1, start + len(chunk) + 1), "line": chunk, "damage": None})
 
 
-def extract_members(archives: DataFrame) -> DataFrame:
-    """One row per line of every CSV member: (archive_name, member_name, line_no, line).
+def unpack_archives(archives: DataFrame) -> DataFrame:
+    """One row per line of every CSV member, and one per archive, inner zip or member that cannot be read.
 
-    ``archives`` has ``archive_name`` and binary ``content``.
+    ``archives`` has binary ``content``; its other columns are repeated on each row. Members are numbered in the
+    archive's order, as a path can occur twice. Where ``damage`` is set, the row tells what was skipped and why, and
+    ``member_path`` is empty for the archive itself.
     """
-    return archives.select("archive_name", "content").mapInPandas(_unpack, MEMBER_SCHEMA)
+    about = archives.drop("content")
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in about.schema), MEMBER_FIELDS])
+    return archives.select(*about.columns, "content").mapInPandas(_unpack, schema)
+
+
+def extract_members(archives: DataFrame) -> DataFrame:
+    """The lines of ``archives`` (``archive_name, content``) alone, each with its member's path and name."""
+    return unpack_archives(archives.select("archive_name", "content")).where("damage IS NULL") \
+        .select("archive_name", "member_path", "member_name", "line_no", "line")
 
 
 def read_archives(spark, path_glob: str) -> DataFrame:

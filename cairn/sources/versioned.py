@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 VERSION_PREFIX = "v="
 
 
-def versions(spark: SparkSession, target: str) -> list[int]:
-    """Complete version numbers under ``target`` (a listing of directory names, on the driver)."""
+def versions(spark: SparkSession, target: str, unfinished: bool = False) -> list[int]:
+    """Complete version numbers under ``target``, or all of them (a listing of directory names, on the driver)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,7 +24,7 @@ def versions(spark: SparkSession, target: str) -> list[int]:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX) and \
-                fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                (unfinished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(int(name[len(VERSION_PREFIX):]))
     return sorted(out)
 
@@ -37,3 +37,14 @@ def current_table(spark: SparkSession, target: str) -> DataFrame | None:
     """The latest complete version under ``target``, or None before the first write."""
     found = versions(spark, target)
     return spark.read.parquet(version_path(target, found[-1])) if found else None
+
+
+def write_version(table: DataFrame, target: str) -> DataFrame:
+    """Write ``table`` as the next version under ``target`` and return it as stored.
+
+    A broken-off write keeps its number, so the next one never meets its files. Of two writers at once one fails.
+    """
+    taken = versions(table.sparkSession, target, unfinished=True)
+    path = version_path(target, taken[-1] + 1 if taken else 1)
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.parquet(path)

@@ -111,7 +111,7 @@ def test_stream_equals_batch_and_survives_restart(spark, tables_dir, scratch):
     lines.where(F.col("archive_name") != archives[0]).write.parquet(os.path.join(landing, "part2"))
     streamed = run_incremental_ingest(spark, landing + "/*", lines.schema, target, ckpt)
     again = run_incremental_ingest(spark, landing + "/*", lines.schema, target, ckpt)
-    batch = dispatch.dispatch_incremental_ingest(spark, tables_dir)
+    batch = dispatch.merge_intervals(dispatch.parse_members(lines))
     assert sorted(streamed.collect()) == sorted(batch.collect()) == sorted(again.collect())
 
 
