@@ -148,3 +148,38 @@ def forest_forecast(features: DataFrame, key: str, date: str, feature_cols: Sequ
     top = F.array(*[F.struct(F.col(f"f{i}").alias("feature"), F.col(f"w{i}").alias("weight")) for i in range(3)])
     return fitted.select(key, "forecast_date", "predicted_return", "confidence", "mae", "signal",
                          F.filter(top, lambda s: s["feature"].isNotNull()).alias("top_features"))
+
+
+def period_forecasts(features: DataFrame, key: str, outcome: str, feature_cols: Sequence[str], target: str,
+                     period: str = "quarter", n_trees: int = 200, max_depth: int = 6, min_leaf: int = 5, seed: int = 42,
+                     min_rows: int = 100) -> DataFrame:
+    """Predictions for every calendar period from a forest that has only seen earlier ones.
+
+    ``outcome`` is the date on which a row's target is known. A row is tested in the period of that date and trains
+    the forests of all later periods of its key, so each (key, period) is fitted in a task of its own. The rows are
+    repeated once per later period, a number that the time span bounds. Returns ``key, test_period, outcome, target,
+    prediction, train_rows``; periods with fewer than ``min_rows`` training rows have none.
+    """
+    cols = list(feature_cols)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(outcome)
+        start = pdf["test_period"].iloc[0]
+        train, test = pdf[pdf[outcome] < start], pdf[pdf[outcome] >= start]
+        out = test[[key, "test_period", outcome, target]].assign(prediction=0.0, train_rows=len(train))
+        if len(train) < min_rows or test.empty:
+            return out.head(0)
+        known, unseen = _scale(train[cols].to_numpy(float), test[cols].to_numpy(float))
+        trees, _ = fit_forest(known, train[target].to_numpy(float), n_trees, max_depth, min_leaf, seed)
+        return out.assign(prediction=np.mean([_predict(tree, unseen) for tree in trees], axis=0))
+
+    own = F.trunc(outcome, period).alias("own_period")
+    rows = features.where(F.col(target).isNotNull()).select(key, outcome, *cols, target, own)
+    periods = rows.groupBy(key).agg(F.array_sort(F.collect_set("own_period")).alias("periods"))
+    later = F.filter("periods", lambda p: p >= F.col("own_period"))
+    # An explicit partition count keeps the fits apart; adaptive execution would coalesce the small shuffle.
+    parallelism = features.sparkSession.sparkContext.defaultParallelism * 4
+    spread = rows.join(periods, key).select(key, outcome, *cols, target, F.explode(later).alias("test_period"))
+    kind = features.schema[key].dataType.simpleString()
+    return spread.repartition(parallelism, key, "test_period").groupBy(key, "test_period").applyInPandas(
+        fit, f"{key} {kind}, test_period date, {outcome} date, {target} double, prediction double, train_rows long")

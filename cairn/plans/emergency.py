@@ -6,7 +6,7 @@ broadcast; encounter volumes only ever sit on the probe side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators.joins import join_checked
@@ -139,6 +139,35 @@ def orphan_facilities(clean: DataFrame) -> DataFrame:
                  F.max("arrival_ts").alias("last_arrival")))
 
 
+def bed_occupancy(clean: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Per facility and day: arrivals, patient hours, and the most patients present at once against the beds.
+
+    Stays are split at midnight, so a day is complete in itself. Arrivals and departures of one moment are netted
+    before they are summed up, so a patient who leaves as another arrives does not count beside them. The running sum is
+    over one facility's moments of one day.
+    """
+    stays = clean.where(~F.col("unknown_facility") & (F.col("departure_ts") > F.col("arrival_ts")))
+    first, last = F.to_date("arrival_ts"), F.to_date(F.col("departure_ts") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = stays.select("facility_code", "arrival_ts", "departure_ts", F.explode(F.sequence(first, last)).alias("day"))
+    midnight = F.col("day").cast("timestamp_ntz")
+    next_midnight = F.date_add("day", 1).cast("timestamp_ntz")
+    parts = days.select("facility_code", "day", (F.col("arrival_ts") >= midnight).alias("arrived"),
+                        F.greatest("arrival_ts", midnight).alias("start"), F.least("departure_ts", next_midnight).alias("end"))
+    totals = parts.groupBy("facility_code", "day").agg(
+        F.count_if("arrived").alias("arrivals"),
+        (F.sum(F.expr("timestampdiff(MICROSECOND, start, end)")) / 3.6e9).alias("patient_hours"))
+    moves = F.array(F.struct(F.col("start").alias("moment"), F.lit(1).alias("change")),
+                    F.struct(F.col("end").alias("moment"), F.lit(-1).alias("change")))
+    net = parts.select("facility_code", "day", F.inline(moves)).groupBy("facility_code", "day", "moment").agg(F.sum("change").alias("change"))
+    present = F.sum("change").over(Window.partitionBy("facility_code", "day").orderBy("moment"))
+    peaks = net.withColumn("present", present).groupBy("facility_code", "day").agg(
+        F.max("present").alias("peak_patients"), F.min_by("moment", F.struct(-F.col("present"), F.col("moment"))).alias("peak_at"))
+    beds = facilities.select("facility_code", "bed_count")
+    return join_checked(totals.join(peaks, ["facility_code", "day"]), beds, "facility_code", "left").select(
+        "facility_code", "day", "arrivals", "patient_hours", "peak_patients", "peak_at", "bed_count",
+        F.try_divide(100.0 * F.col("peak_patients"), F.col("bed_count")).alias("peak_occupancy_pct"))
+
+
 def publish_workbook(raw: DataFrame, facilities: DataFrame, target: str) -> None:
     """Write the classified encounters, headline KPIs and breakdowns."""
     classified = classify_encounters(clean_encounters(raw, facilities))
@@ -171,6 +200,10 @@ def ed_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     return encounter_breakdowns(classify_encounters(_clean(spark, root)))
 
 
+def ed_bed_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    return bed_occupancy(_clean(spark, root), read_table(spark, root, "facilities"))
+
+
 def ed_orphan_facilities(spark: SparkSession, root: str) -> DataFrame:
     return orphan_facilities(_clean(spark, root))
 

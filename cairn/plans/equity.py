@@ -9,6 +9,7 @@ joined on date.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from cairn.operators.joins import join_checked
 from cairn.operators.ranking import global_row_number
 from cairn.operators.timeseries import (guarded, latest_per_key, ratio_return, running_drawdown,
                                         series_window, trailing)
-from cairn.session import materialise
+from cairn.operators.warehouse import merge_columns
+from cairn.session import checkpoint_root, materialise
 from cairn.sources.tables import read_table
-from cairn.sources.versioned import current_table, version_path, versions
+from cairn.sources.versioned import current_table, version_path, versions, write_version
 
 MARKET = "^MKT"
 PRICE_COLS = ("open", "high", "low", "close")
@@ -188,7 +190,7 @@ def indicators(accepted: DataFrame) -> DataFrame:
         (close / F.max(close).over(trailing(w, 252)) - 1).alias("dist_52w_high"),
         (close / F.min(close).over(trailing(w, 252)) - 1).alias("dist_52w_low"),
         (F.avg(close).over(trailing(w, 10)) / F.avg(close).over(trailing(w, 50)) - 1).alias("ma_crossover"),
-        F.lead("daily_return").over(w).alias("target"),
+        F.lead("daily_return").over(w).alias("target"), F.lead("date").over(w).alias("outcome_date"),
     )
     return out
 
@@ -203,8 +205,8 @@ def market_context(accepted: DataFrame) -> DataFrame:
                     .alias("market_return_5d")))
 
 
-def feature_matrix(accepted: DataFrame) -> DataFrame:
-    """Eleven features per company bar and the next bar's return as target.
+def feature_matrix(accepted: DataFrame, *more: str) -> DataFrame:
+    """Eleven features per company bar and the next bar's return as target, with ``more`` columns of ``indicators``.
 
     The market series has one row per trading date. It is joined by its
     checked size, so the bars of all tickers are not gathered by date.
@@ -214,7 +216,7 @@ def feature_matrix(accepted: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for f in FEATURES:
         complete = complete & F.col(f).isNotNull()
-    return joined.where(complete).select("ticker", "date", *FEATURES, "target")
+    return joined.where(complete).select("ticker", "date", *FEATURES, "target", *more)
 
 
 def return_risk(accepted: DataFrame, n: int = RISK_WINDOW, min_returns: int = MIN_RISK_RETURNS) -> DataFrame:
@@ -302,6 +304,48 @@ def portfolio_risk(risk: DataFrame, beta: DataFrame, latest_fund: DataFrame) ->
         F.bround("mr", 4).alias("mean_var_95"))
 
 
+def portfolio_var(accepted: DataFrame, latest_fund: DataFrame, n: int = RISK_WINDOW,
+                  min_returns: int = MIN_RISK_RETURNS) -> DataFrame:
+    """Volatility and value at risk of the capital-weighted portfolio and of each sector in it.
+
+    Companies are weighted by market value and averaged per day before any spread is measured, so moves that cancel
+    out count as diversification. Returns are first summed per day and sector, and both grains are built from those
+    sums, so the bars are read once.
+    """
+    value = F.col("market_cap")
+    companies = latest_fund.where((value > 0) & (value < float("inf"))).select("ticker", "sector", "market_cap")
+    bars = join_checked(accepted.where(F.col("ticker") != MARKET).select("ticker", "date", "daily_return"), companies, "ticker")
+    per_company = bars.groupBy("ticker", "sector", "market_cap").agg(F.lit(1).alias("k")).drop("k")
+    days = bars.groupBy("date", "sector").agg(F.sum(F.col("daily_return") * value).alias("gain"), F.sum(value).alias("capital"))
+    # One row per trading date: bounded by the time span.
+    recent = days.select("date").distinct().orderBy(F.desc("date")).limit(n)
+    scopes = F.array(F.struct(F.lit("portfolio").alias("scope"), F.lit(None).cast("string").alias("sector")),
+                     F.struct(F.lit("sector").alias("scope"), F.col("sector").alias("sector")))
+
+    def by_scope(df: DataFrame, *columns: str) -> DataFrame:
+        return df.withColumn("__s", F.explode(scopes)).select("__s.scope", "__s.sector", *columns)
+    returns = by_scope(days.join(F.broadcast(recent), "date"), "date", "gain", "capital").groupBy("scope", "sector", "date").agg(
+        (F.sum("gain") / F.sum("capital")).alias("r"))
+    spread = returns.groupBy("scope", "sector").agg(
+        F.count("r").alias("n"), (F.stddev_samp("r") * math.sqrt(252)).alias("volatility_annual"),
+        F.percentile("r", 0.05).alias("var_95"), F.percentile("r", 0.01).alias("var_99")).where(F.col("n") >= min_returns)
+    weights = by_scope(per_company, "market_cap").groupBy("scope", "sector").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("market_cap").alias("capital"))
+    total = weights.where(F.col("scope") == "portfolio").select(F.col("capital").alias("total"), F.lit(1).alias("__k"))
+    weights = weights.withColumn("__k", F.lit(1)).join(F.broadcast(total), "__k") \
+        .select(F.col("scope").alias("__scope"), F.col("sector").alias("__sector"), "companies", (F.col("capital") / F.col("total")).alias("capital_weight"))
+    same = (F.col("scope") == F.col("__scope")) & F.col("sector").eqNullSafe(F.col("__sector"))
+    return spread.join(weights, same).select("scope", "sector", "companies", "capital_weight", "volatility_annual", "var_95", "var_99")
+
+
+def store_forecasts(forecasts: DataFrame, target: str) -> DataFrame:
+    """Keep one forecast per ticker and forecast date under ``target``; forecasting a date again replaces it."""
+    stored = current_table(forecasts.sparkSession, target)
+    keys = ["ticker", "forecast_date"]
+    return write_version(forecasts if stored is None else merge_columns(
+        stored, forecasts, keys, replace=[c for c in forecasts.columns if c not in keys]), target)
+
+
 def risk_adjust(forecasts: DataFrame, risk: DataFrame) -> DataFrame:
     """Risk-adjusted score and a CONFIRM / DOWNGRADE / BLOCK decision per ticker.
 
@@ -436,7 +480,8 @@ def equity_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def equity_forest_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return _forecasts(spark, root)
+    """Each ticker's forecast as written to the forecast table."""
+    return store_forecasts(_forecasts(spark, root), f"{checkpoint_root(spark)}/forecasts-{uuid.uuid4().hex}")
 
 
 def equity_return_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -461,6 +506,10 @@ def equity_portfolio_risk(spark: SparkSession, root: str) -> DataFrame:
                           latest_fundamentals(read_table(spark, root, "fundamentals")))
 
 
+def equity_portfolio_var(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio_var(_accepted(spark, root), latest_fundamentals(read_table(spark, root, "fundamentals")))
+
+
 def equity_decision_universe(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root)
     acc = validate_bars(store)
