@@ -8,31 +8,26 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.joins import join_checked
+from cairn.sources.csv_records import csv_records, read_lines, split_fields
 from cairn.sources.tables import path_exists
 
-_CSV_FIELDS = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 
 def file_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The first line of every file, as (source_file, names).
+    """The first line of every file, as (source_path, source_file, names).
 
     Only the split that starts each file is searched, and only its first
     line is kept; the names are split on commas outside quotes, unquoted and
     stripped of a byte-order mark.
     """
-    text = spark.read.text(list(paths)).select(
-        "value", F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__id"))
-    first = (text.where(F.col("__start") == 0).groupBy("source_file")
+    text = read_lines(spark, paths).withColumn("__id", F.monotonically_increasing_id())
+    first = (text.where(F.col("split") == 0).groupBy("source_path", "source_file")
              .agg(F.min_by("value", "__id").alias("header")))
-    names = F.transform(F.split(F.regexp_replace("header", "^\ufeff", ""), _CSV_FIELDS),
-                        lambda n: F.regexp_replace(n, r'^"|"$', ""))
-    return first.select("source_file", names.alias("names"))
+    return first.select("source_path", "source_file", split_fields(F.regexp_replace("header", r"\A\x{FEFF}|\r\z", "")).alias("names"))
 
 
 def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> None:
@@ -53,32 +48,22 @@ def check_headers(spark: SparkSession, paths: Sequence[str], columns: Sequence[s
 
 
 def scan_raw_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Every field as text plus ``source_file`` and ``source_line`` (the header is line 1).
+    """Every field as text plus the lineage of its record, after checking the headers.
 
-    See ``_scan_lines``; files of one name in different folders are numbered apart.
+    A record may run over several lines. ``source_line`` is its first line and ``last_line`` its last (the header is
+    line 1), ``source_row_number`` its place among the records. A blank field stays '' (it is data, not missing) while
+    the absent trailing fields of a truncated record are NULL. Files of one name in different folders are numbered
+    apart.
     """
-    return _scan_lines(spark, paths, columns).drop("source_path")
-
+    return _scan_records(spark, paths, columns).drop("source_path")
 
-def _scan_lines(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The fields and lineage of every line, and the full ``source_path`` of its file.
 
-    Lines are read with the text source and split on commas outside double
-    quotes, so a blank field stays '' (it is data, not missing) while the
-    absent trailing fields of a truncated line are NULL. Line numbers follow
-    each file's (split offset, position) order, so large files may be split
-    across tasks; the numbering window holds one file.
-    """
+def _scan_records(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
     check_headers(spark, paths, columns)
-    text = spark.read.text(list(paths)).select(
-        "value", F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_path").alias("source_path"),
-        F.col("_metadata.file_block_start").alias("__start"), F.monotonically_increasing_id().alias("__id"))
-    w = Window.partitionBy("source_path").orderBy("__start", "__id")
-    numbered = text.withColumn("source_line", F.row_number().over(w).cast("int")).where(F.col("source_line") > 1)
-    fields = F.transform(F.split("value", _CSV_FIELDS),
-                         lambda f: F.regexp_replace(F.regexp_replace(f, r'^"|"$', ""), '""', '"'))
-    parts = numbered.select("source_file", "source_path", "source_line", fields.alias("__f"))
-    return parts.select(*[F.get("__f", i).alias(c) for i, c in enumerate(columns)], "source_file", "source_line", "source_path")
+    return csv_records(spark, paths).where(F.col("record_number") > 1).select(
+        *[F.get("fields", i).alias(c) for i, c in enumerate(columns)], "source_file",
+        F.col("first_line").cast("int").alias("source_line"), F.col("last_line").cast("int").alias("last_line"),
+        F.col("record_number").alias("source_row_number"), "source_path")
 
 
 def scan_keyed_csv(spark: SparkSession, paths: Sequence[str], key_pattern: str, key_name: str,
@@ -86,26 +71,25 @@ def scan_keyed_csv(spark: SparkSession, paths: Sequence[str], key_pattern: str,
     """One file per key (for example a region and month): headers normalised, key taken from the file name.
 
     Header names are trimmed and lower-cased before ``required`` is checked
-    (case is ignored); ``rename`` maps normalised names to output names.
+    (case is ignored); ``rename`` maps normalised names to output names. Each
+    file is read by its own header, also where files share a name. Blank and
+    absent fields are NULL.
     """
     heads = file_headers(spark, paths).select(
-        "source_file", F.transform("names", lambda n: F.lower(F.trim(n))).alias("names"))
+        "source_path", "source_file", F.transform("names", lambda n: F.lower(F.trim(n))).alias("names"))
     req = F.array(*[F.lit(c.lower()) for c in required])
     bad = heads.where(F.size(F.array_except(req, "names")) > 0).select(
         "source_file", F.array_except(req, "names").alias("missing")).collect()  # one row per bad file
     if bad:
         raise ValueError("missing required columns: " + "; ".join(f"{r.source_file}: {list(r.missing)}" for r in bad))
-    # Spark names all files' columns after one header, so files are read together only where theirs are equal.
-    by_header = heads.groupBy("names").agg(F.collect_set("source_file").alias("files")).collect()
-    parts = []
-    for header in by_header:
-        chosen = [p for p in paths if p.rsplit("/", 1)[-1] in set(header.files)]
-        fields = ", ".join(f"`{i}` string" for i in range(len(header.names)))
-        raw = spark.read.schema(fields).option("header", True).option("enforceSchema", True).csv(chosen)
-        parts.append(raw.select(*(F.col(f"`{i}`").alias((rename or {}).get(c, c)) for i, c in enumerate(header.names)),
-                                F.col("_metadata.file_name").alias("source_file")))
-    df = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    return df.withColumn(key_name, F.regexp_extract("source_file", key_pattern, 1))
+    listed = heads.select(F.posexplode("names").alias("at", "name")).groupBy("name").agg(F.min("at").alias("at")) \
+        .orderBy("at", "name").collect()  # one row per column
+    records = join_checked(csv_records(spark, paths).where(F.col("record_number") > 1), heads.drop("source_file"), "source_path")
+
+    def field(name: str) -> Column:
+        return F.nullif(F.get("fields", F.array_position("names", F.lit(name)).cast("int") - 1), F.lit(""))
+    return records.select(*[field(c.name).alias((rename or {}).get(c.name, c.name)) for c in listed], "source_file",
+                          F.regexp_extract("source_file", key_pattern, 1).alias(key_name))
 
 
 def file_checksums(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -139,7 +123,7 @@ def load_batch_once(spark: SparkSession, paths: Sequence[str], columns: Sequence
     todo = spark.createDataFrame(chosen, "path string, source_path string, file_sha256 string")
     counts = spark.createDataFrame([], "file_sha256 string, rows long")
     if chosen:
-        (_scan_lines(spark, [path for path, _, _ in chosen], columns)
+        (_scan_records(spark, [path for path, _, _ in chosen], columns)
          .join(todo.drop("path"), "source_path").drop("source_path")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_sha256").parquet(raw_path))
         counts = (spark.read.parquet(raw_path).join(todo.select("file_sha256"), "file_sha256", "left_semi")

@@ -1,17 +1,21 @@
 """Readers and marts on damaged or unusual input; all rows are made up for the tests."""
 
+import csv
 import datetime as dt
 import io
+import random
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.plans.catalogue import validate_payloads
 from cairn.plans.dispatch import archive_lines, file_links, listed_archives, merge_intervals, parse_members
 from cairn.plans.housing_warehouse import relative_price, volume_anomalies
 from cairn.sources.archives import extract_members
+from cairn.sources.csv_records import csv_records
 from cairn.sources.dispatch_reports import keyed_records, pair_price_demand
-from cairn.sources.files import load_batch_once, scan_keyed_csv
+from cairn.sources.files import check_headers, load_batch_once, scan_keyed_csv
 
 
 def report(spark, lines):
@@ -73,6 +77,37 @@ def test_files_may_order_their_columns_differently(spark, tmp_path):
         ("R1", "R1", "10", "7000"), ("R2", "R2", "20", "8000")]
 
 
+def test_files_of_one_name_are_read_by_their_own_headers(spark, tmp_path):
+    for folder, text in (("a", "region,price,demand\nR,10,7000\n"), ("b", "demand,region,price\n8000,R,\n")):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "P_R.csv").write_text(text)
+    got = scan_keyed_csv(spark, [str(tmp_path / f / "P_R.csv") for f in "ab"], r"P_(\w+)\.csv", "key", ["region"])
+    assert sorted((r["demand"], r["price"], r["key"]) for r in got.collect()) == [("7000", "10", "R"), ("8000", None, "R")]
+    with pytest.raises(ValueError, match=r"P_R.csv: missing \['x'\].*; P_R.csv: missing \['x'\]"):
+        check_headers(spark, [str(tmp_path / "*" / "P_R.csv")], ["region", "price", "demand", "x"])
+
+
+@pytest.mark.parametrize("split", [7, 16, 50, 10_000])
+def test_records_over_several_lines_survive_any_split(spark, tmp_path, split):
+    rng = random.Random(split)
+    parts = ["a", ",", '"', "\n", "é", " ", "\n\n", '""', "x,y", "\r\n."]
+    for name in ("f.csv", "g.csv"):
+        rows = [["id", "note"]] + [[str(i), "".join(rng.choice(parts) for _ in range(rng.randrange(7)))] for i in range(60)]
+        data = io.StringIO()
+        csv.writer(data, lineterminator="\n", quoting=csv.QUOTE_MINIMAL).writerows(rows)
+        (tmp_path / name).write_bytes(b"\xef\xbb\xbf" + data.getvalue().encode())
+        want, line = [], 1
+        for number, row in enumerate(rows, 1):
+            last = line + sum(field.count("\n") for field in row)
+            want.append((number, line, last, row))
+            line = last + 1
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+        session.conf.set("spark.sql.files.openCostInBytes", "1")
+        got = csv_records(session, [str(tmp_path / "*.csv")]).where(F.col("source_file") == name).orderBy("record_number").collect()
+        assert [(r["record_number"], r["first_line"], r["last_line"], r["fields"]) for r in got] == want
+
+
 def test_equal_files_in_one_run_load_once(spark, tmp_path):
     for name in ("a.csv", "b.csv"):
         (tmp_path / name).write_text("id,name\n1,x\n2,y\n")
