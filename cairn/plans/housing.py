@@ -12,6 +12,7 @@ Jobs that need only some fields parse first and then keep one row per line
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from cairn.functions import codes, dates, numbers, text
 from cairn.operators.joins import join_checked
 from cairn.operators.stats import pct
+from cairn.sources.files import load_batch_once
 from cairn.sources.tables import read_table
 
 # The 37 source columns of a listing extract, in file order.
@@ -105,6 +107,15 @@ def raw_layer(raw: DataFrame) -> DataFrame:
                     row_hash().alias("source_row_hash"), *SOURCE_COLUMNS))
 
 
+def load_files(spark: SparkSession, paths: Sequence[str], store: str, source_system: str = "listing extracts") -> DataFrame:
+    """Load extract files into the raw table under ``store`` and return the table with its row hashes.
+
+    A file with other columns fails the load, one with content that the ledger knows adds nothing.
+    """
+    load_batch_once(spark, paths, SOURCE_COLUMNS, f"{store}/ledger", f"{store}/raw", source_system)
+    return spark.read.parquet(f"{store}/raw").withColumn("source_row_hash", row_hash())
+
+
 # ----------------------------------------------------------- standardisation
 
 def text_columns() -> list[Column]:
