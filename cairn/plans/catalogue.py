@@ -7,12 +7,15 @@ payload is inspected where it is stored and never passes through the driver.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.session import checkpoint_root, materialise
+from cairn.sources.payload_store import writer
 from cairn.sources.tables import read_table
+from cairn.sources.versioned import current_table, write_version
 
 ALLOWED_FORMATS = ("CSV",)
 # Substrings of the case-folded "name url" text that classify a resource, in order.
@@ -156,28 +159,35 @@ def append_manifest(versions: DataFrame, manifest: DataFrame | None) -> tuple[Da
     return new, counts
 
 
-def store_payloads(validated: DataFrame, new_versions: DataFrame, root: str) -> None:
-    """Write each new payload once under ``root``/local_path; an existing file is never rewritten.
+def store_payloads(validated: DataFrame, versions: DataFrame, root: str) -> int:
+    """Write each payload of ``versions`` to ``root``/local_path from the tasks; returns how many were written.
 
-    Executors write their own partitions, so ``root`` must be a folder every
-    executor sees (a shared mount).
+    The path names the content, so an existing file is the same file and is never written again.
     """
     payloads = (validated.where(F.col("status") == "valid")
-                .withColumn("sha256", F.sha2("body", 256))
-                .join(new_versions.select("resource_id", "sha256", "local_path"), ["resource_id", "sha256"])
-                .dropDuplicates(["local_path"]).select("local_path", "body"))
-
-    def write_partition(rows):
-        for r in rows:
-            path = os.path.join(root, r["local_path"])
-            if os.path.exists(path):
-                continue
-            os.makedirs(os.path.dirname(path), exist_ok=True)
-            tmp = f"{path}.partial-{os.getpid()}"
-            with open(tmp, "wb") as fh:
-                fh.write(bytes(r["body"]))
-            os.replace(tmp, path)
-    payloads.foreachPartition(write_partition)
+                .select("resource_id", F.sha2("body", 256).alias("sha256"), "body")
+                .join(versions.select("resource_id", "sha256", "local_path"), ["resource_id", "sha256"])
+                .groupBy("local_path").agg(F.any_value("body").alias("body")))
+
+    # One aggregate, so that the tasks run once.
+    return payloads.mapInArrow(writer(root), "written boolean").agg(F.count_if("written")).first()[0]
+
+
+def keep_payloads(validated: DataFrame, resources: DataFrame, target: str) -> dict[str, object]:
+    """Store unseen payloads under ``<target>/files`` and list them in the manifest under ``<target>/manifest``.
+
+    Files are written before the manifest names them, and the manifest is keyed by resource and content, so a run that
+    is repeated, also after it broke off, adds nothing twice. Returns the manifest and the run's new and known files.
+    """
+    manifest_dir = f"{target}/manifest"
+    manifest = current_table(validated.sparkSession, manifest_dir)
+    versions = materialise(version_payloads(validated, resources), "payload-versions")
+    new, counts = append_manifest(versions, manifest)
+    found = counts.first()
+    if found.new_files or manifest is None:
+        store_payloads(validated, new, f"{target}/files")
+        manifest = write_version(new if manifest is None else manifest.unionByName(new), manifest_dir)
+    return {"manifest": manifest, "new_files": found.new_files, "known_files": found.known_files}
 
 
 def ingest_run(docs: DataFrame, files: DataFrame, manifest: DataFrame | None = None) -> DataFrame:
@@ -218,8 +228,10 @@ def payload_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_versioning(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest after storing every landed payload."""
     validated = validate_payloads(read_table(spark, root, "landed_files"))
-    return version_payloads(validated, catalogue_resources(read_table(spark, root, "catalogue_docs")))
+    resources = catalogue_resources(read_table(spark, root, "catalogue_docs"))
+    return keep_payloads(validated, resources, f"{checkpoint_root(spark)}/payloads-{uuid.uuid4().hex}")["manifest"]
 
 
 def catalogue_ingest_run(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from cairn.plans import catalogue
 from cairn.sources.files import load_batch_once, scan_raw_csv
+from cairn.sources.versioned import versions
 
 HEADER = b"Facility_Code,Facility_Name,Report_Month,Specialty_Code\n"
 T = dt.datetime(2025, 7, 1)
@@ -54,6 +55,24 @@ def test_versioning_counts_each_content_once(spark):
     assert tuple(counts2.collect()[0]) == (0, 2)
 
 
+def test_a_second_run_writes_no_payload_and_no_manifest_row(spark, scratch):
+    files = payloads(spark, [("text/csv", HEADER + b"1,a,2024-01,X\n"), ("text/csv", HEADER + b"2,b,2024-01,X\n"), (None, b"")])
+    resources = spark.createDataFrame([("d", "r0", "category")], "dataset_id string, resource_id string, kind string")
+    checked = catalogue.validate_payloads(files)
+    first = catalogue.keep_payloads(checked.where("resource_id = 'r0'"), resources, scratch)
+    assert (first["new_files"], first["known_files"]) == (1, 0)
+    stored = os.path.join(scratch, "files", first["manifest"].first()["local_path"])
+    with open(stored, "rb") as fh:
+        assert fh.read() == HEADER + b"1,a,2024-01,X\n"
+    os.utime(stored, (1, 1))
+    for new, known in ((1, 1), (0, 2)):
+        run = catalogue.keep_payloads(checked, resources, scratch)
+        assert (run["new_files"], run["known_files"], run["manifest"].count()) == (new, known, 2)
+    assert os.path.getmtime(stored) == 1 and versions(spark, scratch + "/manifest") == [1, 2]
+    # After a run that broke off before its manifest was written, the files are found in place.
+    assert catalogue.store_payloads(checked, run["manifest"], scratch + "/files") == 0
+
+
 def test_safe_names(spark):
     df = spark.createDataFrame([("category waitlist 0.csv",), ("..__",), ("a b.CSV",), ("data.xlsx",)], "file_name string")
     assert [r[0] for r in df.select(catalogue.safe_name()).collect()] == [

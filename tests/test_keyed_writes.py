@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.warehouse import merge_columns
-from cairn.plans import dispatch, housing, housing_sales
+from cairn.plans import dispatch, housing, housing_checks, housing_sales
 from cairn.sources.versioned import current_table, versions, write_version
 
 DAY = dt.datetime(2025, 3, 2)
@@ -128,3 +128,21 @@ def test_rejects_are_replaced_by_key_and_keep_their_listing(spark, scratch):
                  ("a", 4, {"listing_id": "", **dated})]
     assert load(3, *corrected) == [(2, "L2", ["invalid_sale_date", "invalid_state"], 3), (3, "L3", ["invalid_state"], 2),
                                    (4, None, ["missing_listing_id"], 3)]
+
+
+def test_check_results_are_stored_before_a_failure_and_expire(spark, scratch):
+    facts = spark.createDataFrame([("h1", "L1", 5.0, 90, "A", "x"), ("h1", "L2", None, 30, "B", "x"), ("h2", None, 7.0, 90, "A", None)],
+                                  "event_hash string, listing_id string, sale_price_aud double, quality_score int, place string, kind string")
+    dimensions = {"place": spark.createDataFrame([("A",), ("A",)], "place string"), "kind": spark.createDataFrame([("x",)], "kind string")}
+    results = housing_checks.warehouse_checks(spark.range(5), spark.range(3), facts, dimensions)
+    assert rows(results, "test_name", "failure_count", "passed") == [
+        ("fact_event_hash_unique", 1, False), ("fact_foreign_keys_resolve", 2, False), ("fact_required_values", 2, False),
+        ("low_quality_fact_rows", 1, True), ("raw_to_staging_reconciliation", 2, False)]
+    good = housing_checks.warehouse_checks(spark.range(3), spark.range(3), facts.limit(1), dimensions)
+    day = dt.date(2026, 1, 1)
+    assert housing_checks.record_checks(good, scratch + "/h", day).count() == 5
+    with pytest.raises(housing_checks.FailedChecks, match="2026-04-01: fact_required_values \\(2\\)"):
+        housing_checks.record_checks(results, scratch + "/h", day + dt.timedelta(days=90))
+    assert current_table(spark, scratch + "/h").count() == 10
+    assert rows(housing_checks.record_checks(good, scratch + "/h", day + dt.timedelta(days=91)).groupBy("tested_on").count()) == [
+        (dt.date(2026, 4, 1), 5), (dt.date(2026, 4, 2), 5)]
