@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.plans import dispatch
 from cairn.sources.dispatch_reports import pair_price_demand
+from cairn.streaming import ingest
 from cairn.streaming.ingest import run_incremental_ingest
 
 T0 = dt.datetime(2025, 3, 1, 0, 5)
@@ -158,3 +159,32 @@ def test_training_refuses_small_inputs(spark, tables_dir):
         assert "refusing to train" in str(exc)
     else:
         raise AssertionError("training on 100 rows should be refused")
+
+
+def test_late_files_change_the_snapshots_from_their_landing_day_on(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_AFTER", 2)
+
+    def land(day, name, *values):
+        """A made-up report file with the price of each (minute, price)."""
+        lines = ['I,DISPATCH,PRICE,1,SETTLEMENTDATE,RUNNO,REGIONID,X,Y,RRP', 'I,DISPATCH,REGIONSUM,1,SETTLEMENTDATE,RUNNO,REGIONID,X,Y,TOTALDEMAND']
+        for minute, price in values:
+            key = f'"2025/03/01 00:{minute:02d}:00",1,AAA1,1,0'
+            lines += [f"D,DISPATCH,PRICE,1,{key},{price}", f"D,DISPATCH,REGIONSUM,1,{key},500"]
+        report_lines(spark, name, T0 + dt.timedelta(days=day), lines).coalesce(1).write.mode("append").parquet(scratch + "/landing")
+
+    def snapshots():
+        schema = spark.read.parquet(scratch + "/landing").schema
+        ingest.run_incremental_ingest(spark, scratch + "/landing", schema, scratch + "/t", scratch + "/c")
+        got = ingest.daily_snapshots(ingest.stored_days(spark, scratch + "/t")).orderBy("snapshot_date").collect()
+        return [(r.snapshot_date.day, r.intervals, r.added, r.corrected, r.mean_price_mwh) for r in got]
+    land(0, "a.CSV", (5, 10), (10, 20))
+    land(3, "d.CSV", (5, 40), (10, 20))
+    assert snapshots() == [(1, 2, 2, 0, 15.0), (4, 2, 0, 1, 30.0)]
+    land(1, "b.CSV", (5, 40), (15, 60))                          # reaches the stream after d.CSV
+    land(2, "c.CSV")
+    for _ in range(2):
+        assert snapshots() == [(1, 2, 2, 0, 15.0), (2, 3, 1, 1, 40.0), (3, 3, 0, 0, 40.0), (4, 3, 0, 0, 40.0)]
+    first = ingest.interval_table(spark, scratch + "/t", as_of=dt.date(2025, 3, 1))
+    assert sorted(float(r.dispatch_price_mwh) for r in first.collect()) == [10.0, 20.0]
+    read = ingest.interval_table(spark, scratch + "/t").inputFiles()
+    assert read and not any("/log/" in path for path in read)     # the snapshots are read without the log
