@@ -131,6 +131,14 @@ def fill_gaps(aligned: DataFrame, limit: int = FILL_LIMIT_ROWS, climate=MONTHLY_
         .alias("temperature_source"))
 
 
+def store_observations(filled: DataFrame, target: str) -> DataFrame:
+    """Upsert cleaned intervals into the table under ``target``; the values of a known interval are replaced."""
+    stored = current_table(filled.sparkSession, target)
+    keys = ["region_id", "settlement_date"]
+    return write_version(filled if stored is None else merge_columns(
+        stored, filled, keys, replace=[c for c in filled.columns if c not in keys]), target)
+
+
 # ------------------------------------------------------------------ features
 
 def feature_rows(filled: DataFrame, horizon: int = HORIZON_ROWS) -> DataFrame:
@@ -412,7 +420,8 @@ def dispatch_weather_asof(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dispatch_gap_fill(spark: SparkSession, root: str) -> DataFrame:
-    return _filled(spark, root)
+    """The cleaned observation table after storing every interval."""
+    return store_observations(_filled(spark, root), f"{checkpoint_root(spark)}/observations-{uuid.uuid4().hex}")
 
 
 def dispatch_feature_rows(spark: SparkSession, root: str) -> DataFrame:

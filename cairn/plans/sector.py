@@ -7,13 +7,17 @@ is the sector of its latest fundamentals snapshot that names one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators.ranking import global_row_number, top_k
 from cairn.operators.stats import round_dec
 from cairn.operators.timeseries import latest_per_key, series_window, trailing
+from cairn.session import checkpoint_root
 from cairn.sources.tables import read_table
+from cairn.sources.versioned import current_table, write_version
 
 MARKET = "^MKT"
 
@@ -92,14 +96,31 @@ def refresh_dimensions(incoming: DataFrame, sectors: DataFrame, companies: DataF
     return sectors.unionByName(new_sectors), companies.unionByName(new_companies)
 
 
-def replace_prices(prices: DataFrame, target: str) -> None:
-    """Replace every price row of the incoming tickers and leave other tickers alone.
+def publish_prices(bars: DataFrame, fundamentals: DataFrame, target: str, load: int) -> DataFrame:
+    """Replace the stored price history of every company in ``bars``, leave all others alone, and return the price table.
 
-    The table is partitioned by ticker and written with dynamic partition
-    overwrite, so only the partitions of incoming tickers are rewritten.
+    New companies and sectors are added to ``<target>/companies`` and ``<target>/sectors``; a stored company keeps its
+    sector, and one without any is not loaded. Each table is written as a new version, so readers see whole loads only.
     """
-    (prices.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ticker").parquet(target))
+    spark = bars.sparkSession
+    incoming = bars.where(F.col("ticker") != MARKET).select("ticker").distinct()
+    known = incoming.join(company_sectors(fundamentals), "ticker")
+    companies, sectors, prices = (current_table(spark, f"{target}/{name}") for name in ("companies", "sectors", "prices"))
+    sectors, companies = refresh_dimensions(known, known.select("sector").limit(0) if sectors is None else sectors,
+                                            known.limit(0) if companies is None else companies)
+    write_version(sectors, f"{target}/sectors")
+    companies = write_version(companies, f"{target}/companies")
+    new = kept_bars(bars).join(companies.select("ticker"), "ticker", "left_semi").select("ticker", "date", "close", F.lit(load).alias("loaded_by"))
+    if prices is not None:
+        new = prices.join(incoming, "ticker", "left_anti").unionByName(new)
+    return write_version(new, f"{target}/prices")
+
+
+def published_returns(prices: DataFrame, companies: DataFrame) -> DataFrame:
+    """The stored prices with their company's sector and the percent change since the bar before."""
+    change = F.col("close") / F.lag("close").over(_by_ticker()) - 1
+    return prices.withColumn("daily_return_pct", round_dec(change * 100, 4, 10)).join(companies, "ticker") \
+        .select("ticker", "date", "sector", "close", "daily_return_pct", "loaded_by")
 
 
 # ---------------------------------------------------------------- entry points
@@ -112,6 +133,19 @@ def sector_report_refresh(spark: SparkSession, root: str) -> DataFrame:
     return sector_summary(_returns(spark, root))
 
 
+def sector_price_publish(spark: SparkSession, root: str, revised_from: str = "2026-04-01", extract_from: str = "2025-01-01") -> DataFrame:
+    """The price table after a full load and one that brings only companies with bars revised since, in a shorter extract."""
+    bars, funds = read_table(spark, root, "equity_bars"), read_table(spark, root, "fundamentals")
+    target = f"{checkpoint_root(spark)}/prices-{uuid.uuid4().hex}"
+    before = F.col("fetched_at") < F.lit(revised_from).cast("timestamp_ntz")
+    publish_prices(bars.where(before), funds.where(before), target, 1)
+    revised = bars.groupBy("ticker", "date").agg(F.count_distinct("fetched_at").alias("n"), F.max("fetched_at").alias("fetched_at")) \
+        .where((F.col("n") > 1) & ~before).select("ticker").distinct()
+    extract = bars.where(F.col("date") >= F.lit(extract_from).cast("date")).join(revised, "ticker", "left_semi")
+    prices = publish_prices(extract, funds, target, 2)
+    return published_returns(prices, current_table(spark, f"{target}/companies"))
+
+
 def sector_company_returns(spark: SparkSession, root: str) -> DataFrame:
     return company_summary(_returns(spark, root))
 

@@ -10,7 +10,9 @@ format does.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +64,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``source_path, source_file, record_number, first_line, last_line, fields`` of every record of the files.
+    """``source_path, source_file, record_number, first_line, last_line, text, fields`` of every record of the files.
 
     Records and lines are numbered from 1, the header being record 1. A byte-order mark and carriage returns before
     line feeds are left out.
@@ -87,5 +89,33 @@ def csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     joined = placed.where(~alone).groupBy(*record).agg(
         F.min("line").alias("first_line"), F.max("line").alias("last_line"), F.array_join(parts["value"], "\n").alias("text"))
     single = placed.where(alone).select(*record, F.col("line").alias("first_line"), F.col("line").alias("last_line"), F.col("value").alias("text"))
-    return single.unionByName(joined).select(
-        *record, "first_line", "last_line", split_fields(F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")).alias("fields"))
+    text = F.regexp_replace("text", r"\A\x{FEFF}|\r\z", "")
+    return single.unionByName(joined).select(*record, "first_line", "last_line", text.alias("text"), split_fields(text).alias("fields"))
+
+
+def csv_field(value: Column | str) -> Column:
+    """A value as a CSV field: '' for NULL, in quotes only where it holds a comma, a quote or a line break."""
+    text = F.coalesce(value, F.lit(""))
+    return F.when(text.rlike('[,"\r\n]'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+
+def write_named_files(records: DataFrame, folder: str) -> list[str]:
+    """Write one text file under ``folder`` for each ``file_name`` and return the paths.
+
+    ``records`` has ``file_name, position, value``; a file holds its values by position, each ended by a line feed. One
+    task writes a file, as a stream that is sorted on disk where it exceeds memory. An existing file is an error.
+    """
+    parts = f"{folder.rstrip('/')}/.parts-{uuid.uuid4().hex}"
+    records.repartition("file_name").sortWithinPartitions("file_name", "position").select("file_name", "value") \
+        .write.partitionBy("file_name").text(parts)
+    spark = records.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(parts).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = []
+    for part in fs.globStatus(hadoop.Path(f"{parts}/file_name=*/part-*")):
+        name = unquote(part.getPath().getParent().getName().removeprefix("file_name="))
+        paths.append(f"{folder.rstrip('/')}/{name}")
+        if not fs.rename(part.getPath(), hadoop.Path(paths[-1])):
+            raise FileExistsError(paths[-1])
+    fs.delete(hadoop.Path(parts), True)                  # what is left are this call's own empty folders
+    return paths

@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators.forest import forest_forecast
-from cairn.plans import energy
+from cairn.plans import energy, sector
+from cairn.sources.versioned import current_table
 
 
 def test_publish_price_report_and_month_read(spark, tables_dir, scratch):
@@ -66,3 +68,36 @@ def test_accepted_bars_store_upserts_and_keeps_market_series(spark, tables_dir,
     market = second["market"]
     assert market.count() == accepted.where(F.col("ticker") == equity.MARKET).count() > 0
     assert {r.ticker for r in market.select("ticker").distinct().collect()} == {equity.MARKET}
+
+
+def test_months_are_exported_in_order_with_plain_numbers(spark, scratch):
+    at = dt.datetime(2025, 1, 31, 23, 55)
+    rows = [("VIC1", at, "64.0000", "5000.1250", "TRADE"), ("NSW1", at, "-12.5000", "0.0000", 'a "b", c'),
+            ("NSW1", at - dt.timedelta(minutes=5), "70.3600", "1.0000", "TRADE"), ("NSW1", at + dt.timedelta(minutes=5), "100.0000", "20.0000", "TRADE")]
+    clean = spark.createDataFrame(rows, "region_code string, settlement_datetime timestamp_ntz, p string, d string, period_type string").select(
+        "*", F.to_date("settlement_datetime").alias("trading_date"), F.col("p").cast("decimal(12,4)").alias("rrp_aud_mwh"),
+        F.col("d").cast("decimal(12,4)").alias("total_demand_mw"))
+    paths = energy.export_months(clean, scratch + "/csv")
+    assert sorted(os.listdir(scratch + "/csv")) == [".2025-01.csv.crc", ".2025-02.csv.crc", "2025-01.csv", "2025-02.csv"] and len(paths) == 2
+    with open(scratch + "/csv/2025-01.csv") as fh:
+        assert fh.read().splitlines() == [
+            "region_code,settlement_datetime,trading_date,rrp_aud_mwh,total_demand_mw,period_type",
+            "NSW1,2025-01-31 23:50:00,2025-01-31,70.36,1.0,TRADE", 'NSW1,2025-01-31 23:55:00,2025-01-31,-12.5,0.0,"a ""b"", c"',
+            "VIC1,2025-01-31 23:55:00,2025-01-31,64.0,5000.125,TRADE"]
+    with pytest.raises(FileExistsError):
+        energy.export_months(clean, scratch + "/csv")
+
+
+def test_a_load_replaces_the_prices_of_its_companies_only(spark, scratch):
+    def load(number, bars, sectors):
+        df = spark.createDataFrame([(t, dt.date(2025, 1, d), p, dt.datetime(2025, 2, number)) for t, d, p in bars],
+                                   "ticker string, date date, close double, fetched_at timestamp_ntz")
+        funds = spark.createDataFrame([(t, s, dt.datetime(2025, 2, number)) for t, s in sectors], "ticker string, sector string, fetched_at timestamp_ntz")
+        prices = sector.publish_prices(df, funds, scratch + "/p", number)
+        rows = sector.published_returns(prices, current_table(spark, scratch + "/p/companies")).collect()
+        return sorted((r.ticker, r.date.day, r.sector, r.close, r.daily_return_pct and float(r.daily_return_pct), r.loaded_by) for r in rows)
+    first = load(1, [("A", 1, 10.0), ("A", 2, 11.0), ("B", 1, 5.0), ("C", 1, 7.0), ("^MKT", 1, 99.0)], [("A", "Banks"), ("B", "Mines")])
+    assert first == [("A", 1, "Banks", 10.0, None, 1), ("A", 2, "Banks", 11.0, 10.0, 1), ("B", 1, "Mines", 5.0, None, 1)]
+    for _ in range(2):
+        assert load(2, [("A", 2, 12.0), ("A", 3, 9.0), ("A", 4, 0.0), ("C", 2, 8.0)], [("A", "Retail"), ("C", "Retail")]) == [
+            ("A", 2, "Banks", 12.0, None, 2), ("A", 3, "Banks", 9.0, -25.0, 2), ("B", 1, "Mines", 5.0, None, 1), ("C", 2, "Retail", 8.0, None, 2)]
