@@ -152,8 +152,30 @@ def _link_blocks(near: DataFrame, sets: DataFrame) -> DataFrame:
     return apart.union(whole).groupBy("a", "row", "column").applyInPandas(_similar_in_block, "a long, b long")
 
 
+def spanning_links(similar: np.ndarray) -> tuple[list[int], list[int]]:
+    """Rows and columns of the cells that connect whatever the true cells connect; at most one per row and column."""
+    rows, columns = [], []
+    new_row, new_column = np.ones(similar.shape[0], dtype=bool), np.ones(similar.shape[1], dtype=bool)
+    for first in range(len(new_row)):
+        waiting = [first] if new_row[first] else []
+        new_row[first] = False
+        while waiting:
+            row = waiting.pop()
+            for column in np.flatnonzero(similar[row] & new_column).tolist():
+                reached = np.flatnonzero(similar[:, column] & new_row).tolist()
+                rows += [row, *reached]
+                columns += [column] * (1 + len(reached))
+                new_column[column], new_row[reached] = False, False
+                waiting += reached
+    return rows, columns
+
+
 def _similar_in_block(rows: pd.DataFrame) -> pd.DataFrame:
-    """Similar pairs between the two sides of a block, by products of membership matrices."""
+    """Links that connect the similar documents of a block, found by products of membership matrices.
+
+    Similar pairs can be as many as the square of a block, for example among pages of one template. So only links that
+    connect further documents leave it.
+    """
     sides = [rows[rows["apart"]], rows[~rows["apart"]]]
     sets = [[np.frombuffer(h, dtype=np.int64) for h in side["hashes"]] for side in sides]
     if not sets[0] or not sets[1]:
@@ -175,7 +197,7 @@ def _similar_in_block(rows: pd.DataFrame) -> pd.DataFrame:
             matrices.append(matrix)
         shared += matrices[0] @ matrices[1].T
     similar = 100 * shared >= SIMILAR_PERCENT * (sizes[0][:, None] + sizes[1][None, :] - shared)
-    a, b = np.nonzero(similar)
+    a, b = spanning_links(similar)
     found = pd.DataFrame({"a": sides[0]["b"].to_numpy()[a], "b": sides[1]["b"].to_numpy()[b]})
     return found[found["a"] != found["b"]]
 
