@@ -18,7 +18,6 @@ from cairn.operators.joins import join_checked
 # Rules as (verdict, host and path). A rule fits its host and all subdomains, and paths that start with its own.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 DAMPING = 0.85               # part of a host's rank that flows on over its links
-MAX_ROUNDS = 30
 TOLERANCE = 1e-3             # the flow has settled when no host's rank changes by a larger part of itself
 MAX_DISTRUST = 1.0           # a host is blocked when its distrust exceeds so many times its trust
 
@@ -67,7 +66,7 @@ def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank: ``host, rank`` from ``seeds`` (``host, mass``) along ``links``, in the unit of ``mass``.
 
     Each host passes ``DAMPING`` of its rank on, divided by its number of links; what remains comes from the seeds.
-    The flow ends when every single host has settled, however small its part of the mass, or after ``MAX_ROUNDS``.
+    The flow ends when every single host has settled, however small its part of the mass and however long its way.
     """
     seeds = seeds.select("host", F.col("mass").alias("seed"))
     if links.isEmpty():
@@ -76,7 +75,7 @@ def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
     flows = stored(links.join(out, "source").select("source", "target", (DAMPING * F.col("links") / F.col("all")).alias("part")),
                    "host-flows")
     ranks = seeds.withColumnRenamed("seed", "rank")
-    for _ in range(MAX_ROUNDS):
+    while True:
         arrived = flows.join(ranks.withColumnRenamed("host", "source"), "source") \
             .groupBy(F.col("target").alias("host")).agg(F.sum(F.col("rank") * F.col("part")).alias("arrived"))
         after = seeds.join(arrived, "host", "full").select(
@@ -87,8 +86,7 @@ def spread_rank(links: DataFrame, seeds: DataFrame) -> DataFrame:
             .agg(F.max(F.abs(now - before) / F.greatest(now, before))).first()[0]
         ranks = after
         if (change or 0.0) < TOLERANCE:
-            break
-    return ranks
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES) -> DataFrame:
