@@ -26,12 +26,16 @@ NGRAMS_PER_LANGUAGE = 20_000
 SMOOTHING = 0.5
 KEPT_VOTES = 2_000_000       # cells of the table that remembers the votes of words already seen
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = re.compile(r"[^\W\d_]+")      # also takes signs such as ½ and ², which are no letters
 
 
 def letters_of(text: str | None) -> Counter:
     """Runs of letters in lower case with their frequencies."""
-    return Counter(_LETTERS.findall((text or "").lower()))
+    found = Counter(_LETTERS.findall((text or "").lower()))
+    for word in [word for word in found if not word.isalpha()]:
+        if not any(map(str.isalpha, word)):
+            del found[word]
+    return found
 
 
 def ngrams(word: str, n: int) -> list[str]:
