@@ -1,8 +1,8 @@
 """Quality rules whose limits follow each language and source.
 
 Every document is measured (symbols per word, repeated lines and phrases, word length). Each language and source
-then gets one mergeable quantile sketch per measure, and the limits come from that group's own quantiles. Groups
-with few documents merge the sketches of their language, or of the whole corpus, into theirs.
+then gets one mergeable quantile sketch per measure, and the limits come from that group's own quantiles. The fewer
+documents a group has, the more the limits of its language weigh in, and those of the whole corpus in turn.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from cairn.operators.joins import join_checked
 
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 50          # percent of words inside repeated three-word phrases
-MIN_GROUP_DOCUMENTS = 200        # smaller groups take the limits of their language, then of the corpus
+BORROWED_DOCUMENTS = 200         # the wider group's limits weigh as much as so many documents
 SPREADS = 5.0                    # a limit lies so many spreads beyond the median
 SYMBOLS = "#*$%&|<>"
 # Each measure with the least distance between its median and its limit. A share that is zero in three quarters of the
@@ -76,15 +76,15 @@ def group_limits(measured: DataFrame) -> DataFrame:
     by_language = groups.groupBy(F.col("lang").alias("l_lang")).agg(F.sum("n").alias("n"), *merged)
     corpus = groups.agg(F.sum("n").alias("n"), *merged)
 
-    def limits(sketch: str) -> list[Column]:
-        def at(k: str, q: float) -> Column:
+    def limit(sketch: str, k: str) -> Column:
+        def at(q: float) -> Column:
             return F.kll_sketch_get_quantile_double(f"{sketch}.{k}", F.lit(q))
-        return [(at(k, 0.5) + F.greatest(F.lit(margin), SPREADS * (at(k, 0.5) - at(k, 0.1)),
-                                         SPREADS * (at(k, 0.75) - at(k, 0.5)))).alias(k)
-                for k, margin in MARGINS.items()]
+        return at(0.5) + F.greatest(F.lit(MARGINS[k]), SPREADS * (at(0.5) - at(0.1)), SPREADS * (at(0.75) - at(0.5)))
 
-    chosen = F.when(F.col("g.n") >= MIN_GROUP_DOCUMENTS, F.struct(*limits("g"))) \
-              .when(F.col("l.n") >= MIN_GROUP_DOCUMENTS, F.struct(*limits("l"))).otherwise(F.struct(*limits("c")))
+    def blended(own: Column, documents: str, wider: Column) -> Column:
+        return (F.col(documents) * own + BORROWED_DOCUMENTS * wider) / (F.col(documents) + BORROWED_DOCUMENTS)
+
+    chosen = F.struct(*(blended(limit("g", k), "g.n", blended(limit("l", k), "l.n", limit("c", k))).alias(k) for k in MARGINS))
     return groups.alias("g").join(by_language.alias("l"), F.col("g.lang").eqNullSafe(F.col("l_lang"))) \
         .crossJoin(F.broadcast(corpus.alias("c"))) \
         .select(F.col("g.lang").alias("limit_lang"), F.col("g.source").alias("limit_source"), chosen.alias("limits"))
@@ -109,8 +109,9 @@ def filter_quality(docs: DataFrame) -> DataFrame:
     groups of their own; repeated rows are judged alike; other columns may have any names.
     """
     row = docs.select(F.struct(*docs.columns).alias("document"))
-    measured = row.select("document", F.col("document.lang").alias("lang"), F.col("document.source").alias("source"),
-                          _measured(F.col("document.text")).alias("measured"))
+    # Stored with the measures, so that each text is measured once for the limits and the verdict.
+    measured = stored(row.select("document", F.col("document.lang").alias("lang"), F.col("document.source").alias("source"),
+                                 _measured(F.col("document.text")).alias("measured")), "measured-documents")
     limits = group_limits(measured.drop("document"))
     return judge(measured, limits).filter("kept").select("document.*")
 
