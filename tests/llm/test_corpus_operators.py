@@ -33,6 +33,18 @@ def test_quality_limits_follow_what_is_common_in_a_source(spark):
         ("code", 0): 180, ("code", 20): 110, ("news", 0): 290}
 
 
+def test_quality_limits_change_smoothly_with_the_size_of_a_source(spark):
+    # Made-up words; the small source has signs of its own, the large one none.
+    plain, marked = (" ".join(f"{'#' * signs}word{i}" for i in range(60)) for signs in (0, 1))
+    limits = {}
+    for size in (199, 201):
+        docs = [(plain, "news")] * 1000 + [(plain, "code")] * (size * 2 // 3) + [(marked, "code")] * (size // 3)
+        df = spark.createDataFrame(docs, "text string, source string").withColumn("lang", F.lit("en"))
+        rows = quality.group_limits(df.select("lang", "source", quality._measured("text").alias("measured"))).collect()
+        limits[size] = {r["limit_source"]: r["limits"]["symbols_per_word"] for r in rows}
+    assert limits[199]["code"] == pytest.approx(limits[201]["code"], rel=0.05) and limits[201]["code"] > 2 * limits[201]["news"]
+
+
 def test_filters_return_their_input_columns(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     labels = spark.read.parquet(f"{corpus_dir}/labels.parquet")
@@ -74,6 +86,22 @@ def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch):
     assert got == brute_components(texts)
 
 
+def test_links_of_a_block_connect_what_is_similar():
+    rng = np.random.default_rng(7)
+    for density in (0.0, 0.02, 0.05, 0.3, 1.0):
+        similar = rng.random((40, 30)) < density
+        rows, columns = near_duplicates.spanning_links(similar)
+        assert similar[rows, columns].all() and len(rows) <= max(0, similar.any(axis=1).sum() + similar.any(axis=0).sum() - 1)
+
+        def groups(cells):
+            label = list(range(70))
+            for a, b in cells:
+                old, new = label[a], label[40 + b]
+                label = [new if x == old else x for x in label]
+            return {frozenset(i for i, x in enumerate(label) if x == group) for group in label}
+        assert groups(zip(rows, columns, strict=True)) == groups(zip(*np.nonzero(similar), strict=True))
+
+
 def test_one_row_of_each_group_stays(spark, corpus_dir):
     kept = near_duplicates.drop_near_duplicates(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 9]
@@ -147,7 +175,8 @@ def test_languages_of_known_and_unknown_words(spark):
     rows = [("en", "the house and the garden with the flowers")] * 5 + [("de", "das haus und der garten mit den blumen")] * 5
     model = language_id.learn_languages(spark.createDataFrame(rows, "lang string, text string"))
     assert model.predict("the garden")[0] == "en" and model.predict("gartenhaus")[0] == "de"
-    assert model.predict("12 !")[0] == model.predict(None)[0] == "und"
+    assert {model.predict(text)[0] for text in ("12 !", None, "", "½ ² ① 3_4")} == {"und"}
+    assert model.predict("the ½")[0] == "en"
 
 
 def test_page_text_leaves_out_everything_around_the_article():
@@ -196,6 +225,13 @@ def test_longest_rule_wins_and_trust_follows_links(spark):
                    4: ("bad.com", "com/de/", "block"), 5: ("d.net", None, "block"), 6: ("", None, "allow"), 7: ("", None, "allow")}
 
 
+def test_trust_follows_links_however_long_the_way(spark):
+    hosts = ["start.org", *(f"h{i}.net" for i in range(34)), "far.net"]
+    rows = [(f"http://{a}/", f"<a href='http://{b}/'>b</a>") for a, b in zip(hosts, hosts[1:], strict=False)] + [("http://far.net/", "")]
+    pages = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    assert url_filter.judge_urls(pages).filter("host = 'far.net' AND trust > 0").count() == 1
+
+
 def test_unrelated_pages_do_not_change_the_verdict_of_a_host(spark):
     shop = [("http://shop.com/fr/", "")] * 3 + [("http://shop.com/de/", "")] * 2 + [("http://shop.com/", "")]
     spam = [("http://spam.com/fr/", "")] * 2 + [("http://spam.com/de/", "")] * 3 + [("http://spam.com/", "")]
