@@ -71,6 +71,25 @@ def test_moves_that_cancel_out_are_no_portfolio_risk(spark):
         assert got["portfolio", None].volatility_annual == pytest.approx(alone / 2)            # A and B cancel out, C is half
 
 
+def test_signals_stand_only_where_risk_and_confidence_allow(spark):
+    day = 0.01 * math.sqrt(252)                                   # a daily volatility of one percent
+    cases = [("A", 0.01, 0.62, "BUY", "LOW", day, -0.02), ("B", 0.01, 0.35, "BUY", "HIGH", day, -0.02), ("C", -0.02, 0.5, "REDUCE", "MEDIUM", 2 * day, -0.02),
+             ("D", 0.01, 0.9, "BUY", "LOW", day, -0.06), ("E", 0.01, 0.31, "BUY", "LOW", 0.0, -0.05), ("F", 0.0, 0.9, "HOLD", "LOW", day, -0.02)]
+    df = spark.createDataFrame(cases, "ticker string, predicted_return double, confidence double, signal string, risk_level string, "
+                                      "volatility_unrounded double, var_95_unrounded double")
+    forecasts = df.select("ticker", F.lit(D).alias("forecast_date"), "predicted_return", "confidence", "signal",
+                          F.expr("array(named_struct('feature', 'rsi_14', 'weight', 1.0D))").alias("top_features"))
+    risk = df.select("ticker", "risk_level", "volatility_unrounded", "var_95_unrounded", F.col("volatility_unrounded").alias("volatility_annual"),
+                     F.col("var_95_unrounded").alias("var_95"))
+    ranked = equity.rank_recommendations(equity.size_positions(equity.risk_adjust(forecasts, risk)))
+    got = {r.ticker: (r.priority, r.risk_adjusted_score, r.risk_action, r.signal, r.position_size, r.position_class) for r in ranked.collect()}
+    assert got == {
+        "A": (2, 0.62, "CONFIRM", "BUY", 0.15, "FULL"), "B": (3, 0.35, "DOWNGRADE", "HOLD", 0.0, "NONE"),
+        "C": (6, -0.5, "CONFIRM", "REDUCE", 0.075, "REDUCED"), "D": (1, 0.9, "BLOCK", "HOLD", 0.0, "NONE"),
+        "E": (4, 0.0, "CONFIRM", "BUY", 0.05, "MINIMAL"), "F": (5, 0.0, "CONFIRM", "HOLD", 0.0, "NONE")}
+    assert tuple(equity.signal_breadth(ranked).first()) == (2, 3, 1, 6, "NEUTRAL")
+
+
 def test_a_forecast_of_a_known_date_is_replaced(spark, scratch):
     def forecast(ticker, value):
         return spark.createDataFrame([(ticker, D, value)], "ticker string, forecast_date date, predicted_return double")

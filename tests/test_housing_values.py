@@ -85,3 +85,20 @@ def test_price_quartiles_deal_the_rest_to_the_first_ones(spark):
     rows = sales(spark, *[("2024-01-03", "VIC", "house", 100000 * n, 10) for n in range(1, 7)])
     assert values(warehouse.price_quartiles(rows), "price_quartile", "sales_count", "min_price", "max_price") == [
         (1, 2, 100000, 200000), (2, 2, 300000, 400000), (3, 1, 500000, 500000), (4, 1, 600000, 600000)]
+
+
+def test_each_fault_costs_its_weight_and_copies_lose_to_the_best_row(spark):
+    # Made-up listings; each but the first has one more fault or repeats another.
+    good = {**dict.fromkeys(housing.SOURCE_COLUMNS), "listing_id": "L0", "source": "feed", "state": "VIC", "postcode": "3000", "sale_date": "2024-05-01",
+            "property_type": "House", "price_raw_aud": "500000", "has_pool": "yes", "has_garage": "no", "bedrooms": "3"}
+    faults = [{}, {"listing_id": "N/A"}, {"sale_date": "2026-01-02"}, {"price_raw_aud": "POA"}, {"state": "?"}, {"postcode": "2000"}, {"year_built": "2025"},
+              {"sale_date": "May-24"}, {"property_type": "igloo"}, {"has_pool": "perhaps"}, {"bedrooms": "many"}]
+    lines = [{**good, "listing_id": f"L{i}", **fault} for i, fault in enumerate(faults)]
+    lines += [lines[0], {**lines[0], "listing_id": " l0 ", "postcode": "2000"}]
+    raw = spark.createDataFrame([{**line, "source_file": "a.csv", "source_line": i} for i, line in enumerate(lines, 2)],
+                                ", ".join(f"{c} string" for c in housing.SOURCE_COLUMNS) + ", source_file string, source_line int")
+    got = housing.staged(raw).orderBy("source_line").collect()
+    # Without a state the postcode cannot fit it either, which costs ten points more.
+    assert [r.quality_score for r in got] == [100, 70, 75, 80, 75, 90, 90, 97, 95, 95, 95, 100, 90]
+    assert [r.warning_count for r in got] == [0, 0, 0, 0, 1, 1, 1, 1, 1, 1, 1, 0, 1]
+    assert [r.record_disposition for r in got] == ["accepted", *["rejected"] * 4, *["accepted_with_warning"] * 6, "duplicate_exact", "duplicate_variant"]
