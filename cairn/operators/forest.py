@@ -21,71 +21,105 @@ from pyspark.sql import functions as F
 # NumPy and pandas, not this package installed on every worker.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+GROUP_VALUES = 1 << 16       # feature values of the trees that grow together
 
-def _best_split(X: np.ndarray, y: np.ndarray, min_leaf: int):
-    """Best (feature, threshold, gain) by squared-error reduction, or None."""
-    m = len(y)
-    if m < 2 * min_leaf:
-        return None
-    order = np.argsort(X, axis=0, kind="mergesort")
-    xs = np.take_along_axis(X, order, axis=0)
-    ys = y[order]
-    csum = np.cumsum(ys, axis=0)
-    csq = np.cumsum(ys * ys, axis=0)
-    total, total_sq = csum[-1], csq[-1]
-    nl = np.arange(1, m)[:, None].astype(float)
-    nr = m - nl
-    sse_l = csq[:-1] - csum[:-1] ** 2 / nl
-    sse_r = (total_sq - csq[:-1]) - (total - csum[:-1]) ** 2 / nr
-    parent = total_sq[0] - total[0] ** 2 / m
-    gain = parent - (sse_l + sse_r)
-    valid = (xs[1:] > xs[:-1]) & (nl >= min_leaf) & (nr >= min_leaf)
-    gain = np.where(valid, gain, -np.inf)
-    pos, feat = np.unravel_index(np.argmax(gain), gain.shape)
-    if not np.isfinite(gain[pos, feat]) or gain[pos, feat] <= 1e-15:
-        return None
-    threshold = (xs[pos, feat] + xs[pos + 1, feat]) / 2.0
-    return feat, threshold, gain[pos, feat]
-
-
-def _grow(X, y, depth, max_depth, min_leaf, importances):
-    """A tree as nested tuples: ('leaf', value) or ('split', f, t, left, right)."""
-    if depth < max_depth:
-        split = _best_split(X, y, min_leaf)
-        if split is not None:
-            f, t, g = split
-            importances[f] += g
-            mask = X[:, f] <= t
-            return ("split", f, t,
-                    _grow(X[mask], y[mask], depth + 1, max_depth, min_leaf, importances),
-                    _grow(X[~mask], y[~mask], depth + 1, max_depth, min_leaf, importances))
-    return ("leaf", float(y.mean()))
-
-
-def _predict(tree, X: np.ndarray) -> np.ndarray:
-    """The tree's value for every row of ``X``; each split divides all its rows at once."""
-    if tree[0] == "leaf":
-        return np.full(len(X), tree[1])
-    _, feature, threshold, left, right = tree
-    goes_left = X[:, feature] <= threshold
-    out = np.empty(len(X))
-    out[goes_left] = _predict(left, X[goes_left])
-    out[~goes_left] = _predict(right, X[~goes_left])
-    return out
+
+def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, drawn: np.ndarray, max_depth: int, min_leaf: int):
+    """Grow several trees together, one level at a time.
+
+    ``drawn`` says how often each tree drew each row, ``order`` sorts the rows by each feature and ``code`` numbers the
+    distinct values in that order. Every (tree, feature) keeps its drawn rows as sorted integers of node, value and
+    row, so one running sum over them measures all splits of all nodes of a level. A node's children are its own
+    number and that number plus the level's node count. Returns each level's features and thresholds by node, the
+    mean of every leaf and the gain by feature.
+    """
+    n, width = X.shape
+    trees = len(drawn)
+    row_bits, value_bits = (trees * n).bit_length(), n.bit_length()
+    kind = np.int32 if row_bits + value_bits + max_depth < 32 else np.int64
+    row_mask, value_mask = kind((1 << row_bits) - 1), kind(-1 << row_bits)
+    tree, row = np.repeat(np.arange(trees), n), np.arange(trees * n)
+    keys = (code << row_bits | order).astype(kind) + (np.arange(trees, dtype=kind) * n)[:, None, None]
+    keys = np.repeat(keys.ravel(), drawn.take(order, axis=1).ravel()).reshape(trees, width, n)
+    x, ys, weight = np.tile(X.T, trees).ravel(), np.tile(y, trees), drawn.ravel().astype(float)
+    node = np.zeros(trees * n, dtype=np.int64)
+    features = np.zeros((trees, max_depth, 1 << max_depth), dtype=np.int64)
+    thresholds = np.full(features.shape, np.inf)               # a node that is not split sends all rows to its own number
+    gains = np.zeros((trees, width))
+    rows, gain, part, differs = np.empty(keys.shape, np.int64), np.empty(keys.shape), np.empty_like(keys), np.zeros(keys.shape, bool)
+    inverse = 1 / np.maximum(np.arange(n + 1), 1)
+    for depth in range(max_depth + 1):
+        nodes = 1 << depth
+        at = tree * nodes + node
+        size = np.bincount(at, weight, trees * nodes).astype(np.int64)
+        mean = np.bincount(at, weight * ys, trees * nodes) / np.maximum(size, 1)
+        if depth == max_depth:
+            return features, thresholds, mean.reshape(trees, nodes), gains
+        # Around the node's mean, a split lowers the squared error by (sum on the left)^2 * (1 / left + 1 / right).
+        start = np.cumsum(size) - size
+        left = row + 1 - np.repeat(start, size)
+        right = np.repeat(size, size) - left
+        share = ((left >= min_leaf) & (right >= min_leaf)) * (inverse.take(left) + inverse.take(right))
+        np.bitwise_and(keys, row_mask, out=rows)
+        np.take(ys - mean.take(at), rows, out=gain, mode="clip")
+        np.cumsum(gain, axis=2, out=gain)
+        gain *= gain
+        gain *= share.reshape(trees, 1, n)
+        np.bitwise_and(keys, value_mask, out=part)
+        np.not_equal(part[:, :, 1:], part[:, :, :-1], out=differs[:, :, :-1])
+        gain *= differs                                        # equal values cannot be told apart
+        top = gain.max(axis=1).ravel()
+        filled = np.flatnonzero(size)
+        best = np.zeros(trees * nodes)
+        best[filled] = np.maximum.reduceat(top, start[filled])
+        hits = np.flatnonzero(top == np.repeat(np.where(best > 1e-15, best, -1), size))
+        split, first = np.unique(np.searchsorted(start[filled], hits, "right") - 1, return_index=True)
+        split = filled[split]
+        t, place = np.divmod(hits[first], n)
+        f = gain[t, :, place].argmax(axis=1)
+        np.add.at(gains, (t, f), best[split])
+        feature, threshold = np.zeros(trees * nodes, dtype=np.int64), np.full(trees * nodes, np.inf)
+        feature[split] = f
+        threshold[split] = (x[f * len(row) + rows[t, f, place]] + x[f * len(row) + rows[t, f, place + 1]]) / 2
+        features[:, depth, :nodes], thresholds[:, depth, :nodes] = feature.reshape(trees, nodes), threshold.reshape(trees, nodes)
+        goes_right = x.take((feature * len(row)).take(at) + row) > threshold.take(at)
+        node += goes_right * nodes
+        np.take(goes_right.astype(kind) << kind(row_bits + value_bits + depth), rows, out=part, mode="clip")
+        keys |= part
+        keys.sort(axis=2)
+
+
+def _predict(forest, X: np.ndarray) -> np.ndarray:
+    """Each tree's value for every row of ``X``: one row per tree."""
+    features, thresholds, means = forest
+    X = np.where(np.isnan(X), np.inf, X)
+    tree, row = np.arange(len(means))[:, None], np.arange(len(X))
+    node = np.zeros((len(means), len(X)), dtype=np.int64)
+    for depth in range(features.shape[1]):
+        node += (X[row, features[tree, depth, node]] > thresholds[tree, depth, node]) * (1 << depth)
+    return means[tree, node]
 
 
 def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, min_leaf: int, seed: int):
-    """Bootstrap-aggregated regression trees considering every feature at each split."""
+    """Bootstrap-aggregated regression trees considering every feature at each split.
+
+    The rows are sorted once for all trees, which then grow in groups that fit the processor's cache.
+    """
+    n, width = X.shape
     rng = np.random.default_rng(seed)
-    trees, imps = [], np.zeros(X.shape[1])
-    for _ in range(n_trees):
-        idx = rng.integers(0, len(y), len(y))
-        tree_imp = np.zeros(X.shape[1])
-        trees.append(_grow(X[idx], y[idx], 0, max_depth, min_leaf, tree_imp))
-        if tree_imp.sum() > 0:
-            imps += tree_imp / tree_imp.sum()
+    drawn = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)])
+    order = np.argsort(X, axis=0, kind="mergesort").T
+    values = np.take_along_axis(X.T, order, axis=1)
+    code = np.zeros(order.shape, dtype=np.int64)
+    np.cumsum(values[:, 1:] > values[:, :-1], axis=1, out=code[:, 1:])
+    X = np.where(np.isnan(X), np.inf, X)
+    group = max(1, GROUP_VALUES // (n * width))
+    grown = [_grow(X, y, order, code, drawn[i:i + group], max_depth, min_leaf) for i in range(0, n_trees, group)]
+    features, thresholds, means, gains = (np.concatenate(part) for part in zip(*grown))
+    total = gains.sum(axis=1, keepdims=True)
+    imps = np.divide(gains, total, out=np.zeros_like(gains), where=total > 0).sum(axis=0)
     total = imps.sum()
-    return trees, (imps / total if total > 0 else imps)
+    return (features, thresholds, means), (imps / total if total > 0 else imps)
 
 
 def _scale(train: np.ndarray, other: np.ndarray):
@@ -114,11 +148,11 @@ def forest_forecast(features: DataFrame, key: str, date: str, feature_cols: Sequ
         cut = int(np.floor(len(y) * train_fraction))
         Xtr, Xte = _scale(X[:cut], X[cut:])
         trees, _ = fit_forest(Xtr, y[:cut], n_trees, max_depth, min_leaf, seed)
-        pred = np.mean([_predict(t, Xte) for t in trees], axis=0)
+        pred = _predict(trees, Xte).mean(axis=0)
         mae = float(np.mean(np.abs(pred - y[cut:]))) if len(pred) else None
         Xall, Xnew = _scale(X, newest[cols].to_numpy(float))
         trees, imp = fit_forest(Xall, y, n_trees, max_depth, min_leaf, seed)
-        per_tree = np.array([_predict(t, Xnew)[0] for t in trees])
+        per_tree = _predict(trees, Xnew)[:, 0]
         mean, spread = float(per_tree.mean()), float(per_tree.std())
         top = np.argsort(-imp, kind="mergesort")[:3]
         row = {key: pdf[key].iloc[0],
@@ -171,7 +205,7 @@ def period_forecasts(features: DataFrame, key: str, outcome: str, feature_cols:
             return out.head(0)
         known, unseen = _scale(train[cols].to_numpy(float), test[cols].to_numpy(float))
         trees, _ = fit_forest(known, train[target].to_numpy(float), n_trees, max_depth, min_leaf, seed)
-        return out.assign(prediction=np.mean([_predict(tree, unseen) for tree in trees], axis=0))
+        return out.assign(prediction=_predict(trees, unseen).mean(axis=0))
 
     own = F.trunc(outcome, period).alias("own_period")
     rows = features.where(F.col(target).isNotNull()).select(key, outcome, *cols, target, own)
