@@ -7,7 +7,7 @@ calendar, the place, the property type and the agent version of its date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.dates import calendar_columns
@@ -89,6 +89,23 @@ def sale_detail(staged: DataFrame) -> DataFrame:
     return with_agent(dated, agent_versions(staged)).select(*DETAIL_COLUMNS)
 
 
+def facts_by_load(candidates: DataFrame) -> DataFrame:
+    """The merged sales as they were after each load: one row per sale and load that changed its score.
+
+    ``loaded`` is the load from which on a row holds, ``replaced`` the one that replaced it (NULL for the last row). A
+    sale keeps the attributes of the batch that brought it, while its score is the greatest so far.
+    """
+    sales = merge_facts(candidates).drop("quality_score", "warning_count", "batch_id", "source_file", "source_line")
+    by_load = Window.partitionBy("event_hash").orderBy("batch_id")                    # one row per load that reported the sale
+    best = F.max("quality_score").over(by_load)
+    scores = candidates.groupBy("event_hash", "batch_id").agg(F.max("quality_score").alias("quality_score")) \
+        .select("event_hash", "batch_id", best.alias("quality_score"))
+    scores = scores.withColumn("__before", F.lag(F.struct("quality_score")).over(by_load)) \
+        .where(F.col("__before").isNull() | ~F.col("__before.quality_score").eqNullSafe(F.col("quality_score")))
+    return sales.join(scores.select("event_hash", "quality_score", F.col("batch_id").alias("loaded"),
+                                    F.lead("batch_id").over(by_load).alias("replaced")), "event_hash")
+
+
 def store_rejects(staged: DataFrame, target: str, load: int) -> DataFrame:
     """Write the rejected rows of a load into the table under ``target`` and return the table.
 

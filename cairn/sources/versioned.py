@@ -8,6 +8,8 @@ write.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v="
@@ -33,10 +35,25 @@ def version_path(target: str, version: int) -> str:
     return f"{target}/{VERSION_PREFIX}{version:010d}"
 
 
-def current_table(spark: SparkSession, target: str) -> DataFrame | None:
-    """The latest complete version under ``target``, or None before the first write."""
-    found = versions(spark, target)
-    return spark.read.parquet(version_path(target, found[-1])) if found else None
+def last_version(spark: SparkSession, target: str, unfinished: bool = False) -> int | None:
+    """The highest complete version number under ``target``, or the highest of all; None if there is none.
+
+    The file system lists and sorts the names, so only the last one comes to the driver.
+    """
+    plain = re.sub(r"([\\\[\]{}*?])", r"\\\1", target)          # the folder's own name is no pattern
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{plain}/{VERSION_PREFIX}*" + ("" if unfinished else "/_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    if not found:
+        return None
+    last = found[len(found) - 1].getPath()
+    return int((last if unfinished else last.getParent()).getName()[len(VERSION_PREFIX):])
+
+
+def current_table(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame | None:
+    """The latest complete version under ``target``, or None before the first write. A known ``schema`` spares reading it."""
+    last = last_version(spark, target)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return None if last is None else reader.parquet(version_path(target, last))
 
 
 def write_version(table: DataFrame, target: str) -> DataFrame:
@@ -44,7 +61,6 @@ def write_version(table: DataFrame, target: str) -> DataFrame:
 
     A broken-off write keeps its number, so the next one never meets its files. Of two writers at once one fails.
     """
-    taken = versions(table.sparkSession, target, unfinished=True)
-    path = version_path(target, taken[-1] + 1 if taken else 1)
+    path = version_path(target, (last_version(table.sparkSession, target, unfinished=True) or 0) + 1)
     table.write.mode("errorifexists").parquet(path)
-    return table.sparkSession.read.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -146,3 +146,16 @@ def test_check_results_are_stored_before_a_failure_and_expire(spark, scratch):
     assert current_table(spark, scratch + "/h").count() == 10
     assert rows(housing_checks.record_checks(good, scratch + "/h", day + dt.timedelta(days=91)).groupBy("tested_on").count()) == [
         (dt.date(2026, 4, 1), 5), (dt.date(2026, 4, 2), 5)]
+
+
+def test_checks_of_all_loads_come_from_one_pass(spark):
+    facts = spark.createDataFrame(
+        [("h1", "L1", 5.0, 30, "A", 1, 3), ("h1", "L1", 5.0, 60, "A", 3, None), ("h2", None, 7.0, 90, "B", 2, None), ("h2", "L2", 7.0, 90, "C", 3, None)],
+        "event_hash string, listing_id string, sale_price_aud double, quality_score int, place string, loaded long, replaced long")
+    places = spark.createDataFrame([("A", 2), ("A", 3), ("B", 1)], "place string, loaded long")
+    lines = spark.createDataFrame([(1,), (1,), (3,)], "loaded long")
+    results = housing_checks.warehouse_checks(lines, lines.where("loaded = 1"), facts, {"place": places}, loads=3)
+    counts = {name: [r.failure_count for r in results.where(F.col("test_name") == name).orderBy("load").collect()]
+              for name in ("fact_required_values", "fact_event_hash_unique", "fact_foreign_keys_resolve",
+                           "raw_to_staging_reconciliation", "low_quality_fact_rows")}
+    assert list(counts.values()) == [[0, 1, 1], [0, 0, 1], [1, 0, 1], [0, 0, 1], [1, 1, 0]]
