@@ -24,17 +24,42 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 GROUP_VALUES = 1 << 16       # feature values of the trees that grow together
 
 
-def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, drawn: np.ndarray, max_depth: int, min_leaf: int):
+def _best_split(X: np.ndarray, y: np.ndarray, min_leaf: int):
+    """Best (feature, threshold, gain) by squared-error reduction, or None."""
+    m = len(y)
+    if m < 2 * min_leaf:
+        return None
+    order = X.argsort(axis=0, kind="stable")
+    xs = X[order, np.arange(X.shape[1])]
+    ys = y[order]
+    csum, csq = ys.cumsum(axis=0), (ys * ys).cumsum(axis=0)
+    total, total_sq = csum[-1], csq[-1]
+    fits = slice(min_leaf - 1, m - min_leaf)                   # last rows on the left that leave both sides large enough
+    nl = np.arange(min_leaf, m - min_leaf + 1, dtype=float)[:, None]
+    sse_l = csq[fits] - csum[fits] ** 2 / nl
+    sse_r = (total_sq - csq[fits]) - (total - csum[fits]) ** 2 / (m - nl)
+    gain = (total_sq[0] - total[0] ** 2 / m) - (sse_l + sse_r)
+    gain[~(xs[min_leaf:m - min_leaf + 1] > xs[fits])] = -np.inf
+    pos, feat = divmod(int(gain.argmax()), X.shape[1])
+    if not gain[pos, feat] > 1e-15:
+        return None
+    pos += min_leaf - 1
+    return feat, (xs[pos, feat] + xs[pos + 1, feat]) / 2.0, gain[pos - min_leaf + 1, feat]
+
+
+def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, draws: np.ndarray, max_depth: int, min_leaf: int):
     """Grow several trees together, one level at a time.
 
-    ``drawn`` says how often each tree drew each row, ``order`` sorts the rows by each feature and ``code`` numbers the
+    ``draws`` holds the rows that each tree drew, ``order`` sorts the rows by each feature and ``code`` numbers the
     distinct values in that order. Every (tree, feature) keeps its drawn rows as sorted integers of node, value and
     row, so one running sum over them measures all splits of all nodes of a level. A node's children are its own
     number and that number plus the level's node count. Returns each level's features and thresholds by node, the
-    mean of every leaf and the gain by feature.
+    mean of every leaf and the gain by feature. Where several splits are equally good, those of the node's rows in drawn
+    order decide, so that the choice does not depend on which trees grow together.
     """
     n, width = X.shape
-    trees = len(drawn)
+    trees = len(draws)
+    drawn = np.stack([np.bincount(rows, minlength=n) for rows in draws])
     row_bits, value_bits = (trees * n).bit_length(), n.bit_length()
     kind = np.int32 if row_bits + value_bits + max_depth < 32 else np.int64
     row_mask, value_mask = kind((1 << row_bits) - 1), kind(-1 << row_bits)
@@ -77,10 +102,17 @@ def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, dra
         split = filled[split]
         t, place = np.divmod(hits[first], n)
         f = gain[t, :, place].argmax(axis=1)
-        np.add.at(gains, (t, f), best[split])
         feature, threshold = np.zeros(trees * nodes, dtype=np.int64), np.full(trees * nodes, np.inf)
-        feature[split] = f
         threshold[split] = (x[f * len(row) + rows[t, f, place]] + x[f * len(row) + rows[t, f, place + 1]]) / 2
+        nearly = np.repeat(np.where(best > 1e-15, best * (1 - 1e-9), np.inf), size).reshape(trees, 1, n)
+        near = np.flatnonzero(gain >= nearly)
+        near = np.searchsorted(start[filled], near // (width * n) * n + near % n, "right") - 1
+        for i in np.flatnonzero(np.bincount(near, minlength=len(filled))[np.searchsorted(filled, split)] > 1):
+            own = draws[t[i]]
+            own = own[node[t[i] * n + own] == split[i] - t[i] * nodes]
+            f[i], threshold[split[i]], best[split[i]] = _best_split(X[own], y[own], min_leaf) or (f[i], threshold[split[i]], best[split[i]])
+        np.add.at(gains, (t, f), best[split])
+        feature[split] = f
         features[:, depth, :nodes], thresholds[:, depth, :nodes] = feature.reshape(trees, nodes), threshold.reshape(trees, nodes)
         goes_right = x.take((feature * len(row)).take(at) + row) > threshold.take(at)
         node += goes_right * nodes
@@ -106,15 +138,16 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, min_l
     The rows are sorted once for all trees, which then grow in groups that fit the processor's cache.
     """
     n, width = X.shape
+    min_leaf = max(min_leaf, 1)
     rng = np.random.default_rng(seed)
-    drawn = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)])
+    draws = np.stack([rng.integers(0, n, n) for _ in range(n_trees)])
     order = np.argsort(X, axis=0, kind="mergesort").T
     values = np.take_along_axis(X.T, order, axis=1)
     code = np.zeros(order.shape, dtype=np.int64)
     np.cumsum(values[:, 1:] > values[:, :-1], axis=1, out=code[:, 1:])
     X = np.where(np.isnan(X), np.inf, X)
     group = max(1, GROUP_VALUES // (n * width))
-    grown = [_grow(X, y, order, code, drawn[i:i + group], max_depth, min_leaf) for i in range(0, n_trees, group)]
+    grown = [_grow(X, y, order, code, draws[i:i + group], max_depth, min_leaf) for i in range(0, n_trees, group)]
     features, thresholds, means, gains = (np.concatenate(part) for part in zip(*grown))
     total = gains.sum(axis=1, keepdims=True)
     imps = np.divide(gains, total, out=np.zeros_like(gains), where=total > 0).sum(axis=0)
