@@ -28,6 +28,7 @@ from cairn.sources.versioned import version_path, versions
 
 
 WINNER = ("landed_at", "member_name", "demand_mw", "dispatch_price_mwh")
+LINES_PER_TASK = 100_000     # report lines that one task sorts and parses, so that its memory does not grow with the batch
 COMPACT_AFTER = 20           # stored changes after which all days are written together
 
 
@@ -47,6 +48,7 @@ def append_batch(source: str, schema: StructType, target: str):
         lines = (spark.read.schema(schema).parquet(source)
                  .where(F.col("member_name").between(names["low"], names["high"]))
                  .join(batch.select("member_name").distinct(), "member_name", "left_semi"))
+        lines = lines.repartition(max(spark.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK)), "member_name")
         read = lines.groupBy("member_name").agg(F.count(F.lit(1)).alias("lines_read"))
         parse_members(lines).join(read, "member_name").withColumn("landed_on", F.to_date("landed_at")) \
             .write.mode("append").parquet(f"{target}/log")

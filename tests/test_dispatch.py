@@ -188,3 +188,25 @@ def test_late_files_change_the_snapshots_from_their_landing_day_on(spark, scratc
     assert sorted(float(r.dispatch_price_mwh) for r in first.collect()) == [10.0, 20.0]
     read = ingest.interval_table(spark, scratch + "/t").inputFiles()
     assert read and not any("/log/" in path for path in read)     # the snapshots are read without the log
+
+
+def test_a_large_batch_is_parsed_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    # Made-up reports of three lines each.
+    reports = [(f"r{i}.CSV", n, T0, f"D,DISPATCH,PRICE,1,{n}") for i in range(400) for n in range(3)]
+    lines = spark.createDataFrame(reports, "member_name string, line_no int, landed_at timestamp_ntz, line string")
+    lines.write.parquet(scratch + "/landing")
+    parts = []
+
+    def parse(batch):
+        parts.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+        return dispatch.parse_members(batch)
+    monkeypatch.setattr(ingest, "parse_members", parse)
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 30)
+    ingest.append_batch(scratch + "/landing", lines.schema, scratch + "/t")(lines, 0)
+    assert sum(parts) == 1200 and max(parts) <= 90
+
+
+def test_report_lines_are_split_once(spark):
+    parsed = pair_price_demand(report_lines(spark, "a.CSV", T0, ["D,DISPATCH,PRICE,1,5"]).repartition(2))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(line") == 1 and plan.count("map_from_arrays(") == 1
