@@ -21,33 +21,48 @@ from pyspark.sql import functions as F
 # NumPy and pandas, not this package installed on every worker.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-GROUP_VALUES = 1 << 16       # feature values of the trees that grow together
-
-
-def _best_split(X: np.ndarray, y: np.ndarray, min_leaf: int):
-    """Best (feature, threshold, gain) by squared-error reduction, or None."""
-    m = len(y)
-    if m < 2 * min_leaf:
-        return None
-    order = X.argsort(axis=0, kind="stable")
-    xs = X[order, np.arange(X.shape[1])]
-    ys = y[order]
-    csum, csq = ys.cumsum(axis=0), (ys * ys).cumsum(axis=0)
-    total, total_sq = csum[-1], csq[-1]
-    fits = slice(min_leaf - 1, m - min_leaf)                   # last rows on the left that leave both sides large enough
-    nl = np.arange(min_leaf, m - min_leaf + 1, dtype=float)[:, None]
-    sse_l = csq[fits] - csum[fits] ** 2 / nl
-    sse_r = (total_sq - csq[fits]) - (total - csum[fits]) ** 2 / (m - nl)
-    gain = (total_sq[0] - total[0] ** 2 / m) - (sse_l + sse_r)
-    gain[~(xs[min_leaf:m - min_leaf + 1] > xs[fits])] = -np.inf
-    pos, feat = divmod(int(gain.argmax()), X.shape[1])
-    if not gain[pos, feat] > 1e-15:
-        return None
-    pos += min_leaf - 1
-    return feat, (xs[pos, feat] + xs[pos + 1, feat]) / 2.0, gain[pos - min_leaf + 1, feat]
-
-
-def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, draws: np.ndarray, max_depth: int, min_leaf: int):
+GROUP_VALUES = 1 << 17       # feature values of the trees that grow together
+
+
+def _first_of_each(ordered: np.ndarray) -> np.ndarray:
+    first = np.ones(len(ordered), dtype=bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=first[1:])
+    return first
+
+
+def _decide(X: np.ndarray, y: np.ndarray, ranks: np.ndarray, held: np.ndarray, node: np.ndarray, feature: np.ndarray, min_leaf: int):
+    """The best split of each node among several that are equally good but for rounding.
+
+    Row ``i`` of ``held`` has the rows of node ``i`` in drawn order, followed by -1. ``feature[k]`` is a candidate to split node
+    ``node[k]`` by. Every node has feature 0 among its candidates, in whose order its squared error is summed. Returns the nodes and the
+    feature, threshold and gain of each.
+    """
+    drawn = held[node]
+    each, place = np.arange(len(drawn))[:, None], np.arange(drawn.shape[1])
+    inside = drawn >= 0
+    m = inside.sum(axis=1)[:, None]
+    order = np.where(inside, ranks[feature[:, None], drawn], len(y)).argsort(axis=1, kind="stable")
+    rows = drawn[each, order]
+    ys = np.where(place < m, y[rows], 0.0)
+    csum, csq = ys.cumsum(axis=1), (ys * ys).cumsum(axis=1)
+    total, total_sq = csum[:, -1:], csq[:, -1:]
+    left = place + 1.0
+    right = np.maximum(m - left, 1)
+    error = (total_sq - total ** 2 / m)[:, 0]
+    gain = error[feature == 0][node][:, None] - ((csq - csum ** 2 / left) + ((total_sq - csq) - (total - csum) ** 2 / right))
+    xs = X[rows, feature[:, None]]
+    gain[:, :-1][~(xs[:, 1:] > xs[:, :-1])] = -np.inf
+    gain[(left < min_leaf) | (m - left < min_leaf)] = -np.inf
+    at = gain.argmax(axis=1)
+    top = gain[each[:, 0], at]
+    ranked = np.lexsort((feature, at, -top, node))
+    best = ranked[_first_of_each(node[ranked])]
+    best = best[top[best] > 1e-15]
+    return node[best], feature[best], (xs[best, at[best]] + xs[best, at[best] + 1]) / 2, top[best]
+
+
+def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, ranks: np.ndarray, draws: np.ndarray, max_depth: int,
+          min_leaf: int):
     """Grow several trees together, one level at a time.
 
     ``draws`` holds the rows that each tree drew, ``order`` sorts the rows by each feature and ``code`` numbers the
@@ -63,62 +78,75 @@ def _grow(X: np.ndarray, y: np.ndarray, order: np.ndarray, code: np.ndarray, dra
     row_bits, value_bits = (trees * n).bit_length(), n.bit_length()
     kind = np.int32 if row_bits + value_bits + max_depth < 32 else np.int64
     row_mask, value_mask = kind((1 << row_bits) - 1), kind(-1 << row_bits)
-    tree, row = np.repeat(np.arange(trees), n), np.arange(trees * n)
     keys = (code << row_bits | order).astype(kind) + (np.arange(trees, dtype=kind) * n)[:, None, None]
     keys = np.repeat(keys.ravel(), drawn.take(order, axis=1).ravel()).reshape(trees, width, n)
-    x, ys, weight = np.tile(X.T, trees).ravel(), np.tile(y, trees), drawn.ravel().astype(float)
+    row, first_node = np.arange(trees * n), np.repeat(np.arange(trees), n)
+    x, own_row = np.ascontiguousarray(X.T).ravel(), np.tile(np.arange(n), trees)
+    ys, weight = np.tile(y, trees), drawn.ravel().astype(float)
+    weighted = weight * ys
     node = np.zeros(trees * n, dtype=np.int64)
     features = np.zeros((trees, max_depth, 1 << max_depth), dtype=np.int64)
     thresholds = np.full(features.shape, np.inf)               # a node that is not split sends all rows to its own number
     gains = np.zeros((trees, width))
     rows, gain, part, differs = np.empty(keys.shape, np.int64), np.empty(keys.shape), np.empty_like(keys), np.zeros(keys.shape, bool)
     inverse = 1 / np.maximum(np.arange(n + 1), 1)
+    inverse[:min_leaf] = -np.inf                                # a side that is too small
     for depth in range(max_depth + 1):
         nodes = 1 << depth
-        at = tree * nodes + node
+        at = first_node * nodes + node
         size = np.bincount(at, weight, trees * nodes).astype(np.int64)
-        mean = np.bincount(at, weight * ys, trees * nodes) / np.maximum(size, 1)
+        mean = np.bincount(at, weighted, trees * nodes) / np.maximum(size, 1)
         if depth == max_depth:
             return features, thresholds, mean.reshape(trees, nodes), gains
         # Around the node's mean, a split lowers the squared error by (sum on the left)^2 * (1 / left + 1 / right).
         start = np.cumsum(size) - size
-        left = row + 1 - np.repeat(start, size)
-        right = np.repeat(size, size) - left
-        share = ((left >= min_leaf) & (right >= min_leaf)) * (inverse.take(left) + inverse.take(right))
+        holder = np.repeat(np.arange(trees * nodes), size)      # the node at each place of a tree's sorted rows
+        left = row + 1 - start.take(holder)
+        share = np.maximum(inverse.take(left) + inverse.take(size.take(holder) - left), 0)
         np.bitwise_and(keys, row_mask, out=rows)
         np.take(ys - mean.take(at), rows, out=gain, mode="clip")
         np.cumsum(gain, axis=2, out=gain)
         gain *= gain
         gain *= share.reshape(trees, 1, n)
         np.bitwise_and(keys, value_mask, out=part)
-        np.not_equal(part[:, :, 1:], part[:, :, :-1], out=differs[:, :, :-1])
+        np.not_equal(part.ravel()[1:], part.ravel()[:-1], out=differs.reshape(-1)[:-1])
         gain *= differs                                        # equal values cannot be told apart
         top = gain.max(axis=1).ravel()
         filled = np.flatnonzero(size)
         best = np.zeros(trees * nodes)
         best[filled] = np.maximum.reduceat(top, start[filled])
-        hits = np.flatnonzero(top == np.repeat(np.where(best > 1e-15, best, -1), size))
-        split, first = np.unique(np.searchsorted(start[filled], hits, "right") - 1, return_index=True)
-        split = filled[split]
-        t, place = np.divmod(hits[first], n)
-        f = gain[t, :, place].argmax(axis=1)
+        near = np.flatnonzero(top >= np.where(best > 1e-15, best * (1 - 1e-9), np.inf).take(holder))
+        near_node = holder[near]
+        t, place = np.divmod(near, n)
+        by_feature = gain[t, :, place]
+        hits = np.flatnonzero(top[near] == best[near_node])
+        hits = hits[_first_of_each(near_node[hits])]
+        split, f, t, place = near_node[hits], by_feature[hits].argmax(axis=1), t[hits], place[hits]
         feature, threshold = np.zeros(trees * nodes, dtype=np.int64), np.full(trees * nodes, np.inf)
-        threshold[split] = (x[f * len(row) + rows[t, f, place]] + x[f * len(row) + rows[t, f, place + 1]]) / 2
-        nearly = np.repeat(np.where(best > 1e-15, best * (1 - 1e-9), np.inf), size).reshape(trees, 1, n)
-        near = np.flatnonzero(gain >= nearly)
-        near = np.searchsorted(start[filled], near // (width * n) * n + near % n, "right") - 1
-        for i in np.flatnonzero(np.bincount(near, minlength=len(filled))[np.searchsorted(filled, split)] > 1):
-            own = draws[t[i]]
-            own = own[node[t[i] * n + own] == split[i] - t[i] * nodes]
-            f[i], threshold[split[i]], best[split[i]] = _best_split(X[own], y[own], min_leaf) or (f[i], threshold[split[i]], best[split[i]])
-        np.add.at(gains, (t, f), best[split])
         feature[split] = f
+        threshold[split] = (X[rows[t, f, place] - t * n, f] + X[rows[t, f, place + 1] - t * n, f]) / 2
+        close = by_feature >= (best[near_node] * (1 - 1e-9))[:, None]
+        tied = np.bincount(near_node, close.sum(axis=1), trees * nodes) > 1
+        if tied.any():
+            close[:, 0] = True
+            i, candidate = np.nonzero(close & tied[near_node][:, None])
+            candidate = np.unique(near_node[i] * width + candidate)
+            of_node, candidate = np.divmod(candidate, width)
+            tied = np.flatnonzero(tied)
+            tree, own = (tied // nodes)[:, None], draws[tied // nodes]
+            i, j = np.nonzero(node.reshape(trees, n)[tree, own] == tied[:, None] % nodes)
+            held = np.full((len(tied), size[tied].max()), -1)
+            held[i, np.arange(len(i)) - (np.cumsum(size[tied]) - size[tied])[i]] = own[i, j]
+            again, *found = _decide(X, y, ranks, held, np.searchsorted(tied, of_node), candidate, min_leaf)
+            feature[tied[again]], threshold[tied[again]], best[tied[again]] = found
+        np.add.at(gains, (t, feature[split]), best[split])
         features[:, depth, :nodes], thresholds[:, depth, :nodes] = feature.reshape(trees, nodes), threshold.reshape(trees, nodes)
-        goes_right = x.take((feature * len(row)).take(at) + row) > threshold.take(at)
+        goes_right = x.take(feature.take(at) * n + own_row) > threshold.take(at)
         node += goes_right * nodes
-        np.take(goes_right.astype(kind) << kind(row_bits + value_bits + depth), rows, out=part, mode="clip")
-        keys |= part
-        keys.sort(axis=2)
+        if depth + 1 < max_depth:
+            np.take(goes_right.astype(kind) << kind(row_bits + value_bits + depth), rows, out=part, mode="clip")
+            keys |= part
+            keys.sort(axis=2)
 
 
 def _predict(forest, X: np.ndarray) -> np.ndarray:
@@ -146,8 +174,9 @@ def fit_forest(X: np.ndarray, y: np.ndarray, n_trees: int, max_depth: int, min_l
     code = np.zeros(order.shape, dtype=np.int64)
     np.cumsum(values[:, 1:] > values[:, :-1], axis=1, out=code[:, 1:])
     X = np.where(np.isnan(X), np.inf, X)
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in X.T])
     group = max(1, GROUP_VALUES // (n * width))
-    grown = [_grow(X, y, order, code, draws[i:i + group], max_depth, min_leaf) for i in range(0, n_trees, group)]
+    grown = [_grow(X, y, order, code, ranks, draws[i:i + group], max_depth, min_leaf) for i in range(0, n_trees, group)]
     features, thresholds, means, gains = (np.concatenate(part) for part in zip(*grown))
     total = gains.sum(axis=1, keepdims=True)
     imps = np.divide(gains, total, out=np.zeros_like(gains), where=total > 0).sum(axis=0)

@@ -40,6 +40,16 @@ def test_every_tree_takes_the_best_split_of_each_node(rows, depth, min_leaf):
     assert weights[2] == 0
 
 
+def test_equally_good_splits_of_several_nodes_are_decided_together():
+    x = np.array([[1, 5, 1], [2, 5, 2], [3, 6, 3], [4, 6, 4], [5, 7, 9]], dtype=float)
+    y = np.array([0.0, 0.0, 1.0, 1.0, 5.0])
+    ranks = np.stack([np.unique(column, return_inverse=True)[1] for column in x.T])
+    held = np.array([[3, 0, 1, 2], [4, 2, -1, -1], [0, 1, -1, -1]])             # the last node has nothing to gain
+    node, feature, threshold, gain = forest._decide(
+        x, y, ranks, held, np.array([0, 0, 0, 1, 1, 2]), np.array([0, 1, 2, 0, 2, 0]), 1)
+    assert (node.tolist(), feature.tolist(), threshold.tolist(), gain.tolist()) == ([0, 1], [0, 0], [2.5, 4.0], [1.0, 8.0])
+
+
 def test_a_forest_of_two_years_of_bars_takes_a_fraction_of_a_second():
     rng = np.random.default_rng(1)
     x = rng.normal(size=(460, 11))
