@@ -29,6 +29,14 @@ def test_plain_decimal_and_whole_numbers(spark):
     assert dec == [Decimal("19.9500"), Decimal("1.2346"), Decimal("-0.0001"), None]
 
 
+def test_a_number_is_stripped_of_other_text_once(spark):
+    for parser in (numbers.plain_decimal("v"), numbers.whole_number("v"), numbers.money("v")):
+        plan = spark.createDataFrame([("3 bed",)], "v string").select(parser.alias("n"))._jdf.queryExecution().analyzed().toString()
+        assert plan.count("regexp_replace") == 1
+    vals = ["-0", "-0.4", "99999999999999", "999999999999999", "0.00004", "7.99996", ".5", "5.", "12\n"]
+    assert one_column(spark, vals, numbers.whole_number("v")) == [0, None, 99999999999999, None, 0, 8, None, None, 12]
+
+
 def test_display_prices(spark):
     vals = ["$1.25M", "$780k", "Offers Over $900,000", "POA", "Contact agent", "1 250 000", "$2.5 m", ""]
     got = one_column(spark, vals, numbers.display_price("v"))
