@@ -60,3 +60,15 @@ def test_a_forest_of_two_years_of_bars_takes_a_fraction_of_a_second():
         forest.fit_forest(x, y, 200, 6, 5, seed=42)
         seconds.append(time.process_time() - begun)
     assert min(seconds) < 0.6
+
+
+def test_trees_that_grow_together_stay_within_half_a_megabyte(monkeypatch):
+    rng = np.random.default_rng(2)
+    x, y = rng.normal(size=(460, 11)), rng.normal(size=460)
+    grow, trees = forest._grow, []
+    monkeypatch.setattr(forest, "_grow", lambda *a: trees.append(len(a[5])) or grow(*a))
+    together, _ = forest.fit_forest(x, y, 30, 6, 5, seed=42)
+    assert max(trees) * x.nbytes <= 1 << 19 and sum(trees) == 30
+    monkeypatch.setattr(forest, "GROUP_VALUES", 1)
+    alone, _ = forest.fit_forest(x, y, 30, 6, 5, seed=42)
+    assert all(np.array_equal(a, b) for a, b in zip(together, alone))
