@@ -32,6 +32,18 @@ LINES_PER_TASK = 100_000     # report lines that one task sorts and parses, so t
 COMPACT_AFTER = 20           # stored changes after which all days are written together
 
 
+def parsing_tasks(spark: SparkSession, lines: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_TASK))
+
+
+def lines_of_members(lines: DataFrame, batch: DataFrame, tasks: int) -> DataFrame:
+    """The lines of every member in ``batch``.
+
+    Lines compress so well that Spark, which goes by bytes, would match many millions of them in one task.
+    """
+    return lines.join(batch.select("member_name").distinct().repartition(tasks, "member_name"), "member_name", "left_semi")
+
+
 def append_batch(source: str, schema: StructType, target: str):
     """A ``foreachBatch`` function that adds one micro-batch of report lines to the log and the days under ``target``.
 
@@ -42,13 +54,13 @@ def append_batch(source: str, schema: StructType, target: str):
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        names = batch.agg(F.min("member_name").alias("low"), F.max("member_name").alias("high")).first()
+        names = batch.agg(F.min("member_name").alias("low"), F.max("member_name").alias("high"), F.count(F.lit(1)).alias("lines")).first()
         if names["low"] is None:
             return
-        lines = (spark.read.schema(schema).parquet(source)
-                 .where(F.col("member_name").between(names["low"], names["high"]))
-                 .join(batch.select("member_name").distinct(), "member_name", "left_semi"))
-        lines = lines.repartition(max(spark.sparkContext.defaultParallelism, -(-lines.count() // LINES_PER_TASK)), "member_name")
+        lines = lines_of_members(spark.read.schema(schema).parquet(source)
+                                 .where(F.col("member_name").between(names["low"], names["high"])),
+                                 batch, parsing_tasks(spark, names["lines"]))
+        lines = lines.repartition(parsing_tasks(spark, lines.count()), "member_name")
         read = lines.groupBy("member_name").agg(F.count(F.lit(1)).alias("lines_read"))
         parse_members(lines).join(read, "member_name").withColumn("landed_on", F.to_date("landed_at")) \
             .write.mode("append").parquet(f"{target}/log")
